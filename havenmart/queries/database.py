@@ -8,7 +8,6 @@ from havenmart.plans.database import publish_to_database
 from havenmart.plans.predictions import refresh_predictions, stored_series
 from havenmart.queries.common import new_folder
 from havenmart.queries.recovery import loaded_store
-from havenmart.runtime import runs_in_one_process
 from havenmart.sources.database import Database
 
 DATABASE_SETTING = "spark.havenmart.database.url"
@@ -18,15 +17,12 @@ def database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw tables, warehouse, mart and predictions, and count the rows in the database.
 
     The setting ``spark.havenmart.database.url`` names the database. A local session without it
-    uses a new embedded Derby database, which only its own process can open.
+    uses a new embedded one, which only its own process can open.
     """
-    database = Database(spark, spark.conf.get(DATABASE_SETTING, None) or _embedded_url(spark))
+    if url := spark.conf.get(DATABASE_SETTING, None):
+        database = Database(spark, url)
+    else:
+        database = Database.embedded(spark, new_folder(spark, "database"))
     store = loaded_store(spark, data_dir)
     refresh_predictions(store, stored_series(store))
     return publish_to_database(store, database)
-
-
-def _embedded_url(spark: SparkSession) -> str:
-    if not runs_in_one_process(spark):
-        raise RuntimeError(f"set {DATABASE_SETTING} to a database that all executors can reach")
-    return f"jdbc:derby:{new_folder(spark, 'database').path};create=true"
