@@ -85,4 +85,4 @@ def located(attacks: DataFrame) -> DataFrame:
 def as_view(frame: DataFrame, name: str) -> DataFrame:
     """Make ``frame`` readable by name in SQL without storing it."""
     frame.createOrReplaceTempView(name)
-    return frame.sparkSession.table(name)
+    return frame
