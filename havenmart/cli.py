@@ -17,7 +17,7 @@ from havenmart.forecast.tuning import best_learners, search_parameters
 from havenmart.operators.outcomes import FAILED
 from havenmart.plans import backup, ingest, predictions, register, snapshots
 from havenmart.plans.daily import run_daily_refresh
-from havenmart.plans.dashboard import refresh_dashboard
+from havenmart.plans.dashboard import forecast_panels, refresh_dashboard
 from havenmart.plans.database import publish_to_database
 from havenmart.plans.warehouse import KeyViolation, rebuild_if_clean
 from havenmart.runtime import utc_now
@@ -101,8 +101,10 @@ def evaluate(spark: SparkSession, given: Arguments) -> None:
 
 
 def dashboard(spark: SparkSession, given: Arguments) -> None:
-    """Refresh the dashboard's extracts and show the headline figures."""
-    _show(refresh_dashboard(TableStore(spark, given.store)))
+    """Refresh the dashboard's extracts, and show its headline figures and forecast page."""
+    store = TableStore(spark, given.store)
+    for panel in (refresh_dashboard(store), *forecast_panels(store).values()):
+        _show(panel)
 
 
 def publish(spark: SparkSession, given: Arguments) -> None:

@@ -16,79 +16,68 @@ from havenmart.forecast.features import (
     YEARS_TO_EVALUATE,
     YEARS_TO_FORECAST,
     Keys,
-    as_inputs,
-    features_after,
     histories,
+    inputs_after,
 )
 from havenmart.forecast.learners import (
     COUNTRY_LEARNERS,
     EVALUATION_LEARNERS,
     Boosting,
+    Contestants,
     Forest,
     Learner,
 )
-from havenmart.forecast.models import fit_models, predict_count, spread_series
+from havenmart.forecast.models import fit_and_keep, fit_and_predict, predict_count, spread_series
 from havenmart.forecast.scoring import regression_metrics, select_winner
 from havenmart.functions.risk import risk_score
 from havenmart.runtime import materialize
 
 ACCURACY_COLUMNS = {Boosting.label: "xgb_accuracy", Forest.label: "rf_accuracy"}
 
-Contestants = tuple[Boosting, Forest]
-
 
 def holdout_fit(series: DataFrame, learner: Learner, keys: Keys = BY_COUNTRY) -> DataFrame:
     """One model's ``predicted`` count beside the ``actual`` one, for trained and held-out years."""
-    fits = _fit_training_years(histories(series, keys, YEARS_TO_EVALUATE), keys, [learner])
-    return _predict_rows(fits, keys, F.col("rows")).drop("model")
+    return _hold_out(histories(series, keys, YEARS_TO_EVALUATE), keys, [learner]).drop("model")
 
 
 def evaluate_models(
     series: DataFrame, keys: Keys = BY_COUNTRY, learners: Contestants = EVALUATION_LEARNERS
 ) -> DataFrame:
     """Each model's MAE, RMSE and R2 on the held-out years of every series."""
-    scored = _score_holdout(histories(series, keys, YEARS_TO_EVALUATE), keys, learners)
-    return regression_metrics(scored, keys)
+    scored = _hold_out(histories(series, keys, YEARS_TO_EVALUATE), keys, learners)
+    return regression_metrics(scored.where("NOT is_train"), keys)
 
 
-def _fit_training_years(packed: DataFrame, keys: Keys, learners: Sequence[Learner]) -> DataFrame:
-    by_label = {learner.label: learner for learner in learners}
-    tasks = (
-        spread_series(packed)
-        .withColumn("training", F.expr("filter(rows, each -> each.is_train)"))
-        .withColumn("model", F.explode(F.lit(list(by_label))))
+def _hold_out(packed: DataFrame, keys: Keys, learners: Sequence[Learner]) -> DataFrame:
+    """Fit every model to each series' training years, and predict all of its years."""
+    tasks = spread_series(packed).select(
+        *keys,
+        F.explode(F.lit([learner.label for learner in learners])).alias("model"),
+        F.expr("filter(rows, each -> each.is_train) AS training"),
+        F.col("rows.inputs").alias("cases"),
+        *(f"rows.{name}" for name in ("year", "is_train", "actual")),
     )
-    return fit_models(tasks, keys, by_label)
-
-
-def _score_holdout(packed: DataFrame, keys: Keys, learners: Sequence[Learner]) -> DataFrame:
-    held_out = F.expr("filter(rows, each -> NOT each.is_train)")
-    return _predict_rows(_fit_training_years(packed, keys, learners), keys, held_out)
+    fitted = fit_and_predict(tasks, keys, by_label(learners))
+    years = F.arrays_zip("year", "is_train", "actual", F.col("predictions").alias("predicted"))
+    return fitted.select(*keys, "model", F.inline(years))
 
 
-def _predict_rows(fits: DataFrame, keys: Keys, rows: Column) -> DataFrame:
-    """Predict before unnesting, so that an ensemble is not copied to each of its years."""
+def by_label(learners: Sequence[Learner]) -> dict[str, Learner]:
+    """The learners under the names that ``model`` and ``model_used`` give them."""
+    return {learner.label: learner for learner in learners}
 
-    def predicted(row: Column) -> Column:
-        return row.withField("predicted", predict_count(F.col("ensemble"), row["inputs"]))
 
-    unnested = fits.select(*keys, "model", F.inline(F.transform(rows, predicted)))
-    return unnested.select(*keys, "model", "year", "is_train", "actual", "predicted")
-
-
-def fit_winners(series: DataFrame, keys: Keys, learners: Contestants) -> DataFrame:
-    """Per series its history, both accuracies, and the winner's ``ensemble`` over all years."""
+def hold_contest(series: DataFrame, keys: Keys, learners: Contestants) -> DataFrame:
+    """Each series' history and accuracies, as the task of fitting its winner to all its years."""
     packed = materialize(histories(series, keys, YEARS_TO_FORECAST))
-    winners = select_winner(_score_holdout(packed, keys, learners), keys, ACCURACY_COLUMNS)
-    tasks = spread_series(packed.join(winners, list(keys))).withColumns(
-        {"training": F.col("rows"), "model": F.col("model_used")}
-    )
-    return fit_models(tasks, keys, {learner.label: learner for learner in learners})
+    scored = _hold_out(packed, keys, learners).where("NOT is_train")
+    winners = packed.join(select_winner(scored, keys, ACCURACY_COLUMNS), list(keys))
+    return spread_series(winners).selectExpr("*", "model_used AS model", "rows AS training")
 
 
-def next_inputs(counts: Column, horizon: Column | int = 1) -> Column:
-    """The inputs for the year ``horizon`` after a series' last; ``counts`` are latest first."""
-    return as_inputs(list(features_after(counts, F.col("last_year") + horizon).values()))
+def next_year_inputs() -> Column:
+    """The inputs for the year after a history's last."""
+    return inputs_after(F.col("latest_counts"), F.col("last_year") + 1)
 
 
 def _reported(predicted: str) -> list[Column]:
@@ -105,11 +94,11 @@ def forecast_next_year(
 
     Figures are rounded to two decimals, after every comparison has been made.
     """
-    predicted = predict_count(F.col("ensemble"), next_inputs(F.col("latest_counts")))
+    tasks = hold_contest(series, keys, learners).withColumn("cases", F.array(next_year_inputs()))
     accuracies = (*ACCURACY_COLUMNS.values(), "winner_accuracy")
     return (
-        fit_winners(series, keys, learners)
-        .withColumn("predicted", predicted)
+        fit_and_predict(tasks.drop("rows"), keys, by_label(learners))
+        .withColumn("predicted", F.col("predictions")[0])
         .select(
             *keys,
             "observed_years",
@@ -130,13 +119,13 @@ def forecast_years_ahead(
     """Several years of forecasts from one fit, each prediction becoming the next year's lag."""
 
     def extend(counts: Column, horizon: Column) -> Column:
-        predicted = predict_count(F.col("ensemble"), next_inputs(counts, horizon))
-        return F.concat(F.array(predicted), counts)
+        inputs = inputs_after(counts, F.col("last_year") + horizon)
+        return F.concat(F.array(predict_count(F.col("ensemble"), inputs)), counts)
 
     latest_first = F.aggregate(F.sequence(F.lit(1), F.lit(years)), "latest_counts", extend)
     path = F.posexplode(F.reverse(F.slice(latest_first, 1, years))).alias("step", "predicted")
     return (
-        fit_winners(series, keys, learners)
+        fit_and_keep(hold_contest(series, keys, learners).drop("rows"), keys, by_label(learners))
         .select(*keys, "last_year", "model_used", path)
         .select(
             *keys,

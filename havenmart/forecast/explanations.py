@@ -13,10 +13,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from havenmart.forecast.contest import Contestants, fit_winners, next_inputs
+from havenmart.forecast.contest import by_label, hold_contest, next_year_inputs
 from havenmart.forecast.features import BY_COUNTRY, FEATURES, Keys
-from havenmart.forecast.learners import COUNTRY_LEARNERS
-from havenmart.forecast.models import array_total, predict_count
+from havenmart.forecast.learners import COUNTRY_LEARNERS, Contestants
+from havenmart.forecast.models import fit_and_predict
 from havenmart.functions.risk import risk_score
 
 # A mix is a number whose bit n says that feature n has its real value.
@@ -36,20 +36,24 @@ def explain_forecast(
     features = F.sequence(F.lit(0), F.lit(len(FEATURES) - 1))
 
     def typical(feature: Column) -> Column:
-        return array_total(F.transform("rows", lambda row: row["inputs"][feature])) / F.size("rows")
+        return _total(F.transform("rows", lambda row: row["inputs"][feature])) / F.size("rows")
 
-    def predict_mix(mix: Column) -> Column:
+    def inputs_of(mix: Column) -> Column:
         def value(feature: Column) -> Column:
             is_real = F.bit_get(mix, feature) == 1
             return F.when(is_real, F.col("real")).otherwise(F.col("typical"))[feature]
 
-        return predict_count(F.col("ensemble"), F.transform(features, value))
+        return F.transform(features, value)
 
-    mixed = (
-        fit_winners(series, keys, learners)
-        .withColumn("real", next_inputs(F.col("latest_counts")))
+    tasks = (
+        hold_contest(series, keys, learners)
+        .withColumn("real", next_year_inputs())
         .withColumn("typical", F.transform(features, typical).cast("array<float>"))
-        .withColumn("counts", F.transform(F.sequence(F.lit(0), F.lit(_ALL_REAL)), predict_mix))
+        .withColumn("cases", F.transform(F.sequence(F.lit(0), F.lit(_ALL_REAL)), inputs_of))
+    )
+    mixed = (
+        fit_and_predict(tasks.drop("rows"), keys, by_label(learners))
+        .withColumnRenamed("predictions", "counts")
         .withColumn("scores", F.transform("counts", risk_score))
         .select("*", F.posexplode(F.lit(list(FEATURES))).alias("position", "feature"))
     )
@@ -77,4 +81,8 @@ def _shapley_value(worth: Column) -> Column:
     def weighted_gain(mix: Column) -> Column:
         return F.lit(_WEIGHTS)[F.bit_count(mix)] * (worth[mix + bit] - worth[mix])
 
-    return array_total(F.transform(without, weighted_gain))
+    return _total(F.transform(without, weighted_gain))
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -115,7 +115,7 @@ def _scaled(year: Column) -> Column:
     return (year - F.col("first_year")) / F.expr("last_year - first_year")
 
 
-def features_after(lags: Column, year: Column) -> dict[str, Column]:
+def _features_after(lags: Column, year: Column) -> dict[str, Column]:
     """The features of a year yet to come, from an array of the counts before it, latest first.
 
     Its own count is unknown, so the mean and the (population) deviation use the three lags.
@@ -126,7 +126,12 @@ def features_after(lags: Column, year: Column) -> dict[str, Column]:
     return dict(zip(LAGS, latest)) | summaries | {"year_scaled": _scaled(year)}
 
 
-def as_inputs(features: Sequence[Column | str]) -> Column:
+def inputs_after(lags: Column, year: Column) -> Column:
+    """A model's inputs for a year yet to come; ``lags`` begins with the three latest counts."""
+    return _as_inputs(_features_after(lags, year).values())
+
+
+def _as_inputs(features: Iterable[Column | str]) -> Column:
     """Features as a model takes them. Single precision keeps rounding noise from being split on."""
     return F.array(*features).cast("array<float>")
 
@@ -138,7 +143,7 @@ def histories(series: DataFrame, keys: Keys, min_years: int) -> DataFrame:
         F.col("annual_attacks").alias("actual"),
         "log_target",
         "is_train",
-        as_inputs(FEATURES).alias("inputs"),
+        _as_inputs(FEATURES).alias("inputs"),
     )
     return (
         _complete_rows(series, keys, min_years)
@@ -155,7 +160,7 @@ def next_period_features(
 ) -> DataFrame:
     """The features of the year after each series' own last one."""
     year = F.col("last_year") + 1
-    features = features_after(F.col("latest_counts"), year)
+    features = _features_after(F.col("latest_counts"), year)
     return histories(series, keys, min_years).select(
         *keys, year.alias("year"), *(value.alias(name) for name, value in features.items())
     )

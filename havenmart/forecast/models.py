@@ -1,13 +1,13 @@
-"""Fitted models as a column: one tree ensemble per row, applied by a Spark expression.
+"""One fitted model per row.
 
-MLlib fits one model per job, which would mean one job per country. Here each task fits the
-models of all the series that it holds.
+MLlib fits one model per job, which would mean one job per country. Here a row is a task: the
+name of a ``model`` and the ``training`` rows of one series. Each Spark task fits all the rows
+that it holds, and a fit that fails fails the job with its series named in the error.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from havenmart.forecast.features import Keys
+from havenmart.forecast.features import FEATURES, Keys
 from havenmart.forecast.learners import Learner
-from havenmart.forecast.trees import fit_ensembles
+from havenmart.forecast.trees import Trees, fit_ensembles, predict
 
 # The trees lie end to end in the three arrays, each taking 2 ** depth places.
 _ENSEMBLE = (
@@ -27,6 +27,12 @@ _ENSEMBLE = (
 )
 # Bounds a task's memory whatever the number of series.
 _SERIES_PER_FIT = 128
+# Around a year of extreme violence, boosted trees can add up to a count far from any that the
+# series has had, even a negative one. This is how far they may go, on the log scale.
+MAX_OVERSHOOT = 0.4
+
+# Makes the result column from a batch of tasks and their fitted means and trees.
+_Result = Callable[[pa.RecordBatch, np.ndarray, Trees], pa.Array]
 
 
 def spread_series(frame: DataFrame) -> DataFrame:
@@ -34,89 +40,96 @@ def spread_series(frame: DataFrame) -> DataFrame:
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
 
 
-def fit_models(tasks: DataFrame, keys: Keys, learners: Mapping[str, Learner]) -> DataFrame:
-    """Replace each row's ``training`` rows by the ``ensemble`` that its ``model`` fits to them.
-
-    A fit that fails fails the job, with the series named in the error.
-    """
-    kept = tasks.drop("training").schema.fields
-    schema = StructType([*kept, *StructType.fromDDL(_ENSEMBLE)])
-    return tasks.mapInArrow(partial(_fit_batches, keys, learners), schema)
-
-
-def _fit_batches(
-    keys: Keys, learners: Mapping[str, Learner], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for name, learner in learners.items():
-            tasks = batch.filter(pc.equal(batch["model"], name))
-            for start in range(0, len(tasks), _SERIES_PER_FIT):
-                yield from _fit_or_name_culprit(keys, learner, tasks.slice(start, _SERIES_PER_FIT))
-
-
-def _fit_or_name_culprit(
-    keys: Keys, learner: Learner, tasks: pa.RecordBatch
-) -> list[pa.RecordBatch]:
-    try:
-        return [_fit(learner, tasks)]
-    except Exception as error:
-        if len(tasks) == 1:
-            series = tasks.select(list(keys)).to_pylist()[0]
-            raise RuntimeError(f"cannot fit {learner.label} to {series}: {error}") from error
-    singles = (tasks.slice(row, 1) for row in range(len(tasks)))
-    return [fitted for task in singles for fitted in _fit_or_name_culprit(keys, learner, task)]
-
-
-def _fit(learner: Learner, tasks: pa.RecordBatch) -> pa.RecordBatch:
-    sizes = tasks["training"].value_lengths().to_numpy()
-    rows = tasks["training"].flatten()
-    target = rows.field("log_target").to_numpy()
-    inputs = rows.field("inputs").flatten().to_numpy().astype(np.float64)
-    if not (sizes.all() and np.isfinite(target).all() and np.isfinite(inputs).all()):
-        raise ValueError("the training rows are missing or not finite")
-    base, trees = fit_ensembles(learner, inputs.reshape(len(target), -1), target, sizes)
-    offsets = np.arange(len(tasks) + 1) * trees.leaf[0].size
-    parts = {
-        "base": pa.array(base),
-        "depth": pa.array(np.full(len(tasks), learner.depth, np.int32)),
-        "feature": pa.ListArray.from_arrays(offsets, trees.feature.astype(np.int8).ravel()),
-        "threshold": pa.ListArray.from_arrays(offsets, trees.threshold.ravel()),
-        "leaf": pa.ListArray.from_arrays(offsets, trees.leaf.ravel()),
-    }
-    ensemble = pa.StructArray.from_arrays(list(parts.values()), list(parts))
-    return tasks.drop_columns("training").append_column("ensemble", ensemble)
+def fit_and_predict(tasks: DataFrame, keys: Keys, learners: Mapping[str, Learner]) -> DataFrame:
+    """Fit each task and add ``predictions``: a count for each array of inputs in its ``cases``."""
 
+    def log_counts(batch: pa.RecordBatch, base: np.ndarray, trees: Trees) -> pa.Array:
+        sizes = batch["cases"].value_lengths().to_numpy()
+        predicted = predict(base, trees, _as_matrix(batch["cases"].flatten()), sizes)
+        return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), predicted)
+
+    fitted = _fit(tasks, keys, learners, log_counts, "predictions array<double>")
+    return fitted.withColumn("predictions", F.transform("predictions", _as_count))
 
-def predict_count(ensemble: Column, inputs: Column) -> Column:
-    """The incident count that an ensemble predicts for one array of inputs."""
-    return F.expm1(ensemble["base"] + array_total(tree_outputs(ensemble, inputs)))
 
+def fit_and_keep(tasks: DataFrame, keys: Keys, learners: Mapping[str, Learner]) -> DataFrame:
+    """Fit each task and add its trees as ``ensemble``, for inputs that are not known yet."""
 
-def tree_outputs(ensemble: Column, inputs: Column) -> Column:
-    """What each tree adds to the prediction, on the log scale and in the order of fitting."""
-    feature, threshold, leaf = (ensemble[part] for part in ("feature", "threshold", "leaf"))
+    def ensemble(batch: pa.RecordBatch, base: np.ndarray, trees: Trees) -> pa.Array:
+        offsets = np.arange(len(batch) + 1) * trees.leaf[0].size
+        depth = np.full(len(batch), np.log2(trees.leaf.shape[2]), np.int32)
+        compact = trees._replace(feature=trees.feature.astype(np.int8))
+        nodes = (pa.ListArray.from_arrays(offsets, part.ravel()) for part in compact)
+        return pa.StructArray.from_arrays([base, depth, *nodes], ["base", "depth", *Trees._fields])
 
-    def walk_all(given: Column) -> Column:
-        values, width, levels = (given[part] for part in ("values", "width", "levels"))
+    return _fit(tasks, keys, learners, ensemble, _ENSEMBLE)
+
+
+def predict_count(ensemble: Column, inputs: Column) -> Column:
+    """The incident count that a kept ensemble predicts for one array of inputs."""
+    feature, threshold, leaf = (ensemble[part] for part in Trees._fields)
+    width = F.pow(F.lit(2), ensemble["depth"]).cast("int")
+    levels = F.sequence(F.lit(1), ensemble["depth"])
 
-        def walk(tree: Column) -> Column:
+    def log_count(values: Column) -> Column:
+        def add_leaf(total: Column, tree: Column) -> Column:
             def descend(node: Column, _: Column) -> Column:
                 goes_right = values[feature[tree + node]] > threshold[tree + node]
                 return 2 * node + goes_right.cast("int")
 
-            return leaf[tree + F.aggregate(levels, F.lit(1), descend) - width]
+            return total + leaf[tree + F.aggregate(levels, F.lit(1), descend) - width]
 
-        return F.transform(F.sequence(F.lit(0), F.size(leaf) - 1, width), walk)
+        trees = F.sequence(F.lit(0), F.size(leaf) - 1, width)
+        return F.aggregate(trees, ensemble["base"], add_leaf)
 
-    # Passing these through a one-element array has them computed once instead of at every node.
-    given = F.struct(
-        inputs.alias("values"),
-        F.pow(F.lit(2), ensemble["depth"]).cast("int").alias("width"),
-        F.sequence(F.lit(1), ensemble["depth"]).alias("levels"),
+    # Passed through a one-element array, the inputs are computed once and not at every node.
+    return _as_count(F.transform(F.array(inputs), log_count)[0])
+
+
+def _as_count(log_count: Column) -> Column:
+    return F.expm1(F.least(F.greatest(log_count, "log_floor"), "log_ceiling"))
+
+
+def _fit(
+    tasks: DataFrame, keys: Keys, learners: Mapping[str, Learner], result: _Result, field: str
+) -> DataFrame:
+    """Replace ``training`` by the bounds that it sets and by the ``result`` of fitting it."""
+    (added,) = StructType.fromDDL(field)
+    bounded = tasks.selectExpr(
+        "*",
+        f"array_min(training.log_target) - {MAX_OVERSHOOT} AS log_floor",
+        f"array_max(training.log_target) + {MAX_OVERSHOOT} AS log_ceiling",
     )
-    return F.transform(F.array(given), walk_all)[0]
+
+    def fit_together(learner: Learner, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        try:
+            column = result(batch, *_fit_arrays(learner, batch["training"]))
+        except Exception as error:
+            if len(batch) == 1:
+                series = batch.select(list(keys)).to_pylist()[0]
+                raise RuntimeError(f"cannot fit {learner.label} to {series}: {error}") from error
+            for row in range(len(batch)):
+                yield from fit_together(learner, batch.slice(row, 1))
+        else:
+            yield batch.drop_columns("training").append_column(added.name, column)
+
+    def fit_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, learner in learners.items():
+                alike = batch.filter(pc.equal(batch["model"], name))
+                for start in range(0, len(alike), _SERIES_PER_FIT):
+                    yield from fit_together(learner, alike.slice(start, _SERIES_PER_FIT))
+
+    return bounded.mapInArrow(fit_all, StructType([*bounded.drop("training").schema, added]))
+
+
+def _fit_arrays(learner: Learner, training: pa.ListArray) -> tuple[np.ndarray, Trees]:
+    sizes, rows = training.value_lengths().to_numpy(), training.flatten()
+    inputs, target = _as_matrix(rows.field("inputs")), rows.field("log_target").to_numpy()
+    if not (sizes.all() and np.isfinite(inputs).all() and np.isfinite(target).all()):
+        raise ValueError("the training rows are missing or not finite")
+    return fit_ensembles(learner, inputs, target, sizes)
 
 
-def array_total(numbers: Column) -> Column:
-    """The sum of an array's numbers."""
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+def _as_matrix(inputs: pa.ListArray) -> np.ndarray:
+    return inputs.flatten().to_numpy().astype(np.float64).reshape(-1, len(FEATURES))

@@ -30,21 +30,17 @@ def pooled_forecast(
     The model and the features see earlier years only, so ``predicted`` can be judged against
     ``actual``, and against ``previous`` as the forecast that costs nothing.
     """
-    packed = materialize(
-        series.groupBy(*keys).agg(
-            F.expr("sort_array(collect_list((year, attack_count))) AS history"),
-            F.min("year").alias("first_year"),
-            F.max("year").alias("last_year"),
-        )
-    )
-    earliest, latest = packed.agg(F.min("first_year"), F.max("last_year")).first()
+    series = materialize(series)
+    earliest, latest = series.agg(F.min("year"), F.max("year")).first()
     target = F.lit(latest).cast("long")
+    examples = materialize(_examples(series, keys, target - training_years, target))
     if latest is None or latest - earliest < 2:
         log_count = F.log1p("previous")
     else:
-        log_count = _fit(_examples(packed, F.sequence(target - training_years, target - 1)))
+        log_count = _fit(examples.where(F.col("year") < target))
+    # Rounded, so that the order in which Spark happened to sum does not show in the result.
     predicted = F.round(F.expm1(F.greatest(log_count, F.lit(0.0))), 6)
-    return _examples(packed, F.array(target)).select(
+    return examples.where(F.col("year") == target).select(
         *keys, "year", "previous", "actual", predicted.alias("predicted")
     )
 
@@ -53,29 +49,35 @@ def _feature_rules() -> dict[str, str]:
     """Per memory, the weighted mean of the log counts and the log of the weighted mean count."""
 
     def mean(value: str, memory: float) -> str:
-        weight = f"(1 - {memory}D) * pow({memory}D, year - 1 - past.year)"
-        return f"aggregate(earlier, 0D, (total, past) -> total + {weight} * {value})"
+        return f"sum(if(age > 0, {1 - memory}D * pow({memory}D, age - 1) * {value}, 0))"
 
     rules = {}
     for number, memory in enumerate(MEMORIES):
-        rules[f"mean_log_{number}"] = mean("log1p(past.attack_count)", memory)
+        rules[f"mean_log_{number}"] = mean("log_count", memory)
         if memory:
-            rules[f"log_mean_{number}"] = f"log1p({mean('past.attack_count', memory)})"
+            rules[f"log_mean_{number}"] = f"log1p({mean('attack_count', memory)})"
     return rules
 
 
-def _examples(packed: DataFrame, years: Column) -> DataFrame:
-    """One row per series and each of ``years`` that comes after its first."""
+def _examples(series: DataFrame, keys: Keys, first: Column, last: Column) -> DataFrame:
+    """One row per series and each year from ``first`` to ``last`` that it has a past in.
+
+    A series is brought together before its counts are copied to the years that they bear on, so
+    the copies are summed where they are made and never shuffled.
+    """
     return (
-        packed.withColumn("year", F.explode(years))
-        .where("year > first_year")
-        .selectExpr("*", "filter(history, past -> past.year < year) AS earlier")
-        .selectExpr(
-            "*",
-            "coalesce(map_from_entries(history)[year], 0) AS actual",
-            "coalesce(map_from_entries(history)[year - 1], 0) AS previous",
-            *(f"{rule} AS {name}" for name, rule in _feature_rules().items()),
+        series.repartition(*keys)
+        .selectExpr(*keys, "year AS seen", "attack_count", "log1p(attack_count) AS log_count")
+        .withColumn("year", F.explode(F.sequence(F.greatest("seen", first), last)))
+        .withColumn("age", F.expr("year - seen"))
+        .groupBy(*keys, "year")
+        .agg(
+            F.expr("max(age) > 0 AS has_past"),
+            F.expr("sum(if(age = 0, attack_count, 0)) AS actual"),
+            F.expr("sum(if(age = 1, attack_count, 0)) AS previous"),
+            *(F.expr(f"{rule} AS {name}") for name, rule in _feature_rules().items()),
         )
+        .where("has_past")
     )
 
 

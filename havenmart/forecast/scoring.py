@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from havenmart.forecast.features import Keys
 from havenmart.functions.numbers import TOLERANCE, is_constant, snap_to_zero
+from havenmart.functions.risk import MANY_ATTACKS
 
 
 def accuracy(among: Column | None = None) -> Column:
@@ -48,13 +49,14 @@ def regression_metrics(scored: DataFrame, keys: Keys) -> DataFrame:
     do not vary it is 1 for a perfect fit and otherwise 0.
     """
     error = F.col("actual") - F.col("predicted")
-    squared = F.avg(error * error)
+    absolute, squared = F.avg(F.abs(error)), F.avg(error * error)
     perfect = (F.sqrt(squared) <= TOLERANCE).cast("double")
     explained = snap_to_zero(1 - F.try_divide(squared, F.var_pop("actual")))
     return scored.groupBy(*keys, "model").agg(
         F.count("*").alias("test_rows"),
-        F.avg(F.abs(error)).alias("mae"),
-        F.sqrt(squared).alias("rmse"),
+        absolute.alias("mae"),
+        # With errors of one size the two are equal, and rounding must not put RMSE below MAE.
+        F.greatest(F.sqrt(squared), absolute).alias("rmse"),
         F.when(is_constant("actual"), perfect).otherwise(explained).alias("r2"),
     )
 
@@ -63,3 +65,25 @@ def quality_summary(metrics: DataFrame) -> DataFrame:
     """Each model's metrics averaged over the countries, every country counting the same."""
     means = (F.avg(name).alias(name) for name in ("mae", "rmse", "r2"))
     return metrics.groupBy("model").agg(F.count("*").alias("countries"), *means)
+
+
+def forecast_skill(backtest: DataFrame) -> DataFrame:
+    """A backtest's errors beside those of repeating the previous count, by size of that count.
+
+    ``previous_from`` is 1, 10, 100 and so on. A positive ``skill`` is the share of the simple
+    guess's error that the models remove. ``false_alarms`` and ``missed_alarms`` count the years
+    in which the top risk score was given wrongly or withheld wrongly.
+    """
+    warned, dangerous = (F.col(name) > MANY_ATTACKS for name in ("predicted_attacks", "actual"))
+    magnitude = F.expr("bigint(pow(10, floor(log10(previous)))) AS previous_from")
+    return (
+        backtest.groupBy(magnitude)
+        .agg(
+            F.count("*").alias("forecasts"),
+            F.avg("absolute_error").alias("mae"),
+            F.expr("avg(abs(actual - previous)) AS previous_mae"),
+            F.count_if(warned & ~dangerous).alias("false_alarms"),
+            F.count_if(~warned & dangerous).alias("missed_alarms"),
+        )
+        .withColumn("skill", 1 - F.try_divide("mae", "previous_mae"))
+    )

@@ -1,8 +1,8 @@
 """The one step of the forecast that Spark cannot express: growing regression trees.
 
 Spark hands a task a batch of short series. Their rows are laid end to end and every array
-operation advances the trees of all of them at once. The result is plain arrays, which go back
-to Spark as a column; predicting, scoring and choosing a model all happen there.
+operation advances the trees of all of them at once. Features, splits into training and test
+years, scores and the choice of a model are all Spark's work.
 
 Split scores are summed in fixed point, and every series reads the same random numbers by row
 position. A series therefore gets the same trees, bit for bit, whatever shares its batch.
@@ -13,6 +13,7 @@ Boosting" (2002), with the leaf penalty of Chen and Guestrin (2016).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,11 +23,11 @@ from havenmart.forecast.learners import Boosting, Forest, Learner
 _FIXED_POINT = 2.0**40
 _MIN_GAIN = 1e-9 * _FIXED_POINT**2
 # Forest trees are grown side by side until their rows no longer fit the processor's cache.
-_ROWS_PER_PASS = 4096
+_ROWS_PER_PASS = 3000
 
 
 class Trees(NamedTuple):
-    """Complete binary trees, one per leading index. Node 1 is the root; n has 2n and 2n + 1.
+    """Complete binary trees, end to end. In each, node 1 is the root and n has 2n and 2n + 1.
 
     A row goes right when its ``feature`` exceeds ``threshold``, which is infinite where a node
     is not split.
@@ -37,123 +38,156 @@ class Trees(NamedTuple):
     leaf: np.ndarray
 
 
+class _Rows(NamedTuple):
+    """Training rows: ``values`` and their ``order`` within each ``owner``, both by feature."""
+
+    values: np.ndarray
+    order: np.ndarray
+    owner: np.ndarray
+
+
 def fit_ensembles(
     learner: Learner, inputs: np.ndarray, target: np.ndarray, sizes: np.ndarray
 ) -> tuple[np.ndarray, Trees]:
     """Fit one ensemble per series; series ``i`` owns the next ``sizes[i]`` rows.
 
-    Returns each series' mean target and its trees, shaped (series, tree, node). A prediction
-    is that mean plus one leaf of every tree.
+    Returns each series' mean target and its trees, shaped (series, tree, node).
     """
-    series = np.repeat(np.arange(len(sizes)), sizes)
+    series = np.arange(len(sizes)).repeat(sizes)
     base = np.bincount(series, target) / sizes
     values = np.ascontiguousarray(inputs.T)
-    order = np.stack([np.lexsort((column, series)) for column in values])
+    rows = _Rows(values, np.stack([np.lexsort((column, series)) for column in values]), series)
     grow = _boost if isinstance(learner, Boosting) else _bag
-    passes = list(grow(learner, values, order, series, target - base[series]))
+    passes = grow(learner, rows, target - base[series])
     shape = (learner.trees, len(sizes), -1)
-    return base, Trees(*(np.concatenate(p).reshape(shape).swapaxes(0, 1) for p in zip(*passes)))
-
-
-def _boost(learner: Boosting, values, order, series, residual):
-    """Yield one tree per series at a time, each fitted to what the earlier ones left over."""
-    draws = _row_draws(learner, series)
-    starts = np.flatnonzero(np.diff(series, prepend=-1))
-    lowest = np.minimum.reduceat(draws, starts, axis=1)[:, series]
-    sampled = (draws < learner.row_share) | (draws == lowest)
-    shuffled = np.random.default_rng([learner.seed, 1]).random((learner.trees, len(values)))
-    kept = max(1, int(learner.feature_share * len(values)))
-    for rows, features in zip(sampled, np.sort(shuffled.argsort()[:, :kept])):
-        trees, reached = _grow(learner, values[features], order[features], series, residual, rows)
+    parts = (np.concatenate(part).reshape(shape).swapaxes(0, 1) for part in zip(*passes))
+    return base, Trees(*map(np.ascontiguousarray, parts))
+
+
+def predict(base: np.ndarray, trees: Trees, inputs: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each row, its series' mean target plus the leaf that it reaches in every tree."""
+    _, count, width = trees.leaf.shape
+    roots, sums = np.arange(count) * width, []
+    for feature, threshold, leaf, rows in zip(*trees, np.split(inputs, sizes.cumsum()[:-1])):
+        node = np.ones((len(rows), count), np.int64)
+        for _ in range(width.bit_length() - 1):
+            values = np.take_along_axis(rows, feature.take(roots + node), axis=1)
+            node = 2 * node + (values > threshold.take(roots + node))
+        sums.append(leaf.take(roots + node - width).sum(axis=1))
+    return base.repeat(sizes) + np.concatenate(sums)
+
+
+def _boost(learner: Boosting, rows: _Rows, residual: np.ndarray) -> Iterator[Trees]:
+    """One tree per series at a time, each fitted to what the earlier ones left over."""
+    draws = _row_draws(learner, rows.owner)
+    starts = np.flatnonzero(np.diff(rows.owner, prepend=-1))
+    lowest = np.minimum.reduceat(draws, starts, axis=1)[:, rows.owner]
+    samples = (draws < learner.row_share) | (draws == lowest)
+    shuffled = np.random.default_rng(learner.seed).random((learner.trees, len(rows.values)))
+    kept = max(1, int(learner.feature_share * len(rows.values)))
+    for sample, features in zip(samples, np.sort(shuffled.argsort()[:, :kept])):
+        visible = _Rows(rows.values.take(features, 0), rows.order.take(features, 0), rows.owner)
+        trees, reached = _grow(learner, visible, residual, sample)
         leaf = trees.leaf * learner.rate
-        residual = residual - leaf[reached]
-        yield Trees(features[trees.feature], trees.threshold, leaf)
+        residual = residual - leaf.take(reached)
+        yield Trees(features.take(trees.feature), trees.threshold, leaf)
 
 
-def _bag(learner: Forest, values, order, series, residual):
-    """Yield several trees per series at a time, each fitted to its own bootstrap sample."""
+def _bag(learner: Forest, rows: _Rows, residual: np.ndarray) -> Iterator[Trees]:
+    """Several trees per series at a time, each fitted to its own bootstrap sample."""
+    values, order, series = rows
     sizes = np.bincount(series)
     picks = (_row_draws(learner, series) * sizes[series]).astype(np.int64)
     picks += np.searchsorted(series, series)
     step = max(1, _ROWS_PER_PASS // len(series))
     for samples in np.split(picks, range(step, learner.trees, step)):
-        copies = np.arange(len(samples))[:, None]
-        shift = copies * len(series)
-        trees, _ = _grow(
-            learner,
+        copy = np.arange(len(samples))[:, None]
+        shift = copy * len(series)
+        copies = _Rows(
             np.tile(values, len(samples)),
             (order[:, None, :] + shift).reshape(len(values), -1),
-            (series + copies * len(sizes)).ravel(),
-            np.tile(residual, len(samples)),
-            np.bincount((samples + shift).ravel(), minlength=samples.size),
+            (series + copy * len(sizes)).ravel(),
         )
+        weight = np.bincount((samples + shift).ravel(), minlength=samples.size)
+        trees, _ = _grow(learner, copies, np.tile(residual, len(samples)), weight)
         yield trees._replace(leaf=trees.leaf / learner.trees)
 
 
-def _row_draws(learner: Learner, series):
+def _row_draws(learner: Learner, series: np.ndarray) -> np.ndarray:
     """Uniform numbers shaped (tree, row) that depend only on a row's position in its series."""
     position = np.arange(len(series)) - np.searchsorted(series, series)
-    draws = np.random.default_rng(learner.seed).random((position.max() + 1, learner.trees))
-    return np.ascontiguousarray(draws[position].T)
+    streams = np.random.default_rng(learner.seed).spawn(position.max() + 1)
+    return np.stack([stream.random(learner.trees) for stream in streams], 1).take(position, 1)
 
 
-def _grow(learner: Learner, values, order, tree, residual, weight):
-    """Grow one tree per value of ``tree``, level by level; also return each row's leaf.
+def _grow(
+    learner: Learner, rows: _Rows, residual: np.ndarray, weight: np.ndarray
+) -> tuple[Trees, np.ndarray]:
+    """Grow one tree per owner, level by level, and also return the leaf that each row reaches.
 
-    ``order`` lists the rows by tree and value, once per feature. Rows of weight 0 take no part
-    in the fit but are still led to a leaf.
+    Rows of weight 0 take no part in the fit but are still led to a leaf.
     """
+    values, order, owner = rows
     width = 2**learner.depth
-    slots = (tree[-1] + 1) * width
+    slots = (owner[-1] + 1) * width
     feature, threshold = np.zeros(slots, np.int64), np.full(slots, np.inf)
-    order = np.compress((weight > 0).take(order).ravel(), order).reshape(len(values), -1)
-    weight = weight.astype(np.int64)
-    mass = np.stack([np.rint(residual * _FIXED_POINT).astype(np.int64) * weight, weight])
-    root, node, rows = tree * width, np.ones_like(tree), np.arange(len(tree))
-    lanes = np.arange(len(values))[:, None]
-    for level in range(learner.depth):
-        slot = root + node
-        if level:
-            sides = (node & 1).astype(bool).take(order).argsort(kind="stable")
-            order = order.take(sides + lanes * order.shape[1])
-        ordered = values.take(order + lanes * len(tree))
-        owner = slot.take(order[0])
-        chosen, at = _best_splits(learner, ordered, mass.take(order, axis=1), owner)
-        feature[owner[at]] = chosen
-        threshold[owner[at]] = (ordered[chosen, at] + ordered[chosen, at + 1]) / 2
-        node = 2 * node + (values[feature[slot], rows] > threshold[slot])
-    reached = root + node - width
-    totals = np.bincount(reached, residual * weight, slots)
+    weighted = residual * weight
+    mass = (weighted * _FIXED_POINT).astype(np.int64)
+    order = order.compress((weight > 0).take(order).ravel()).reshape(len(values), -1)
+    lanes, each = np.arange(len(values))[:, None], np.arange(len(owner))
+    root = owner * width
+    slot = root + 1
+    for levels_left in reversed(range(learner.depth)):
+        ordered = values.take(order + lanes * len(owner))
+        nodes = slot.take(order[0])
+        counts = None if weight.dtype == bool else weight.take(order)
+        chosen, at = _best_splits(learner, nodes, ordered, mass.take(order), counts)
+        split, cut = nodes.take(at), chosen * len(nodes) + at
+        feature[split], threshold[split] = chosen, (ordered.take(cut) + ordered.take(cut + 1)) / 2
+        limit = threshold.take(slot)
+        right = values.take(feature.take(slot) * len(owner) + each) > limit
+        slot += slot - root + right
+        if levels_left and len(at):
+            # Left-hand rows come first and right-hand ones next. Those of unsplit nodes are done.
+            side = np.where(limit < np.inf, right, np.uint8(2)).take(order)
+            moves = side.argsort(kind="stable")[:, : np.count_nonzero(side[0] < 2)]
+            order = order.take(moves + lanes * len(nodes))
+    reached = slot - width
     weights = np.bincount(reached, weight, slots) + learner.leaf_penalty
-    return Trees(feature, threshold, totals / np.maximum(weights, 1)), reached
+    leaf = np.bincount(reached, weighted, slots) / np.maximum(weights, 1)
+    return Trees(feature, threshold, leaf), reached
 
 
-def _best_splits(learner: Learner, ordered, mass, owner):
+def _best_splits(
+    learner: Learner,
+    nodes: np.ndarray,
+    ordered: np.ndarray,
+    mass: np.ndarray,
+    counts: np.ndarray | None,
+) -> tuple[np.ndarray, np.ndarray]:
     """For each node worth splitting, the feature and the position of its last left-hand row.
 
-    ``ordered`` holds every feature's values sorted within nodes, ``mass`` the matching residual
-    and weight, and ``owner`` the node of each position.
+    ``ordered`` holds every feature's values, sorted within the ``nodes``. ``mass`` and ``counts``
+    are the matching residuals and weights; without ``counts`` every row weighs 1.
     """
-    position = np.arange(len(owner))
-    edges = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1], [True])))
+    position = np.arange(len(nodes))
+    edges = np.concatenate(([True], nodes[1:] != nodes[:-1], [True])).nonzero()[0]
     starts, sizes = edges[:-1], edges[1:] - edges[:-1]
-    whole = np.add.reduceat(mass[:, :1], starts, axis=2)
-    mass[:, :, starts[1:]] -= whole[:, :, :-1]
-    left = mass.cumsum(axis=2)
-    score = _fit_score(learner, left) + _fit_score(learner, whole.repeat(sizes, axis=2) - left)
+
+    def sides(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's amounts up to and including a position, and those after it."""
+        left = amounts.cumsum(axis=1)
+        left -= (left[0] - amounts[0]).take(starts).repeat(sizes)
+        return left, left[0].take(edges[1:] - 1).repeat(sizes) - left
+
+    rows = position + 1 - starts.repeat(sizes), edges[1:].repeat(sizes) - 1 - position
+    score = 0
+    for total, weight in zip(sides(mass), rows if counts is None else sides(counts)):
+        score += np.square(total, dtype=float) / np.maximum(weight + learner.leaf_penalty, 1.0)
+    unsplit = score[0].take(edges[1:] - 1)
     score[:, :-1] *= ordered[:, :-1] < ordered[:, 1:]
-    left_rows = position + 1 - starts.repeat(sizes)
-    best = score.max(axis=0)
-    best *= np.minimum(left_rows, sizes.repeat(sizes) - left_rows) >= learner.min_leaf
+    best = score.max(axis=0) * (np.minimum(*rows) >= learner.min_leaf)
     top = np.maximum.reduceat(best, starts)
     at = np.maximum.reduceat(position * (best == top.repeat(sizes)), starts)
-    at = at[top > _fit_score(learner, whole)[0] + _MIN_GAIN]
-    return score[:, at].argmax(axis=0), at
-
-
-def _fit_score(learner: Learner, mass):
-    """How much squared error one leaf removes, given its summed residual and weight."""
-    score = mass[0].astype(np.float64)
-    score *= score
-    score /= np.maximum(mass[1] + learner.leaf_penalty, 1.0)
-    return score
+    at = at[top > unsplit + _MIN_GAIN]
+    return score.take(at, axis=1).argmax(axis=0), at

@@ -8,59 +8,58 @@ ordinary feature rows instead would reward the models that best exploit the year
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from havenmart.forecast.contest import Contestants
 from havenmart.forecast.features import (
     BY_COUNTRY,
     YEARS_TO_FORECAST,
     Keys,
-    as_inputs,
-    features_after,
     histories,
+    inputs_after,
 )
-from havenmart.forecast.learners import COUNTRY_LEARNERS, Boosting, Forest, Learner
-from havenmart.forecast.models import array_total, fit_models, spread_series, tree_outputs
+from havenmart.forecast.learners import COUNTRY_LEARNERS, Boosting, Contestants, Forest, Learner
+from havenmart.forecast.models import fit_and_predict, spread_series
 from havenmart.forecast.scoring import accuracy
 from havenmart.runtime import small_frame
 
 CANDIDATES: tuple[Learner, ...] = (
-    *(Boosting(trees=1000, depth=depth, rate=0.01) for depth in (1, 3)),
-    *(Boosting(trees=200, depth=depth, rate=0.05) for depth in (1, 2, 3)),
-    *(Forest(trees=500, depth=depth) for depth in (2, 5)),
+    *COUNTRY_LEARNERS,
+    *(
+        Boosting(trees=trees, depth=depth, rate=rate)
+        for trees in (30, 100)
+        for depth in (1, 2, 3)
+        for rate in (0.03, 0.1)
+    ),
+    *(Forest(trees=trees, depth=depth) for trees in (30, 100) for depth in (2, 3, 5)),
 )
-# Each candidate is also scored by this share of its first trees, which costs no further fit.
-TREE_SHARES = (0.1, 0.3, 1.0)
 # In each fold, the shares of a series at which training ends and validation ends.
 FOLDS = ((0.4, 0.6), (0.6, 0.8))
 
 _SETTINGS = (
-    "candidate string, size int, model string, trees int, depth int, learning_rate double, "
-    "is_current boolean"
+    "candidate string, model string, trees int, depth int, learning_rate double, is_current boolean"
 )
 
 
 def search_parameters(
     series: DataFrame, keys: Keys = BY_COUNTRY, candidates: Sequence[Learner] = CANDIDATES
 ) -> DataFrame:
-    """One row per setting with its validation scores, ranked within its kind of model.
+    """One row per candidate with its validation scores, ranked within its kind of model.
 
     ``mean_accuracy`` gives every series the same weight and decides ``model_rank``;
     ``is_current`` marks the settings that the daily forecast uses.
     """
     learners = {str(number): learner for number, learner in enumerate(candidates)}
-    scored = _validate(histories(series, keys, YEARS_TO_FORECAST), keys, learners)
     scores = (
-        scored.groupBy("candidate", "size", *keys)
+        _validate(histories(series, keys, YEARS_TO_FORECAST), keys, learners)
+        .groupBy("candidate", *keys)
         .agg(
             accuracy().alias("accuracy"),
             F.count("*").alias("years"),
             F.expr("sum(pow(log1p(predicted) - log1p(actual), 2)) AS squared"),
         )
-        .groupBy("candidate", "size")
+        .groupBy("candidate")
         .agg(
             F.count("*").alias("series"),
             F.sum("years").alias("validation_rows"),
@@ -69,17 +68,16 @@ def search_parameters(
         )
     )
     settings = [
-        (name, size, cut.label, cut.trees, cut.depth, _rate(cut), cut in COUNTRY_LEARNERS)
-        for name, learner in learners.items()
-        for size, cut in enumerate(_cut_short(learner))
+        (name, one.label, one.trees, one.depth, getattr(one, "rate", None), one in COUNTRY_LEARNERS)
+        for name, one in learners.items()
     ]
     best_first = Window.partitionBy("model").orderBy(
         F.desc("mean_accuracy"), "trees", "depth", "learning_rate"
     )
     return (
         small_frame(series.sparkSession, settings, _SETTINGS)
-        .join(scores, ["candidate", "size"])
-        .drop("candidate", "size")
+        .join(scores, "candidate")
+        .drop("candidate")
         .withColumn("model_rank", F.row_number().over(best_first))
     )
 
@@ -95,55 +93,28 @@ def best_learners(search: DataFrame) -> Contestants:
     return boosting, forest
 
 
-def _cut_short(learner: Learner) -> list[Learner]:
-    return [replace(learner, trees=max(1, round(share * learner.trees))) for share in TREE_SHARES]
-
-
-def _rate(learner: Learner) -> float | None:
-    return learner.rate if isinstance(learner, Boosting) else None
-
-
 def _validate(packed: DataFrame, keys: Keys, learners: dict[str, Learner]) -> DataFrame:
-    """``actual`` and ``predicted`` for every candidate, ``size``, series and validation year."""
-
-    def sizes(learner: Learner) -> str:
-        """Trees to use, and their scale: boosted trees add up, but a forest's are averaged."""
-        counts = [cut.trees for cut in _cut_short(learner)]
-        scales = [1 if isinstance(learner, Boosting) else learner.trees / n for n in counts]
-        return ", ".join(f"({n} AS trees, {scale}D AS scale)" for n, scale in zip(counts, scales))
+    """``actual`` and ``predicted`` for every ``candidate``, series and validation year."""
 
-    def predictions(row: Column) -> Column:
-        inputs = as_inputs(list(features_after(row["inputs"], row["year"]).values()))
-        outputs = tree_outputs(F.col("ensemble"), inputs)
-        return F.struct(row["actual"].alias("actual"), outputs.alias("outputs"))
+    def known_beforehand(row: Column) -> Column:
+        return inputs_after(row["inputs"], row["year"])
 
     folds = ", ".join(
         f"(int({trained} * size(rows)) AS trained, int({seen} * size(rows)) AS seen)"
         for trained, seen in FOLDS
     )
-    models = ", ".join(f"'{name}', array({sizes(learner)})" for name, learner in learners.items())
     tasks = (
         spread_series(packed)
         .selectExpr("*", f"inline(array({folds}))")
-        .selectExpr(
-            *keys,
-            "first_year",
-            "last_year",
-            "slice(rows, 1, trained) AS training",
-            "slice(rows, trained + 1, seen - trained) AS validation",
-            f"explode(map({models})) AS (model, sizes)",
-        )
-    )
-    first_trees = array_total(F.slice("outputs", 1, F.col("cut.trees")))
-    return (
-        fit_models(tasks, keys, learners)
+        .withColumn("validation", F.expr("slice(rows, trained + 1, seen - trained)"))
         .select(
             *keys,
-            F.col("model").alias("candidate"),
-            "sizes",
-            "ensemble.base",
-            F.inline(F.transform("validation", predictions)),
+            F.explode(F.lit(list(learners))).alias("model"),
+            F.expr("slice(rows, 1, trained) AS training"),
+            F.transform("validation", known_beforehand).alias("cases"),
+            "validation.actual",
         )
-        .select("*", F.posexplode("sizes").alias("size", "cut"))
-        .withColumn("predicted", F.expm1(F.col("base") + F.col("cut.scale") * first_trees))
+    )
+    return fit_and_predict(tasks, keys, learners).selectExpr(
+        *keys, "model AS candidate", "inline(arrays_zip(actual, predictions)) AS (actual, predicted)"
     )

@@ -11,8 +11,8 @@ NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 
 def surrogate_key(*columns: str) -> Column:
     """MD5 of the columns as text, joined by ``-``."""
-    parts = [F.coalesce(F.col(name).cast("string"), F.lit(NULL_KEY_PART)) for name in columns]
-    return F.md5(F.concat_ws("-", *parts))
+    parts = (f"coalesce(string(`{name}`), '{NULL_KEY_PART}')" for name in columns)
+    return F.expr(f"md5(concat_ws('-', {', '.join(parts)}))")
 
 
 def place_key(country: str, region: str, city: str, latitude: str, longitude: str) -> Column:
@@ -21,9 +21,10 @@ def place_key(country: str, region: str, city: str, latitude: str, longitude: st
     Names may contain any separator, so each is preceded by its length. Adding zero turns the
     coordinate -0.0 into 0.0, which it equals.
     """
-    names = [F.concat(F.octet_length(name), F.lit(":"), name) for name in (country, region, city)]
-    degrees = [(F.col(name) + 0.0).cast("string") for name in (latitude, longitude)]
-    return F.md5(F.concat_ws("|", *(F.coalesce(part, F.lit("")) for part in names + degrees)))
+    names = [f"octet_length(`{name}`) || ':' || `{name}`" for name in (country, region, city)]
+    degrees = [f"string(`{name}` + 0D)" for name in (latitude, longitude)]
+    parts = (f"coalesce({part}, '')" for part in names + degrees)
+    return F.expr(f"md5(concat_ws('|', {', '.join(parts)}))")
 
 
 def all_present(*columns: str) -> Column:

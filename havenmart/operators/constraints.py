@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from havenmart.functions.dates import is_impossible_date
+from havenmart.functions.keys import all_present
 from havenmart.operators.dimensions import (
     COUNTRY,
     DIMENSIONS,
@@ -17,6 +18,8 @@ from havenmart.operators.dimensions import (
     FACT_DIMENSIONS,
     LOCATION,
     NARRATIVE,
+    Dimension,
+    members,
     narrative_dimension,
 )
 from havenmart.operators.staging import DATE_COLUMNS
@@ -120,16 +123,14 @@ def screen_delivery(attacks: DataFrame) -> DataFrame:
 def unknown_references(attacks: DataFrame, tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     """For incoming incidents, each ``dimension`` in ``tables`` that lacks the member they need.
 
-    ``key`` identifies an incoming row; its copies are reported once.
+    ``key`` identifies an incoming row; its copies are reported once. Each dimension has a join of
+    its own, so that the small ones, whose members are the busiest, can be broadcast.
     """
-    references = (
-        attacks.select(key, "event_id", *(each.reference().alias(each.name) for each in DIMENSIONS))
-        .unpivot([key, "event_id"], None, "dimension", "member_id")
-        .where("member_id IS NOT NULL")
-    )
-    members = (
-        tables[each.table].selectExpr(f"'{each.name}' AS dimension", f"{each.id} AS member_id")
-        for each in DIMENSIONS
-    )
-    orphans = references.join(reduce(DataFrame.union, members), ["dimension", "member_id"], "anti")
-    return orphans.select(key, "dimension", "event_id").distinct()
+
+    def orphans(dimension: Dimension) -> DataFrame:
+        attributes = list(dimension.attributes)
+        referring = attacks.where(all_present(*attributes))
+        unknown = referring.join(members(tables, dimension), attributes, "left_anti")
+        return unknown.selectExpr(key, f"'{dimension.name}' AS dimension", "event_id")
+
+    return reduce(DataFrame.union, map(orphans, DIMENSIONS)).distinct()

@@ -12,7 +12,7 @@ fact is built that way, without shuffling incidents to meet their dimensions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -101,6 +101,14 @@ def economy_dimension(annual_prices: DataFrame, countries: DataFrame) -> DataFra
     return known.select(ECONOMY.key(), COUNTRY.reference(), "year", "property_index")
 
 
+def members(tables: Mapping[str, DataFrame], dimension: Dimension) -> DataFrame:
+    """A stored dimension with its attributes under their staged names."""
+    table = tables[dimension.table]
+    if dimension == ECONOMY:
+        return table.join(tables[COUNTRY.table], COUNTRY.id)
+    return table.withColumnRenamed("original_event_id", "event_id")
+
+
 def attack_facts(attacks: DataFrame, annual_prices: DataFrame) -> DataFrame:
     """One row per incident, with its eight references and four measures.
 

@@ -41,10 +41,12 @@ def attach_group_totals(
     )
     if having is not None:
         groups = groups.where(having)
-    group = F.struct(*keys).alias("_group")
+    # The hash comes first because a sort-merge join orders one number far faster than a struct.
+    address = {"_hash": F.xxhash64("_salt", *keys), "_group": F.struct("_salt", *keys)}
     sent = (
         groups.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
         .where("bit_get(_salts, _salt) = 1")
-        .select(group, "_salt", *totals)
+        .withColumns(address)
+        .select(*address, *totals)
     )
-    return salted.select("*", group).join(sent, ["_group", "_salt"]).drop("_group", "_salt")
+    return salted.withColumns(address).join(sent, list(address)).drop("_salt", *address)

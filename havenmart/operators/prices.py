@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from havenmart.functions.dates import is_quarter_between
+from havenmart.functions.risk import GROWTH_INDEX
 from havenmart.operators.groups import latest_per_key
 
 # The quarters that the warehouse covers.
@@ -50,3 +51,27 @@ def merge_index(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         old[VALUE].alias("previous_index"),
         change_type.alias("change_type"),
     )
+
+
+def revision_history(observations: DataFrame) -> DataFrame:
+    """For each country and quarter whose fetched values differ: how far apart they lie.
+
+    ``crosses_base`` marks the quarters that have been on both sides of the level at which an
+    investment signal changes.
+    """
+    order = F.struct("fetched_at", "fetch_id", VALUE)
+    lowest, highest = F.col("lowest_index"), F.col("highest_index")
+    return (
+        observations.where(F.col(VALUE).isNotNull())
+        .where(is_quarter_between(F.col("period"), FIRST_QUARTER, LAST_QUARTER))
+        .groupBy(*QUARTER_KEY)
+        .agg(
+            F.count("*").alias("vintages"),
+            F.min_by(VALUE, order).alias("first_index"),
+            F.max_by(VALUE, order).alias("latest_index"),
+            F.min(VALUE).alias("lowest_index"),
+            F.max(VALUE).alias("highest_index"),
+        )
+        .where(lowest < highest)
+        .withColumn("crosses_base", (lowest <= GROWTH_INDEX) & (highest > GROWTH_INDEX))
+    )

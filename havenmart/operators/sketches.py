@@ -60,20 +60,23 @@ def frequent_cities(incidents: DataFrame, share: float = 0.002) -> DataFrame:
     keep that below a quarter of ``share``, and cities are kept from three quarters of it.
     """
     counters = math.ceil(16 / share)
-    city = "(country_name, city_name)"
-    merged = [f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(total) AS total"]
+    city = "to_json((country_name, city_name))"
     sketch = (
         incidents.withColumn("tasks", F.expr(f"spark_partition_id() div {_MERGE_FAN_IN}"))
         .groupBy("tasks")
         .agg(
-            F.expr(f"approx_top_k_accumulate(to_json({city}), {counters}) AS sketch"),
+            F.expr(f"approx_top_k_accumulate({city}, {counters}) AS sketch"),
             F.count("*").alias("total"),
         )
-        .selectExpr(*merged)
+        # Grouped by a constant, so that without incidents there is no row instead of a void sketch.
+        .groupBy(F.lit(True))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+            F.sum("total").alias("total"),
+        )
     )
-    candidates = f"if(total > 0, approx_top_k_estimate(sketch, {math.ceil(2 / share)}), NULL)"
     return (
-        sketch.selectExpr("total", f"inline({candidates})")
+        sketch.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")
         .where(F.col("count") >= 0.75 * share * F.col("total"))
         .withColumn("city", F.from_json("item", "country_name string, city_name string"))
         .selectExpr("city.*", "count AS approx_incidents")

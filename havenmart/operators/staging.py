@@ -31,6 +31,7 @@ STAGED_NAMES = {
     "weaptype1_txt": "weapon_type",
     "summary": "summary",
 }
+_TOLLS = ("killed", "wounded")
 
 DATE_COLUMNS = ("year", "month", "day")
 PLACE_COLUMNS = ("country_name", "region_name", "city_name", "latitude", "longitude")
@@ -40,9 +41,11 @@ UNKNOWN = "Unknown"
 
 def rename_incidents(raw_incidents: DataFrame, *carried: str) -> DataFrame:
     """All incidents under the staged names, with missing casualties as 0."""
-    renamed = (f"{raw} AS {staged}" for raw, staged in STAGED_NAMES.items())
-    defaults = {name: F.coalesce(name, F.lit(0.0)) for name in ("killed", "wounded")}
-    return raw_incidents.selectExpr(*carried, *renamed).withColumns(defaults)
+    renamed = (
+        f"coalesce({raw}, 0D) AS {staged}" if staged in _TOLLS else f"{raw} AS {staged}"
+        for raw, staged in STAGED_NAMES.items()
+    )
+    return raw_incidents.selectExpr(*carried, *renamed)
 
 
 def has_real_year() -> Column:

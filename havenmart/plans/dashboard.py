@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from havenmart.forecast.contest import ACCURACY_COLUMNS
 from havenmart.operators import reports, star
 from havenmart.operators.constraints import FACT
 from havenmart.operators.dimensions import DATE, LOCATION
@@ -34,3 +35,13 @@ def refresh_dashboard(store: TableStore) -> DataFrame:
     }
     store.publish(store.write_all(extracts))
     return reports.headline_figures(store.read(TREND_EXTRACT), store.read(PREDICTION_EXTRACT))
+
+
+def forecast_panels(store: TableStore) -> dict[str, DataFrame]:
+    """The dashboard's forecast page, from the stored predictions."""
+    predictions = read_predictions(store)
+    return {
+        "scoreboard": reports.model_scoreboard(predictions, ACCURACY_COLUMNS),
+        "top_risk": reports.top_risk(predictions),
+        "detail": reports.prediction_detail(predictions),
+    }

@@ -6,14 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from havenmart.forecast.contest import (
-    ACCURACY_COLUMNS,
-    Contestants,
-    evaluate_models,
-    forecast_next_year,
-)
+from havenmart.forecast.contest import ACCURACY_COLUMNS, evaluate_models, forecast_next_year
 from havenmart.forecast.features import BY_CITY
-from havenmart.forecast.learners import CITY_LEARNERS, COUNTRY_LEARNERS
+from havenmart.forecast.learners import CITY_LEARNERS, COUNTRY_LEARNERS, Contestants
 from havenmart.forecast.scoring import quality_summary
 from havenmart.operators import star
 from havenmart.operators.constraints import FACT

@@ -22,7 +22,7 @@ from havenmart.sources.files import (
     copy_files,
     list_files,
 )
-from havenmart.sources.locations import Location, PathLike
+from havenmart.sources.locations import Location, PathLike, locate
 from havenmart.sources.store import TableFiles, TableStore
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,7 @@ class SnapshotError(RuntimeError):
 
 def list_snapshots(spark: SparkSession, root: PathLike) -> list[str]:
     """The ids of the complete snapshots under ``root``, oldest first."""
-    root = Location.of(spark, root)
+    root = locate(spark, root)
     folders = (entry.base_name for entry in root.entries() if not entry.is_file)
     return sorted(name for name in folders if ROW_COUNTS in TableStore(spark, root / name))
 
@@ -54,8 +54,8 @@ def take_snapshot(
     """Save the live tables and the raw bucket, and return the id: by default the current time."""
     spark = store.spark
     snapshot_id = snapshot_id or utc_now().strftime(ID_FORMAT)
-    snapshot = TableStore(spark, Location.of(spark, root) / snapshot_id)
-    lake, tables = Location.of(spark, lake), store.release()
+    snapshot = TableStore(spark, locate(spark, root) / snapshot_id)
+    lake, tables = locate(spark, lake), store.release()
     if ROW_COUNTS in snapshot:
         raise SnapshotError(f"snapshot {snapshot_id} exists already")
     if not tables:
@@ -106,7 +106,7 @@ def restore_snapshot(
     the snapshots that there are.
     """
     spark = store.spark
-    snapshot, lake = _open_snapshot(spark, root, snapshot_id), Location.of(spark, lake)
+    snapshot, lake = _open_snapshot(spark, root, snapshot_id), locate(spark, lake)
     if not overwrite and (store.release() or lake.entries()):
         raise SnapshotError("restoring would replace live data; allow it with overwrite")
     verify_snapshot(snapshot)
@@ -146,7 +146,7 @@ def _open_snapshot(spark: SparkSession, root: PathLike, snapshot_id: str | None)
     if snapshot_id not in known:
         problem = f"there is no snapshot {snapshot_id}" if snapshot_id else "name a snapshot"
         raise SnapshotError(f"{problem}; complete snapshots: {', '.join(known) or 'none'}")
-    return TableStore(spark, Location.of(spark, root) / snapshot_id)
+    return TableStore(spark, locate(spark, root) / snapshot_id)
 
 
 def _restore_lake(snapshot: TableStore, lake: Location) -> None:

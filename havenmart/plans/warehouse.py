@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -72,19 +72,21 @@ def warehouse_models(attacks: DataFrame, economy: DataFrame) -> dict[str, Callab
     }
 
 
-def build_warehouse(
-    store: TableStore,
-    raw_incidents: DataFrame,
-    raw_prices: DataFrame,
-    tables: Iterable[str] = WAREHOUSE_TABLES,
-) -> None:
-    """Rebuild all tables, or some, and make them and the staging views readable by name in SQL.
+def build_warehouse(store: TableStore, raw_incidents: DataFrame, raw_prices: DataFrame) -> None:
+    """Rebuild all eleven tables, and make them and the staging views readable by name in SQL.
 
     A broken key or an impossible date fails the build and leaves the live tables as they were.
     """
     attacks = as_view(stage_attacks(raw_incidents), "stg_attacks")
     economy = as_view(stage_economy(raw_prices), "stg_economy")
-    models, tables = warehouse_models(attacks, economy), list(tables)
+    build_tables(store, attacks, economy, WAREHOUSE_TABLES)
+
+
+def build_tables(
+    store: TableStore, attacks: DataFrame, economy: DataFrame, tables: Sequence[str]
+) -> None:
+    """Write, check, publish and register some of the warehouse's tables from staged rows."""
+    models = warehouse_models(attacks, economy)
 
     def write(name: str) -> TableFiles:
         return store.write(name, models[name]())
@@ -106,7 +108,7 @@ def publish_checked(store: TableStore, written: Mapping[str, TableFiles]) -> Non
         involved = {*primary_keys, *(key.child for key in references)}
         tables = {name: store.open(candidate[name]) for name in involved}
         violations = key_violations(tables, primary_keys, references)
-        if found := violations.take(_VIOLATIONS_IN_MESSAGE):
+        if found := violations.orderBy("table_name", "key").take(_VIOLATIONS_IN_MESSAGE):
             examples = (f"{row.key} in {row.table_name} ({row.problem})" for row in found)
             raise KeyViolation(violations, examples)
     store.publish(written)

@@ -9,14 +9,14 @@ from havenmart.operators import mart, staging
 from havenmart.runtime import scratch_folder
 from havenmart.sources.files import land_objects
 from havenmart.sources.inputs import read_input
-from havenmart.sources.locations import Location
+from havenmart.sources.locations import Location, locate
 from havenmart.sources.price_replies import land_replies
 from havenmart.sources.store import TableStore
 
 
 def new_folder(spark: SparkSession, label: str) -> Location:
     """An unused folder in the cluster's shared storage."""
-    return Location.of(spark, scratch_folder(spark, label))
+    return locate(spark, scratch_folder(spark, label))
 
 
 def new_store(spark: SparkSession) -> TableStore:

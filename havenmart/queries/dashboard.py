@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from havenmart.forecast import baselines
+from havenmart.forecast import baselines, contest
 from havenmart.operators import geography, reports
 from havenmart.operators.mart import risk_mart
 from havenmart.operators.staging import dated
 from havenmart.plans.dashboard import SOURCE_TABLES, refresh_dashboard
 from havenmart.queries.common import located_attacks, security_and_prices, staged_attacks
-from havenmart.queries.forecasts import baseline_risk_predictions
-from havenmart.queries.warehouse import built_warehouse
+from havenmart.queries.forecasts import baseline_risk_predictions, risk_predictions
+from havenmart.queries.warehouse import built_tables
 from havenmart.runtime import materialize
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all extracts from a newly built warehouse, and return the headline figures."""
-    return refresh_dashboard(built_warehouse(spark, data_dir, SOURCE_TABLES))
+    return refresh_dashboard(built_tables(spark, data_dir, *SOURCE_TABLES))
 
 
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +54,8 @@ def model_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' wins, share of wins and mean accuracy over all countries."""
     predictions = baseline_risk_predictions(spark, data_dir)
     return reports.model_scoreboard(predictions, baselines.ACCURACY_COLUMNS)
+
+
+def tree_model_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same scoreboard for the fitted forecast: boosted trees against the random forest."""
+    return reports.model_scoreboard(risk_predictions(spark, data_dir), contest.ACCURACY_COLUMNS)

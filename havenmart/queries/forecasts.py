@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from havenmart.forecast import baselines, contest, features
+from havenmart.forecast import baselines, contest, features, scoring
 from havenmart.forecast.explanations import explain_forecast
 from havenmart.forecast.learners import Boosting, Forest
 from havenmart.forecast.pooled import pooled_forecast
@@ -93,6 +93,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return contest.backtest(incident_series(spark, data_dir))
 
 
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the backtested models beat repeating last year's count, for small and large counts."""
+    return scoring.forecast_skill(forecast_backtest(spark, data_dir))
+
+
 def multi_year_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's forecast carried five years ahead."""
     return contest.forecast_years_ahead(incident_series(spark, data_dir))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from havenmart.operators.prices import revision_history
 from havenmart.plans import ingest
 from havenmart.plans.daily import run_daily_refresh
 from havenmart.plans.warehouse import MART
@@ -31,6 +33,14 @@ def incident_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(ingest.RAW_INCIDENTS).drop("other_columns")
 
 
+def incident_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the incident files, and count the quarantined records per file and reason."""
+    store = new_store(spark)
+    ingest.load_incidents(store, landed_lake(spark, data_dir))
+    rejected = store.read(ingest.REJECTED_INCIDENTS)
+    return rejected.groupBy("source_key", "reason").agg(F.count("*").alias("records"))
+
+
 def incident_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of the incident files, with the files that have it and its inferred type."""
     lake = landed_lake(spark, data_dir)
@@ -49,6 +59,11 @@ def price_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_replies.flatten_observations(_decoded(spark, data_dir)).drop("fetched_at")
 
 
+def price_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarters whose price the service has revised, and whether that can flip a signal."""
+    return revision_history(price_replies.flatten_observations(_decoded(spark, data_dir)))
+
+
 def price_response_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each price reply is usable and why not, so that failed fetches can be repeated."""
     return price_replies.summarize_replies(_decoded(spark, data_dir))

@@ -19,3 +19,19 @@ sizes AS (
 SELECT fetch_id, verdict, series_count, observation_count, null_count
 FROM replies LEFT JOIN sizes USING (fetch_id)
 """
+
+PRICE_REVISION_HISTORY = f"""
+WITH {REPLIES}
+SELECT country, period, len(seen) AS vintages, seen[1] AS first_index, seen[-1] AS latest_index,
+       list_min(seen) AS lowest_index, list_max(seen) AS highest_index,
+       (lowest_index > 100) <> (highest_index > 100) AS crosses_base
+FROM (
+    SELECT country, period,
+           list(real_house_price_index ORDER BY fetched_at, fetch_id, real_house_price_index) AS seen
+    FROM observations
+    WHERE real_house_price_index IS NOT NULL AND period SIMILAR TO '....-Q[1-4]'
+          AND year BETWEEN 1970 AND 2020
+    GROUP BY ALL
+)
+WHERE list_unique(seen) > 1
+"""

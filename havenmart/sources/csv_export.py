@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from havenmart.sources.locations import Location, PathLike
+from havenmart.sources.locations import PathLike, locate
 
 _DIALECT = {
     "header": True,
@@ -28,7 +28,7 @@ _RECORDS_PER_FILE = 1_000_000
 
 def export_csv(frame: DataFrame, path: PathLike) -> None:
     """Write a folder of CSV files, which replaces an older export only once it is complete."""
-    target = Location.of(frame.sparkSession, path)
+    target = locate(frame.sparkSession, path)
     draft = target.new_draft()
     frame.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(draft.uri)
     target.replace_with(draft, target.new_archive())
@@ -44,4 +44,4 @@ def read_csv_export(spark: SparkSession, path: PathLike, schema: StructType | st
         # Spark reads every field equal to this as null, so it must be text that never occurs.
         nullValue=uuid.uuid4().hex,
     )
-    return reader.csv(Location.of(spark, path).glob)
+    return reader.csv(locate(spark, path).glob)

@@ -24,10 +24,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from havenmart.sources.files import spread_by_size, task_count
-from havenmart.sources.locations import Location, PathLike
+from havenmart.sources.locations import Location, PathLike, locate
 
 ENCODING = "iso-8859-1"
-BLOCK_BYTES = 32 << 20
+# The ways in which the files write a missing value, quoted or not.
+NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
+BLOCK_BYTES = 16 << 20
 
 # A quote opens a quoted field only at the start of a field; elsewhere it is a character.
 _QUOTE = rb'(?<=[^,\r\n])"|"(?:[^"]++|"")*+"'
@@ -42,7 +44,7 @@ _SCAN_SCHEMA = (
 
 def read_csv_headers(listing: DataFrame, root: PathLike) -> DataFrame:
     """``source_key`` and ``header``, the list of column names, for each listed file."""
-    root = Location.of(listing.sparkSession, root)
+    root = locate(listing.sparkSession, root)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,14 +58,14 @@ def read_csv_headers(listing: DataFrame, root: PathLike) -> DataFrame:
 def read_csv_records(
     listing: DataFrame, root: PathLike, columns: Sequence[str], block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """One row per record of the listed files, with its fields exactly as written.
+    """One row per record of the listed files, with its fields as written or, if missing, null.
 
     The row has ``source_key``, the wanted ``columns`` (null where a file lacks one) and the
     file's remaining fields in the map ``other_columns``. A record with more or fewer fields than
     its header has only ``source_key`` and its whole text in ``malformed_record``.
     """
     spark = listing.sparkSession
-    root = Location.of(spark, root)
+    root = locate(spark, root)
     filled = listing.where("size_bytes > 0")
     files, blocks, size = filled.selectExpr(
         "count(*)", f"sum(ceil(size_bytes / {block_bytes}))", "sum(size_bytes)"
@@ -146,7 +148,8 @@ def _read_ranges(
 
     def rows(key: str, count: int, known: dict[str, pa.Array]) -> pa.RecordBatch:
         known = known | {"source_key": pa.repeat(key, count)}
-        return pa.record_batch([known.get(f.name, pa.nulls(count, f.type)) for f in schema], schema)
+        arrays = [known[f.name] if f.name in known else pa.nulls(count, f.type) for f in schema]
+        return pa.record_batch(arrays, schema)
 
     for key, start, stop in (row.values() for batch in batches for row in batch.to_pylist()):
         fields, count, malformed = _tokenise(root / key, start, stop)
@@ -175,7 +178,11 @@ def _tokenise(file: Location, start: int, stop: int) -> tuple[dict[str, pa.Array
         pa.BufferReader(data),
         pyarrow.csv.ReadOptions(column_names=header, use_threads=False, block_size=len(data) + 1),
         pyarrow.csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
-        pyarrow.csv.ConvertOptions(column_types=dict.fromkeys(header, pa.string())),
+        pyarrow.csv.ConvertOptions(
+            column_types=dict.fromkeys(header, pa.string()),
+            null_values=NULL_TOKENS,
+            strings_can_be_null=True,
+        ),
     ).slice(int(holds_header))
     fields = {name: table.column(header.index(name)).combine_chunks() for name in header}
     return fields, table.num_rows, malformed

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from havenmart.runtime import materialize, small_frame
-from havenmart.sources.locations import Location, PathLike
+from havenmart.sources.locations import Location, PathLike, locate
 
 LISTING_SCHEMA = "object_key string, size_bytes bigint"
 CHECKSUM_SCHEMA = f"{LISTING_SCHEMA}, sha256 string"
@@ -36,7 +36,7 @@ def list_files(spark: SparkSession, root: PathLike, under: Sequence[str] = ("",)
     The upper levels are opened one at a time and their subfolders dealt out again, so the
     subtrees are walked in parallel. A missing folder has no files.
     """
-    root = Location.of(spark, root)
+    root = locate(spark, root)
     cores = spark.sparkContext.defaultParallelism
     entries = small_frame(spark, [(folder, None) for folder in under], LISTING_SCHEMA)
     for _ in range(2 if "" in under else 1):
@@ -75,7 +75,7 @@ def task_count(spark: SparkSession, files: int, size_bytes: int) -> int:
 
 def land_objects(objects: DataFrame, root: PathLike) -> None:
     """Write each row's ``payload`` as the file ``object_key`` below ``root``."""
-    root = Location.of(objects.sparkSession, root)
+    root = locate(objects.sparkSession, root)
     root.make_folder()
     archive = root.new_archive()
 
@@ -97,7 +97,7 @@ def copy_files(listing: DataFrame, source: PathLike, target: PathLike) -> DataFr
     Every copy is read back and compared with its source. One that is already right is left
     alone, so running a stopped copy again completes it.
     """
-    source, target = (Location.of(listing.sparkSession, folder) for folder in (source, target))
+    source, target = (locate(listing.sparkSession, folder) for folder in (source, target))
     archive = target.new_archive()
 
     def copy(key: str) -> Checksum:
@@ -114,13 +114,13 @@ def copy_files(listing: DataFrame, source: PathLike, target: PathLike) -> DataFr
 
 def checksum_files(listing: DataFrame, root: PathLike) -> DataFrame:
     """The present size and SHA-256 of the listed files, null for those that are gone."""
-    root = Location.of(listing.sparkSession, root)
+    root = locate(listing.sparkSession, root)
     return _map_files(listing, lambda key: _measure(root / key))
 
 
 def archive_files(listing: DataFrame, root: PathLike) -> Location:
     """Move the listed files out of ``root``, and return the folder that now holds them."""
-    root = Location.of(listing.sparkSession, root)
+    root = locate(listing.sparkSession, root)
     archive = root.new_archive()
 
     def move(key: str) -> Checksum:

@@ -11,14 +11,12 @@ from havenmart.sources.inputs import INCIDENT_COLUMNS, INCIDENT_TYPES
 from havenmart.sources.locations import PathLike
 
 INCIDENT_FOLDER = "incidents"
-# The ways in which the files write a missing value.
-NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 
 ACCEPTED_COLUMNS = ("source_key", *INCIDENT_COLUMNS, "other_columns")
 REJECTED_COLUMNS = ("source_key", "reason", "record")
 
 _WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
-_DECIMAL_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DECIMAL_NUMBER = r"^[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
 
 def is_incident_file() -> Column:
@@ -39,8 +37,7 @@ def read_incident_files(listing: DataFrame, lake: PathLike) -> DataFrame:
     ``REJECTED_COLUMNS``, with the record as written or, if it has the right fields, as JSON.
     """
     numeric = {name: kind for name, kind in INCIDENT_TYPES.items() if kind != "string"}
-    text = read_csv_records(listing, lake, INCIDENT_COLUMNS).replace(list(NULL_TOKENS), None)
-    parsed = text.withColumns(
+    parsed = read_csv_records(listing, lake, INCIDENT_COLUMNS).withColumns(
         {f"{name}_number": _as_number(F.col(name), kind) for name, kind in numeric.items()}
     )
     unreadable = ", ".join(
@@ -51,11 +48,10 @@ def read_incident_files(listing: DataFrame, lake: PathLike) -> DataFrame:
     )
     as_json = F.to_json(F.struct(*INCIDENT_COLUMNS, "other_columns"))
     record = F.when(F.col("reason").isNotNull(), F.coalesce("malformed_record", as_json))
-    others = F.transform_values("other_columns", lambda _, value: _unless_null_token(value))
     return parsed.withColumn("reason", reason).select(
         "source_key",
         *(F.col(f"{c}_number").alias(c) if c in numeric else c for c in INCIDENT_COLUMNS),
-        others.alias("other_columns"),
+        "other_columns",
         "reason",
         record.alias("record"),
     )
@@ -71,8 +67,7 @@ def infer_file_columns(listing: DataFrame, lake: PathLike) -> DataFrame:
     )
     value = F.col("value")
     counts = (
-        fields.withColumn("value", _unless_null_token(value))
-        .unionByName(declared, allowMissingColumns=True)
+        fields.unionByName(declared, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             F.count_if("is_header").alias("file_count"),
@@ -90,10 +85,6 @@ def infer_file_columns(listing: DataFrame, lake: PathLike) -> DataFrame:
     return counts.withColumn("inferred_type", inferred_type).drop("whole_count")
 
 
-def _unless_null_token(text: Column) -> Column:
-    return F.when(~text.isin(*NULL_TOKENS), text)
-
-
 def _as_number(text: Column, kind: str) -> Column:
     """The number that ``text`` spells, or null. A bare cast would also take spaces and 'inf'."""
     pattern = _WHOLE_NUMBER if kind == "bigint" else _DECIMAL_NUMBER

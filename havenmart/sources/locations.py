@@ -10,6 +10,7 @@ import os
 import posixpath
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -30,19 +31,6 @@ class Location:
     filesystem: fs.FileSystem
     path: str
 
-    @classmethod
-    def of(cls, spark: SparkSession, where: PathLike) -> Location:
-        """Resolve a path as Spark does: without a scheme it is on the default file system."""
-        if isinstance(where, Location):
-            return where
-        uri = str(where).rstrip("/")
-        if not re.match(r"\w+:/", uri):
-            default = spark.sql("SET fs.defaultFS").first().value
-            uri = default.rstrip("/") + os.path.abspath(uri)
-        if uri.startswith("file:"):
-            return cls(uri, fs.LocalFileSystem(), re.sub("^file:/+", "/", uri))
-        return cls(uri, *fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), ":/@")))
-
     def __str__(self) -> str:
         return self.uri
 
@@ -65,6 +53,10 @@ class Location:
         """The pattern that matches just this location; Spark's readers take patterns."""
         return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", self.uri)
 
+    @property
+    def _has_folders(self) -> bool:
+        return self.filesystem.type_name in ("local", "hdfs")
+
     def exists(self) -> bool:
         return self.filesystem.get_file_info(self.path).type != fs.FileType.NotFound
 
@@ -85,13 +77,15 @@ class Location:
 
     def create(self) -> pa.NativeFile:
         """Open a new file for writing bytes as they are, whatever its extension."""
-        self.parent.make_folder()
+        if self._has_folders:
+            self.parent.make_folder()
         return self.filesystem.open_output_stream(self.path, compression=None)
 
     def move_to(self, target: Location) -> None:
         """Rename a file or folder. Object stores have no folders, so there each file moves."""
-        if self.filesystem.type_name in ("local", "hdfs") or self.is_file():
+        if self._has_folders:
             target.parent.make_folder()
+        if self._has_folders or self.is_file():
             self.filesystem.move(self.path, target.path)
             return
         for entry in self.entries(recursive=True):
@@ -99,6 +93,19 @@ class Location:
                 key = self.key_of(entry)
                 (self / key).move_to(target / key)
 
+    def move_unless_taken(self, target: Location) -> bool:
+        """Rename a folder unless someone else's files are at ``target``; tell whether it moved."""
+        if target.entries():
+            return False
+        try:
+            self.move_to(target)
+        except OSError:
+            if not target.entries():
+                raise
+            return False
+        # Where POSIX refuses to rename a folder onto a filled one, HDFS moves it inside.
+        return not (target / self.name).exists()
+
     def key_of(self, entry: fs.FileInfo) -> str:
         """The path of a listed entry relative to this folder."""
         return entry.path[len(self.path) + 1 :]
@@ -119,3 +126,20 @@ class Location:
 
 
 PathLike = str | os.PathLike | Location
+
+
+def locate(spark: SparkSession, where: PathLike) -> Location:
+    """Resolve a path as Spark does: without a scheme it is on the default file system."""
+    if isinstance(where, Location):
+        return where
+    uri = str(where).rstrip("/")
+    if not re.match(r"\w+:/", uri):
+        uri = _default_filesystem(spark) + os.path.abspath(uri)
+    if uri.startswith("file:"):
+        return Location(uri, fs.LocalFileSystem(), re.sub("^file:/+", "/", uri))
+    return Location(uri, *fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), ":/@")))
+
+
+@lru_cache(maxsize=1)
+def _default_filesystem(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").first().value.rstrip("/")

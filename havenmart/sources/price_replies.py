@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from havenmart.functions.dates import period_year
 from havenmart.sources.inputs import SCHEMAS
-from havenmart.sources.locations import Location, PathLike
+from havenmart.sources.locations import PathLike, locate
 
 USABLE = "ok"
 REJECTED_COLUMNS = ("fetch_id", "fetched_at", "http_status", "response_body", "verdict")
@@ -29,14 +29,14 @@ _CUBE_PARTS = {
 
 def land_replies(responses: DataFrame, folder: PathLike) -> None:
     """Add replies to a landing folder as JSON files, one reply per line."""
-    target = Location.of(responses.sparkSession, folder)
+    target = locate(responses.sparkSession, folder)
     responses.write.options(**_LANDING_OPTIONS).mode("append").json(target.uri)
 
 
 def read_landed_replies(spark: SparkSession, folder: PathLike) -> DataFrame:
     """The replies of a landing folder. A damaged line reads as a reply without a status."""
     reader = spark.read.schema(SCHEMAS["price_responses"]).options(**_LANDING_OPTIONS)
-    return reader.json(Location.of(spark, folder).glob)
+    return reader.json(locate(spark, folder).glob)
 
 
 def decode_replies(responses: DataFrame) -> DataFrame:

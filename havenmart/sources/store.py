@@ -4,26 +4,28 @@ Every write goes to a new folder, where nobody looks until a release names it. A
 small JSON file that maps table names to folders, and readers use the latest. Publishing is
 therefore all or nothing across tables, and a failed job leaves the live tables as they were.
 
-A store takes any number of readers but one writing application at a time.
+Each table must have one writer at a time. Applications that write different tables may share a
+store where folders can be renamed atomically, as on HDFS and NFS but not on object stores.
 """
 
 from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from havenmart.runtime import run_together, unique_stamp
-from havenmart.sources.locations import Location, PathLike
+from havenmart.sources.locations import Location, PathLike, locate
 
 Schema = StructType | str
 
-_PUBLISHING = threading.RLock()
+_RELEASE_FILE = "tables.json"
+_PUBLISHING = threading.Lock()
 
 
 class MissingTable(LookupError):
@@ -46,28 +48,25 @@ class TableFiles:
         return TableFiles(StructType([self.schema[name] for name in columns]), self.folders)
 
 
+Release = dict[str, TableFiles]
+
+
 class TableStore:
     """The tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: PathLike):
         self.spark = spark
-        self.root = Location.of(spark, root)
+        self.root = locate(spark, root)
         self._releases = self.root / "releases"
+        # Written folders never change, so their listings can be reused.
+        self._scan = lru_cache(maxsize=64)(self._new_scan)
 
     def __contains__(self, name: str) -> bool:
         return name in self.release()
 
-    def release(self) -> dict[str, TableFiles]:
+    def release(self) -> Release:
         """The live tables."""
-        number = self._latest_number()
-        if not number:
-            return {}
-        with self._release_file(number).open() as source:
-            listed = json.loads(source.read())
-        return {
-            name: TableFiles(StructType.fromJson(table["schema"]), tuple(table["folders"]))
-            for name, table in listed.items()
-        }
+        return self._read_release(self._latest_number())
 
     def files(self, name: str) -> TableFiles:
         """The files of a live table."""
@@ -95,10 +94,7 @@ class TableStore:
 
     def open(self, files: TableFiles) -> DataFrame:
         """Read written files, published or not."""
-        if not files.folders:
-            return self._empty(files.schema)
-        paths = [(self.root / folder).glob for folder in files.folders]
-        return self.spark.read.schema(files.schema).parquet(*paths)
+        return self._scan(files) if files.folders else self._empty(files.schema)
 
     def register_views(self, names: Iterable[str] | None = None) -> None:
         """Make live tables, by default all, readable by name in ``spark.sql``."""
@@ -135,23 +131,18 @@ class TableStore:
         append: Mapping[str, TableFiles] | None = None,
     ) -> None:
         """Replace some tables and extend others in one step; missing tables are created."""
-        with _PUBLISHING:
-            tables = self.release() | dict(replace or {})
+
+        def revise(live: Release) -> Release:
+            tables = live | dict(replace or {})
             for name, files in (append or {}).items():
                 tables[name] = tables[name] + files if name in tables else files
-            self.publish_only(tables)
+            return tables
+
+        self._add_release(revise)
 
     def publish_only(self, tables: Mapping[str, TableFiles]) -> None:
         """Make exactly these tables live, and no others."""
-        listed = {
-            name: {"schema": files.schema.jsonValue(), "folders": files.folders}
-            for name, files in tables.items()
-        }
-        draft = self._releases.new_draft()
-        with draft.create() as sink:
-            sink.write(json.dumps(listed).encode())
-        with _PUBLISHING:
-            draft.move_to(self._release_file(self._latest_number() + 1))
+        self._add_release(lambda _: dict(tables))
 
     def replace(self, name: str, frame: DataFrame) -> DataFrame:
         """Write and publish one table, and return it as stored."""
@@ -163,17 +154,43 @@ class TableStore:
         """Rewrite a table that many appends have scattered into files of a good size."""
         self.replace(name, self.read(name).hint("rebalance"))
 
-    def _look_up(self, release: Mapping[str, TableFiles], name: str) -> TableFiles:
+    def _look_up(self, release: Release, name: str) -> TableFiles:
         if name not in release:
             raise MissingTable(f"{self.root} has no table {name}")
         return release[name]
 
+    def _new_scan(self, files: TableFiles) -> DataFrame:
+        paths = [(self.root / folder).glob for folder in files.folders]
+        return self.spark.read.schema(files.schema).parquet(*paths)
+
     def _empty(self, schema: Schema) -> DataFrame:
         return self.spark.createDataFrame([], schema).limit(0)
 
-    def _release_file(self, number: int) -> Location:
-        return self._releases / f"{number:010d}.json"
-
     def _latest_number(self) -> int:
-        stems = (entry.base_name.removesuffix(".json") for entry in self._releases.entries())
-        return max((int(stem) for stem in stems if stem.isdigit()), default=0)
+        names = (entry.base_name for entry in self._releases.entries())
+        return max((int(name) for name in names if name.isdigit()), default=0)
+
+    def _read_release(self, number: int) -> Release:
+        if not number:
+            return {}
+        with (self._releases / f"{number:010d}" / _RELEASE_FILE).open() as source:
+            listed = json.loads(source.read())
+        return {
+            name: TableFiles(StructType.fromJson(table["schema"]), tuple(table["folders"]))
+            for name, table in listed.items()
+        }
+
+    def _add_release(self, revise: Callable[[Release], Release]) -> None:
+        """Add the next release. If another application gets there first, revise that one."""
+        with _PUBLISHING:
+            while True:
+                number = self._latest_number()
+                listed = {
+                    name: {"schema": files.schema.jsonValue(), "folders": files.folders}
+                    for name, files in revise(self._read_release(number)).items()
+                }
+                draft = self._releases.new_draft()
+                with (draft / _RELEASE_FILE).create() as sink:
+                    sink.write(json.dumps(listed).encode())
+                if draft.move_unless_taken(self._releases / f"{number + 1:010d}"):
+                    return

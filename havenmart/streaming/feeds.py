@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from havenmart.sources.locations import Location, PathLike
+from havenmart.sources.locations import PathLike, locate
 from havenmart.sources.store import Schema
 
 
@@ -20,13 +20,13 @@ def read_feed(
     reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     # A file that is copied in with its old modification time must still be read.
     reader = reader.option("maxFileAge", "36500d")
-    return reader.schema(schema).parquet(Location.of(spark, folder).glob)
+    return reader.schema(schema).parquet(locate(spark, folder).glob)
 
 
 def replay(table: DataFrame, folder: PathLike, batches: int = 3) -> DataFrame:
     """Backfill: turn a table into a feed in ``folder`` that is read in about ``batches`` parts."""
     spark = table.sparkSession
-    feed = Location.of(spark, folder)
+    feed = locate(spark, folder)
     parts = table.withColumn("part", F.monotonically_increasing_id() % batches)
     parts.write.partitionBy("part").parquet(feed.uri)
     files = sum(entry.extension == "parquet" for entry in feed.entries(recursive=True))
@@ -43,4 +43,4 @@ def start_merging(
     """
     writer = feed.writeStream.foreachBatch(lambda batch, _: merge(batch))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=Location.of(feed.sparkSession, checkpoint).uri)
+    return writer.start(checkpointLocation=locate(feed.sparkSession, checkpoint).uri)

@@ -18,7 +18,7 @@ from havenmart.operators.staging import dated, stage_attacks
 from havenmart.plans.ingest import sort_incidents
 from havenmart.sources.files import LISTING_SCHEMA
 from havenmart.sources.incident_files import is_incident_file, list_incident_files
-from havenmart.sources.locations import Location, PathLike
+from havenmart.sources.locations import PathLike, locate
 from havenmart.sources.store import TableStore
 from havenmart.streaming.feeds import start_merging
 
@@ -30,7 +30,7 @@ LIVE_TREND = "live_yearly_trend"
 
 def announce_new_files(spark: SparkSession, lake: PathLike, feed: PathLike) -> None:
     """Add to the folder ``feed`` a notice of each incident file that it has none of yet."""
-    feed = Location.of(spark, feed)
+    feed = locate(spark, feed)
     feed.make_folder()
     announced = spark.read.schema(LISTING_SCHEMA).parquet(feed.glob)
     news = list_incident_files(spark, lake).join(announced, "object_key", "left_anti")

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from havenmart.forecast import contest, features, scoring
 from havenmart.forecast.explanations import explain_forecast
 from havenmart.forecast.learners import Boosting, Forest
+from havenmart.forecast.models import MAX_OVERSHOOT
 from havenmart.forecast.pooled import pooled_forecast
 from havenmart.forecast.tuning import best_learners, search_parameters
 from havenmart.plans import predictions
-from havenmart.queries import forecasts
+from havenmart.queries import dashboard, forecasts
 from havenmart.queries.common import incident_series
 from havenmart.runtime import small_frame
 from tests.support import assert_rows, rows_of, series_frame
@@ -88,6 +89,15 @@ def test_r2_can_be_negative_and_copes_with_constant_actuals(spark):
     )
 
 
+def test_skill_compares_with_the_previous_count_at_each_magnitude(spark):
+    rows = [(9, 5, 6.0, 1.0), (10, 60, 40.0, 20.0), (99, 49, 79.0, 30.0), (1000, 1000, 990.0, 10.0)]
+    schema = "previous bigint, actual bigint, predicted_attacks double, absolute_error double"
+    assert_rows(
+        scoring.forecast_skill(small_frame(spark, rows, schema)),
+        [(1, 1, 1.0, 4.0, 0, 0, 0.75), (10, 2, 25.0, 50.0, 1, 1, 0.5), (1000, 1, 10.0, 0.0, 0, 0, None)],
+    )
+
+
 def test_forecasts_of_plain_series(quick_forecast):
     assert set(quick_forecast) == {"Flat", "Rising", "Jumpy"}
     assert quick_forecast["Flat"] == ("Flat", 16, 2016, 7.0, 7.0, 100.0, 100.0, 100.0, "XGBoost")
@@ -95,6 +105,17 @@ def test_forecasts_of_plain_series(quick_forecast):
     assert quick_forecast["Rising"].risk_score == 100
 
 
+def test_extreme_years_do_not_throw_predictions_far_out_of_range(spark):
+    chance = np.random.default_rng(0)
+    counts = 1 + chance.poisson(3, (60, 20)) + 10**9 * (chance.random((60, 20)) < 0.1)
+    spiky = series_frame(spark, {str(number): row for number, row in enumerate(counts)})
+    fits = contest.holdout_fit(spiky, QUICK[0]).toPandas()
+    span = np.log1p(fits.actual[fits.is_train]).groupby(fits.country_name)
+    below = fits.country_name.map(span.min()) - np.log1p(fits.predicted)
+    above = np.log1p(fits.predicted) - fits.country_name.map(span.max())
+    assert max(below.max(), above.max()) == pytest.approx(MAX_OVERSHOOT)
+
+
 def test_row_order_and_other_series_do_not_change_a_forecast(series, quick_forecast):
     alone = series.where("country_name = 'Jumpy'").orderBy(F.desc("year")).repartition(5)
     assert contest.forecast_next_year(alone, learners=QUICK).collect() == [quick_forecast["Jumpy"]]
@@ -140,20 +161,13 @@ def test_contributions_add_up_to_the_forecast_and_its_score(series, quick_foreca
     assert len(typical) and not typical.attack_contribution.any()
 
 
-def test_the_first_trees_of_a_candidate_score_like_a_smaller_fit(series):
-    def scores(*candidates):
-        search = search_parameters(series, candidates=candidates).where("trees = 6")
-        return rows_of(search, "model", "mean_accuracy", "log_rmse")
-
-    larger = scores(Boosting(trees=20, rate=0.2), Forest(trees=20))
-    assert len(larger) == 2 and larger == scores(Boosting(trees=6, rate=0.2), Forest(trees=6))
-
-
-def test_the_search_prefers_a_model_that_learns_to_one_that_cannot(spark, series):
+def test_the_search_prefers_a_model_that_learns_and_never_sees_the_held_out_years(series):
     candidates = [Boosting(trees=20, rate=1e-6), Boosting(trees=20, rate=0.3), Forest(trees=10)]
     rising = series.where("country_name = 'Rising'")
-    boosting, forest = best_learners(search_parameters(rising, candidates=candidates))
-    assert boosting == Boosting(trees=20, rate=0.3) and forest.trees in (1, 3, 10)
+    search = search_parameters(rising, candidates=candidates)
+    assert best_learners(search) == (candidates[1], candidates[2])
+    other_end = rising.withColumn("attack_count", F.expr("if(year > 2015, 1, attack_count)"))
+    assert rows_of(search_parameters(other_end, candidates=candidates)) == rows_of(search)
 
 
 def test_a_failed_fit_fails_the_job_and_names_its_country(spark, store):
@@ -262,6 +276,8 @@ def test_the_pooled_model_copes_with_hardly_any_history(spark, counts, predicted
         (forecasts.model_evaluation, 2),
         (forecasts.model_quality_summary, 2),
         (forecasts.forecast_backtest, 3),
+        (forecasts.forecast_skill, 1),
+        (dashboard.tree_model_scoreboard, 2),
         (forecasts.multi_year_forecast, 5),
         (forecasts.pooled_city_forecast, 20),
         (forecasts.forecast_tuning, 20),

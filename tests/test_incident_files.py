@@ -8,10 +8,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from havenmart.plans.ingest import RAW_INCIDENTS, REJECTED_INCIDENTS, load_incidents
-from havenmart.queries.ingest import incident_csv_ingest, incident_file_schemas
-from havenmart.sources.csv_files import read_csv_records
+from havenmart.queries.ingest import incident_csv_ingest, incident_file_schemas, incident_rejections
+from havenmart.sources.csv_files import NULL_TOKENS, read_csv_records
 from havenmart.sources.files import list_files
-from havenmart.sources.incident_files import NULL_TOKENS
 from havenmart.sources.inputs import INCIDENT_COLUMNS
 from tests.support import (
     assert_rows,
@@ -34,6 +33,16 @@ def test_ingest_accepts_what_a_plain_reading_accepts(spark, request, tables):
     assert_rows(incident_csv_ingest(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("tables", ["sample_data", "odd_data"])
+def test_every_record_that_is_not_accepted_is_counted_as_rejected(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    files = incident_payloads(data_dir).items()
+    records = Counter(key for key, payload in files for _ in csv_records(payload)[1:])
+    accepted = Counter(row["source_key"] for row in load_incidents_plainly(data_dir))
+    per_file = incident_rejections(spark, data_dir).groupBy("source_key").sum("records")
+    assert_rows(per_file, (records - accepted).items())
+
+
 @pytest.mark.parametrize("tables", ALL_DATA)
 def test_file_schemas_agree_with_a_plain_count(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -67,20 +76,20 @@ def test_any_file_gives_the_same_records_however_it_is_split(spark, tmp_path, bl
         ).encode("iso-8859-1")
         for number in range(150)
     }
-    expected, malformed = [], Counter()
+    expected, malformed = Counter(), Counter()
     for key, payload in files.items():
         header, *records = csv_records(payload)
         for record in records:
             if len(record) == len(header):
-                expected.append((key, sorted(zip(header, record))))
+                expected[key, frozenset(zip(header, [field or None for field in record]))] += 1
             else:
                 malformed[key] += 1
 
     listing = list_files(spark, write_files(tmp_path, files))
     rows = read_csv_records(listing, tmp_path, ["a"], block_bytes).collect()
     good = [row for row in rows if row.malformed_record is None]
-    found = [(r.source_key, sorted([("a", r.a), *r.other_columns.items()])) for r in good]
-    assert sorted(found) == sorted(expected)
+    found = ((r.source_key, frozenset([("a", r.a), *r.other_columns.items()])) for r in good)
+    assert Counter(found) == expected
     assert Counter(row.source_key for row in rows if row.malformed_record is not None) == malformed
 
 

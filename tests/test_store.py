@@ -1,6 +1,8 @@
 """Publishing tables, exporting them as CSV, and the session's shared folder."""
 
 import itertools
+import os
+from contextlib import nullcontext
 from datetime import date, datetime
 from types import SimpleNamespace
 
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from havenmart.plans.backup import export_and_prove
 from havenmart.runtime import run_together, shared_folder, small_frame
 from havenmart.sources.csv_export import export_csv, read_csv_export
-from havenmart.sources.locations import Location
+from havenmart.sources.locations import Location, locate
 from havenmart.sources.store import MissingTable, TableStore
 from tests.support import read_files, rows_of, write_files
 
@@ -43,6 +45,20 @@ def test_publications_from_several_threads_are_all_kept(spark, store):
     assert len(store.release()) == 12
 
 
+def test_a_release_that_is_overtaken_builds_on_the_one_that_came_first(spark, store, monkeypatch):
+    files, move_to = store.write("t", spark.range(1)), Location.move_to
+
+    def let_another_application_in(draft, target):
+        monkeypatch.setattr(Location, "move_to", move_to)
+        monkeypatch.setattr("havenmart.sources.store._PUBLISHING", nullcontext())
+        TableStore(spark, store.root).publish({"theirs": files})
+        move_to(draft, target)
+
+    monkeypatch.setattr(Location, "move_to", let_another_application_in)
+    store.publish({"ours": files})
+    assert set(store.release()) == {"theirs", "ours"}
+
+
 def test_a_missing_table_is_an_error_unless_it_may_be_empty(store):
     with pytest.raises(MissingTable, match="nothing"):
         store.read("nothing")
@@ -66,13 +82,15 @@ def test_a_store_may_lie_in_a_folder_with_pattern_characters(spark, tmp_path):
 @pytest.mark.parametrize("key", ["../out", "/etc/out", "a/../../out", "a//b", ""])
 def test_keys_cannot_lead_out_of_their_folder(spark, tmp_path, key):
     with pytest.raises(ValueError, match="relative path"):
-        Location.of(spark, tmp_path) / key
+        locate(spark, tmp_path) / key
 
 
 def test_folders_move_file_by_file_where_they_cannot_be_renamed(tmp_path):
     write_files(tmp_path, {"old/a": b"1", "old/deep/b": b"2"})
-    bucket = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
-    Location("s3://old", bucket, "old").move_to(Location("s3://x/new", bucket, "x/new"))
+    listing = fs.LocalFileSystem().get_file_info
+    bucket = SimpleNamespace(type_name="s3", get_file_info=listing, move=os.renames)
+    root = Location("s3://bucket", bucket, str(tmp_path))
+    (root / "old").move_to(root / "x/new")
     assert read_files(tmp_path) == {"x/new/a": b"1", "x/new/deep/b": b"2"}
 
 

@@ -35,9 +35,9 @@ class CrashingStore(TableStore):
         super().__init__(store.spark, store.root)
         self.publishes = publishes
 
-    def publish_only(self, tables):
+    def publish(self, replace=None, append=None):
         if self.publishes:
-            super().publish_only(tables)
+            super().publish(replace, append)
         raise OSError("power cut")
 
 

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from havenmart.forecast.learners import Boosting, Forest
-from havenmart.forecast.trees import fit_ensembles
+from havenmart.forecast.trees import fit_ensembles, predict
 
 ONE_TREE = Boosting(trees=1, depth=1, rate=1.0, row_share=1.0, feature_share=1.0)
 
@@ -21,18 +21,9 @@ def random_series(seed, rows, features=4):
 def fit_and_predict(learner, *series):
     """Fit all series in one batch, and return each one's predictions for its own rows."""
     sizes = np.array([len(target) for _, target in series])
-    base, trees = fit_ensembles(learner, *map(np.concatenate, zip(*series)), sizes)
-
-    def leaf(feature, threshold, leaves, row):
-        node = 1
-        while node < len(leaves):
-            node = 2 * node + int(row[feature[node]] > threshold[node])
-        return leaves[node - len(leaves)]
-
-    return [
-        [base[i] + sum(leaf(*tree, row) for tree in zip(*(t[i] for t in trees))) for row in inputs]
-        for i, (inputs, _) in enumerate(series)
-    ]
+    inputs, target = map(np.concatenate, zip(*series))
+    predicted = predict(*fit_ensembles(learner, inputs, target, sizes), inputs, sizes)
+    return [part.tolist() for part in np.split(predicted, sizes.cumsum()[:-1])]
 
 
 def plain_tree(learner, inputs, residual, weight, depth):
@@ -74,7 +65,7 @@ def test_boosting_equals_plain_trees_on_the_residuals(seed, rows, depth, min_lea
 def test_a_forest_tree_equals_a_plain_tree_on_its_bootstrap_sample(seed, rows):
     learner = Forest(trees=1, seed=seed)
     inputs, target = random_series(seed, rows)
-    picks = (np.random.default_rng(seed).random(rows) * rows).astype(int)
+    picks = [int(stream.random() * rows) for stream in np.random.default_rng(seed).spawn(rows)]
     drawn, weight = np.unique(picks, return_counts=True)
     expected = plain_tree(learner, inputs[drawn], target[drawn], weight, learner.depth)
     found = np.array(fit_and_predict(learner, (inputs, target))[0])
@@ -88,6 +79,15 @@ def test_a_series_gets_the_same_model_whatever_shares_its_batch(learner):
     assert fit_and_predict(learner, own)[0] == fit_and_predict(learner, *others, own)[-1]
 
 
+@pytest.mark.parametrize("kind", [Boosting, Forest])
+def test_asking_for_more_trees_keeps_the_first_ones(kind):
+    fewer, more = (
+        fit_ensembles(kind(trees=trees), *random_series(2, 15), np.array([15]))[1]
+        for trees in (6, 20)
+    )
+    assert (fewer.threshold == more.threshold[:, :6]).all()
+
+
 @pytest.mark.parametrize("learner", [Boosting(trees=20), Forest(trees=20)])
 def test_a_constant_target_is_predicted_exactly(learner):
     inputs, _ = random_series(0, 12)
