@@ -7,7 +7,7 @@ import importlib
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,7 @@ Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], int | None]
 
 _ROWS_SHOWN = 50
+_SECONDS_BETWEEN_LISTINGS = 300
 
 # Each stream, and the schema of its feed.
 _STREAMS = {
@@ -56,6 +57,7 @@ _ARGUMENTS = {
     "--data": {"required": True, "help": "folder of the input tables"},
     "--url": {"required": True, "help": "JDBC URL of the database"},
     "--date": {"type": date.fromisoformat, "help": "YYYY-MM-DD; by default today in UTC"},
+    "--days": {"type": float, "default": 7, "help": "how long a folder must have been unused"},
     "--id": {"help": "the snapshot's id"},
     "--every": {"help": "keep running, at an interval such as '5 minutes'"},
     "--files-in": {"help": "for incident-files: the folder of the raw files"},
@@ -137,7 +139,10 @@ def follow(spark: SparkSession, given: Arguments) -> None:
     elif start is follow_updates:
         _loaded_register(store)
     checkpoint = store.root / "streams" / given.stream
-    start(store, read_feed(spark, given.feed, schema), checkpoint, given.every).awaitTermination()
+    stream = start(store, read_feed(spark, given.feed, schema), checkpoint, given.every)
+    while not stream.awaitTermination(_SECONDS_BETWEEN_LISTINGS):
+        if given.stream == "incident-files" and given.every:
+            announce_new_files(spark, given.files_in, given.feed)
 
 
 def back_up(spark: SparkSession, given: Arguments) -> int:
@@ -166,6 +171,13 @@ def compact(spark: SparkSession, given: Arguments) -> None:
     TableStore(spark, given.store).compact(given.table)
 
 
+def unused(spark: SparkSession, given: Arguments) -> None:
+    """List the folders of replaced tables and failed jobs, which you may delete."""
+    since = utc_now() - timedelta(days=given.days)
+    for folder in TableStore(spark, given.store).unused_folders(since):
+        print(folder)
+
+
 def sql(spark: SparkSession, given: Arguments) -> None:
     """Ask the live tables a question in SQL."""
     TableStore(spark, given.store).register_views()
@@ -196,6 +208,7 @@ _COMMANDS: dict[Command, str] = {
     snapshot: "--store --lake --snapshots --id",
     restore: "--store --lake --snapshots --id --overwrite",
     compact: "table --store",
+    unused: "--store --days",
     sql: "statement --store --output",
     query: "name --data --output",
 }

@@ -115,6 +115,5 @@ def _validate(packed: DataFrame, keys: Keys, learners: dict[str, Learner]) -> Da
             "validation.actual",
         )
     )
-    return fit_and_predict(tasks, keys, learners).selectExpr(
-        *keys, "model AS candidate", "inline(arrays_zip(actual, predictions)) AS (actual, predicted)"
-    )
+    years = "inline(arrays_zip(actual, predictions)) AS (actual, predicted)"
+    return fit_and_predict(tasks, keys, learners).selectExpr(*keys, "model AS candidate", years)

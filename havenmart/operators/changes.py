@@ -18,7 +18,7 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 
 def as_unversioned(incidents: DataFrame) -> DataFrame:
-    """A release's incidents in the columns of updates, with a null version that any update beats."""
+    """A release's incidents in the columns of updates, with a null version, which is lowest."""
     return incidents.selectExpr(
         "CAST(NULL AS bigint) AS update_id",
         "CAST(NULL AS timestamp_ntz) AS changed_at",

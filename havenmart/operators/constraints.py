@@ -128,9 +128,12 @@ def unknown_references(attacks: DataFrame, tables: Mapping[str, DataFrame], key:
     """
 
     def orphans(dimension: Dimension) -> DataFrame:
-        attributes = list(dimension.attributes)
-        referring = attacks.where(all_present(*attributes))
-        unknown = referring.join(members(tables, dimension), attributes, "left_anti")
+        # With the hash as a further key both sides get a shuffle of their own, which is what
+        # adaptive execution needs to split a busy member of a large dimension.
+        digest = {"digest": F.xxhash64(*dimension.attributes)}
+        referring = attacks.where(all_present(*dimension.attributes)).withColumns(digest)
+        known = members(tables, dimension).withColumns(digest)
+        unknown = referring.join(known, [*digest, *dimension.attributes], "left_anti")
         return unknown.selectExpr(key, f"'{dimension.name}' AS dimension", "event_id")
 
     return reduce(DataFrame.union, map(orphans, DIMENSIONS)).distinct()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from havenmart.functions.dates import partial_date
 from havenmart.functions.keys import all_present, place_key, surrogate_key
+from havenmart.operators.groups import look_up
 from havenmart.operators.staging import DATE_COLUMNS, PLACE_COLUMNS
 
 NO_SUMMARY = "No summary available"
@@ -116,7 +117,7 @@ def attack_facts(attacks: DataFrame, annual_prices: DataFrame) -> DataFrame:
     the economy has to be looked up.
     """
     priced_years = annual_prices.select(*ECONOMY.attributes, ECONOMY.key())
-    return attacks.join(priced_years, list(ECONOMY.attributes), "left").select(
+    return look_up(attacks, priced_years, ECONOMY.attributes, spread_by="event_id").select(
         *(ECONOMY.id if each == ECONOMY else each.reference() for each in FACT_DIMENSIONS),
         *fact_measures(),
     )

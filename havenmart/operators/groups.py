@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 # The salts that occur in a group are remembered as the bits of one 64-bit integer.
 _SALTS = 64
+_EVERY_SALT = f"explode(sequence(0, {_SALTS - 1}))"
+# Narrow rows up to this number make a broadcast of some tens of megabytes.
+BROADCAST_ROWS = 500_000
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -34,7 +37,7 @@ def attach_group_totals(
     ``spread_by``, and a group's totals are sent to just those salts that it has. ``having``
     keeps only the rows of some groups. ``rows`` is read twice.
     """
-    salted = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64(`{spread_by}`), {_SALTS}))"))
+    salted = _salted(rows, spread_by)
     groups = salted.groupBy(*keys).agg(
         *(total.alias(name) for name, total in totals.items()),
         F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"),
@@ -44,9 +47,31 @@ def attach_group_totals(
     # The hash comes first because a sort-merge join orders one number far faster than a struct.
     address = {"_hash": F.xxhash64("_salt", *keys), "_group": F.struct("_salt", *keys)}
     sent = (
-        groups.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
+        groups.withColumn("_salt", F.expr(_EVERY_SALT))
         .where("bit_get(_salts, _salt) = 1")
         .withColumns(address)
         .select(*address, *totals)
     )
     return salted.withColumns(address).join(sent, list(address)).drop("_salt", *address)
+
+
+def look_up(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """Left-join a narrow table that has one row per key.
+
+    It is counted first. A small one is broadcast, which spares ``rows`` a shuffle; a large one is
+    joined with ``rows`` salted by the column ``spread_by``.
+    """
+    if lookup.count() <= broadcast_rows:
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    copies = lookup.withColumn("_salt", F.expr(_EVERY_SALT))
+    return _salted(rows, spread_by).join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64(`{spread_by}`), {_SALTS}))"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from havenmart.plans.warehouse import row_counts
-from havenmart.runtime import materialize, run_together, unique_stamp, utc_now
+from havenmart.runtime import materialize, run_together, utc_now
 from havenmart.sources.files import (
     CHECKSUM_SCHEMA,
     archive_files,
@@ -23,7 +23,7 @@ from havenmart.sources.files import (
     list_files,
 )
 from havenmart.sources.locations import Location, PathLike, locate
-from havenmart.sources.store import TableFiles, TableStore
+from havenmart.sources.store import TableFiles, TableStore, folders_of, new_table_folder
 
 log = logging.getLogger(__name__)
 
@@ -62,8 +62,8 @@ def take_snapshot(
         raise SnapshotError(f"{store.root} has no tables to save")
 
     def save_tables() -> dict[str, TableFiles]:
-        folders = sorted({folder for files in tables.values() for folder in files.folders})
-        copies = copy_files(list_files(spark, store.root, folders), store.root, snapshot.root)
+        listing = list_files(spark, store.root, folders_of(tables))
+        copies = copy_files(listing, store.root, snapshot.root)
         counts = row_counts({name: snapshot.open(files) for name, files in tables.items()})
         return snapshot.write_all({TABLE_FILES: copies, ROW_COUNTS: counts})
 
@@ -111,7 +111,7 @@ def restore_snapshot(
         raise SnapshotError("restoring would replace live data; allow it with overwrite")
     verify_snapshot(snapshot)
 
-    prefix = f"restored/{unique_stamp()}"
+    prefix = new_table_folder("restored")
     steps = [partial(copy_files, snapshot.read(TABLE_FILES), snapshot.root, store.root / prefix)]
     if LAKE_FILES in snapshot:
         steps.append(partial(_restore_lake, snapshot, lake))

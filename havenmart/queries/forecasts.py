@@ -94,7 +94,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the backtested models beat repeating last year's count, for small and large counts."""
+    """Whether the backtested models beat repeating last year's count, by size of that count."""
     return scoring.forecast_skill(forecast_backtest(spark, data_dir))
 
 

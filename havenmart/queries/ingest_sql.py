@@ -27,7 +27,8 @@ SELECT country, period, len(seen) AS vintages, seen[1] AS first_index, seen[-1]
        (lowest_index > 100) <> (highest_index > 100) AS crosses_base
 FROM (
     SELECT country, period,
-           list(real_house_price_index ORDER BY fetched_at, fetch_id, real_house_price_index) AS seen
+           list(real_house_price_index ORDER BY fetched_at, fetch_id, real_house_price_index)
+               AS seen
     FROM observations
     WHERE real_house_price_index IS NOT NULL AND period SIMILAR TO '....-Q[1-4]'
           AND year BETWEEN 1970 AND 2020

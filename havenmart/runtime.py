@@ -47,7 +47,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def unique_stamp() -> str:
     """A name that sorts by time and never repeats."""
-    return f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{time_stamp(utc_now())}-{uuid.uuid4().hex[:12]}"
+
+
+def time_stamp(moment: datetime) -> str:
+    """The text that the unique stamps of that second begin with."""
+    return f"{moment:%Y%m%dT%H%M%S}"
 
 
 def utc_now() -> datetime:

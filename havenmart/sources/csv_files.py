@@ -14,6 +14,7 @@ from __future__ import annotations
 import csv
 import io
 import re
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
@@ -136,6 +137,8 @@ def _line_start(source: io.BufferedReader, offset: int) -> int:
 
 
 def _header(file: Location) -> list[str]:
+    """The fields of the file's first line that is not blank, however long they are."""
+    csv.field_size_limit(sys.maxsize)
     with io.TextIOWrapper(file.open(), ENCODING, newline="") as lines:
         return next(filter(None, csv.reader(lines)), [])
 

@@ -10,6 +10,7 @@ import os
 import posixpath
 import re
 from dataclasses import dataclass
+from datetime import datetime
 from functools import lru_cache
 from urllib.parse import quote
 
@@ -63,6 +64,10 @@ class Location:
     def is_file(self) -> bool:
         return self.filesystem.get_file_info(self.path).is_file
 
+    def modified_at(self) -> datetime:
+        """When the file was written, in UTC without a zone."""
+        return self.filesystem.get_file_info(self.path).mtime.replace(tzinfo=None)
+
     def entries(self, recursive: bool = False) -> list[fs.FileInfo]:
         """Everything in this folder, empty and hidden files included; nothing if it is missing."""
         selector = fs.FileSelector(self.path, allow_not_found=True, recursive=recursive)

@@ -19,7 +19,7 @@ from functools import lru_cache, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from havenmart.runtime import run_together, unique_stamp
+from havenmart.runtime import run_together, time_stamp, unique_stamp
 from havenmart.sources.locations import Location, PathLike, locate
 
 Schema = StructType | str
@@ -51,6 +51,16 @@ class TableFiles:
 Release = dict[str, TableFiles]
 
 
+def new_table_folder(name: str) -> str:
+    """An unused folder for one write of a table, relative to the store."""
+    return f"tables/{name}/{unique_stamp()}"
+
+
+def folders_of(release: Release) -> list[str]:
+    """Every folder that a release uses, once."""
+    return sorted({folder for files in release.values() for folder in files.folders})
+
+
 class TableStore:
     """The tables under one root folder."""
 
@@ -103,7 +113,7 @@ class TableStore:
 
     def write(self, name: str, frame: DataFrame) -> TableFiles:
         """Write rows to a new folder without publishing them."""
-        folder = f"tables/{name}/{unique_stamp()}"
+        folder = new_table_folder(name)
         frame.write.parquet((self.root / folder).uri)
         return TableFiles(frame.schema, (folder,))
 
@@ -116,7 +126,7 @@ class TableStore:
         self, name: str, frame: DataFrame, keep: Column
     ) -> tuple[TableFiles, TableFiles]:
         """Write, in one pass, the rows for which ``keep`` is true and the others apart."""
-        folder = f"tables/{name}/{unique_stamp()}"
+        folder = new_table_folder(name)
         marked = frame.withColumn("kept", keep.eqNullSafe(True))
         marked.write.partitionBy("kept").parquet((self.root / folder).uri)
         kept, others = (
@@ -154,6 +164,22 @@ class TableStore:
         """Rewrite a table that many appends have scattered into files of a good size."""
         self.replace(name, self.read(name).hint("rebalance"))
 
+    def unused_folders(self, since: datetime) -> list[str]:
+        """The folders written before a UTC time that no table has used since: safe to delete."""
+        used = set()
+        for number in range(self._latest_number(), 0, -1):
+            folders = folders_of(self._read_release(number))
+            used |= {"/".join(folder.split("/")[:3]) for folder in folders}
+            if self._release_file(number).modified_at() < since:
+                break
+        written = (
+            self.root.key_of(folder)
+            for table in (self.root / "tables").entries()
+            for folder in (self.root / self.root.key_of(table)).entries()
+            if folder.base_name < time_stamp(since)
+        )
+        return sorted((self.root / folder).uri for folder in written if folder not in used)
+
     def _look_up(self, release: Release, name: str) -> TableFiles:
         if name not in release:
             raise MissingTable(f"{self.root} has no table {name}")
@@ -166,6 +192,9 @@ class TableStore:
     def _empty(self, schema: Schema) -> DataFrame:
         return self.spark.createDataFrame([], schema).limit(0)
 
+    def _release_file(self, number: int) -> Location:
+        return self._releases / f"{number:010d}" / _RELEASE_FILE
+
     def _latest_number(self) -> int:
         names = (entry.base_name for entry in self._releases.entries())
         return max((int(name) for name in names if name.isdigit()), default=0)
@@ -173,7 +202,7 @@ class TableStore:
     def _read_release(self, number: int) -> Release:
         if not number:
             return {}
-        with (self._releases / f"{number:010d}" / _RELEASE_FILE).open() as source:
+        with self._release_file(number).open() as source:
             listed = json.loads(source.read())
         return {
             name: TableFiles(StructType.fromJson(table["schema"]), tuple(table["folders"]))
@@ -192,5 +221,5 @@ class TableStore:
                 draft = self._releases.new_draft()
                 with (draft / _RELEASE_FILE).create() as sink:
                     sink.write(json.dumps(listed).encode())
-                if draft.move_unless_taken(self._releases / f"{number + 1:010d}"):
+                if draft.move_unless_taken(self._release_file(number + 1).parent):
                     return

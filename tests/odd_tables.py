@@ -20,13 +20,14 @@ from tests.support import (
     write_tables,
 )
 
-TEXTS = (None, "", " ", "\\N", "NULL", '""', 'a "b", c', "x\r\ny\nz\r", " end\\", "#é\t", "w " * 40_000)
+SHORT_TEXTS = (None, "", " ", "\\N", "NULL", '""', 'a "b", c', "x\r\ny\nz\r", " end\\", "#é\t")
+TEXTS = (*SHORT_TEXTS, "w " * 40_000)
 
 # The first value of each is the common one.
 _VALUES = {
     "imonth": (3, 1, 7, 12, 0, None),
     "iday": (5, 28, 0, None),
-    "country_txt": ("United States", "South Korea", "Zoé", "Zoé", "ZOÉ ", "A-B", "", None),
+    "country_txt": ("United States", "South Korea", "Zoé", "Zoe\u0301", "ZOÉ ", "A-B", "", None),
     "region_txt": ("North", "South", None),
     "city": ("Alpha", "Béta", "alpha", "Unknown", "Eta", "Zeta", "Iota", "", None),
     "latitude": (10.0, 10.25, 10.6, -0.1, 0.0, 90.0, 999.0, None),
@@ -37,7 +38,7 @@ _VALUES = {
     "targtype1_txt": ("Depot", "Bank", None),
     "gname": ("Grey Band", "Unknown", "grey band", "Red Cell", "", None),
     "weaptype1_txt": ("Blade", "Fire", None),
-    "summary": TEXTS[:-1],
+    "summary": SHORT_TEXTS,
 }
 
 
@@ -64,7 +65,7 @@ def _incidents(chance: random.Random) -> list[dict]:
     return [
         *(incident(number, **_fields(chance)) for number in range(1, 1200)),
         incident(-(2**63), summary=TEXTS[-1]),
-        incident(2**63 - 1, iyear=2000, imonth=2, iday=29, gname="Lone \U0001f43a", city="￮"),
+        incident(2**63 - 1, iyear=2000, imonth=2, iday=29, gname="Lone \U0001f43a", city="\uffee"),
         incident(0, imonth=0, iday=45),
         incident(2001, country_txt="A-B", region_txt="C", city="D"),
         incident(2002, country_txt="A", region_txt="B-C", city="D"),
@@ -87,7 +88,10 @@ def _prices(chance: random.Random) -> list[dict]:
 def _updates(chance: random.Random) -> list[dict]:
     def some(number: int) -> dict:
         eventid = chance.choice([1, chance.randint(1, 150), chance.randint(5000, 5020)])
-        row = update(number, eventid, **_fields(chance)) if number % 6 else withdrawal(number, eventid)
+        if number % 6:
+            row = update(number, eventid, **_fields(chance))
+        else:
+            row = withdrawal(number, eventid)
         return row | {"changed_at": datetime(2021, chance.choice([7, 10, 12]), 1)}
 
     rows = [
@@ -108,7 +112,7 @@ def _updates(chance: random.Random) -> list[dict]:
 def _objects(chance: random.Random) -> list[dict]:
     def records(first: int, count: int) -> list[dict]:
         rows = (incident(first + number, **_fields(chance)) for number in range(count))
-        return [row for row in rows if "́" not in (row["country_txt"] or "")]
+        return [row for row in rows if "\u0301" not in (row["country_txt"] or "")]
 
     unreadable = [
         incident(9001, nkill="about 3"),
@@ -188,7 +192,7 @@ def _outcomes(chance: random.Random) -> list[dict]:
             execution_date=day,
             try_number=chance.randint(1, 3),
             duration=chance.choice([None, 0.0, 12.5]),
-            exception=chance.choice(TEXTS[:-1]),
+            exception=chance.choice(SHORT_TEXTS),
             reported_at=day + timedelta(hours=chance.choice([0, 0.5, 23.99, 24, 30])),
         )
 

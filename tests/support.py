@@ -149,8 +149,8 @@ def csv_records(payload: bytes) -> list[list[str]]:
 
 
 def incident_payloads(data_dir: str) -> dict[str, bytes]:
-    statement = "SELECT object_key, payload FROM lake_objects WHERE object_key LIKE 'incidents/%.csv'"
-    return dict(sql_rows(data_dir, statement))
+    wanted = "object_key LIKE 'incidents/%.csv'"
+    return dict(sql_rows(data_dir, f"SELECT object_key, payload FROM lake_objects WHERE {wanted}"))
 
 
 def load_incidents_plainly(data_dir: str) -> list[dict]:

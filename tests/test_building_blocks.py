@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from havenmart.operators.changes import diff_releases, fingerprint
 from havenmart.operators.components import label_components
 from havenmart.operators.geography import hotspots
-from havenmart.operators.groups import attach_group_totals
+from havenmart.operators.groups import attach_group_totals, look_up
 from havenmart.operators.numbering import number_rows
 from havenmart.operators.staging import stage_attacks
 from havenmart.runtime import small_frame
@@ -45,6 +45,18 @@ def test_a_hot_group_gets_its_totals_without_meeting_in_one_task(spark, uncoales
     assert max(rows_per_task(totals)) < 2000
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100], ids=["salted", "broadcast"])
+def test_a_hot_key_is_looked_up_by_many_tasks(spark, uncoalesced, broadcast_rows):
+    rows = spark.range(6000, numPartitions=8).selectExpr("id", "if(id < 4000, 0, id) AS key")
+    names = spark.range(3).selectExpr("id AS key", "'found' AS name").hint("merge")
+    joined = look_up(rows, names, ["key"], "id", broadcast_rows)
+    assert joined.columns == ["key", "id", "name"]
+    assert sorted(joined.select("id", "name").collect()) == [
+        (number, "found" if number < 4000 else None) for number in range(6000)
+    ]
+    assert max(rows_per_task(joined)) < 2000
+
+
 @pytest.mark.parametrize("remainder_edges", [0, 40, 10_000])
 def test_components_match_a_plain_search(spark, remainder_edges):
     chance = random.Random(5)

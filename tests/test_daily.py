@@ -95,11 +95,13 @@ def test_repeated_ids_stop_the_run_until_the_files_are_mended(store, sources):
     assert attempts(store) == [*LOADS, ("build_models", 1, "FAILED")]
     write_files(sources[0], {"incidents/again.csv": b""})
     DailyRun(store, *sources, DAY).start(redo=True)
-    assert [tries for _, tries, status in attempts(store)[3:] if status == "SUCCESS"] == [2, 2, 2, 1]
+    succeeded = [tries for _, tries, status in attempts(store)[3:] if status == "SUCCESS"]
+    assert succeeded == [2, 2, 2, 1]
 
 
 def test_late_outcomes_are_numbered_after_the_stored_ones(spark, store):
-    for rows in ([outcome(9, day=5), outcome(8, day=6)], [outcome(9, day=5), outcome(7, day=1)] * 2):
+    repeated = outcome(9, day=5)
+    for rows in ([repeated, outcome(8, day=6)], [repeated, outcome(7, day=1)] * 2):
         audit.append_outcomes(store, table(spark, "task_outcomes", rows))
     assert rows_of(audit.read_audit_log(store), "log_id", "outcome_id") == [(1, 9), (2, 8), (3, 7)]
 

@@ -94,7 +94,11 @@ def test_skill_compares_with_the_previous_count_at_each_magnitude(spark):
     schema = "previous bigint, actual bigint, predicted_attacks double, absolute_error double"
     assert_rows(
         scoring.forecast_skill(small_frame(spark, rows, schema)),
-        [(1, 1, 1.0, 4.0, 0, 0, 0.75), (10, 2, 25.0, 50.0, 1, 1, 0.5), (1000, 1, 10.0, 0.0, 0, 0, None)],
+        [
+            (1, 1, 1.0, 4.0, 0, 0, 0.75),
+            (10, 2, 25.0, 50.0, 1, 1, 0.5),
+            (1000, 1, 10.0, 0.0, 0, 0, None),
+        ],
     )
 
 
@@ -156,7 +160,8 @@ def test_contributions_add_up_to_the_forecast_and_its_score(series, quick_foreca
         assert list(rows.feature) == list(features.FEATURES)
         attacks = first.typical_attacks + rows.attack_contribution.sum()
         score = first.typical_score + rows.score_contribution.sum()
-        assert (round(attacks, 2), round(score, 2)) == (forecast.predicted_attacks, forecast.risk_score)
+        assert round(attacks, 2) == forecast.predicted_attacks
+        assert round(score, 2) == forecast.risk_score
     typical = explained[explained.feature_value == explained.typical_value]
     assert len(typical) and not typical.attack_contribution.any()
 

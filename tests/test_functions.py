@@ -25,7 +25,8 @@ DATE_PARTS = "a bigint, b bigint, c bigint"
 @pytest.fixture
 def evaluate(spark):
     def values(rule, schema, rows):
-        frame = small_frame(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
+        tuples = [row if isinstance(row, tuple) else (row,) for row in rows]
+        frame = small_frame(spark, tuples, schema)
         return [value for (value,) in frame.select(rule(*map(F.col, frame.columns))).collect()]
 
     return values
@@ -79,7 +80,8 @@ def test_place_keys_are_equal_exactly_for_equal_places(evaluate):
 
 
 def test_impossible_dates_agree_with_the_calendar(evaluate):
-    parts = list(itertools.product([1901, 2000, 2004, 2100], range(-1, 14), [-1, 0, 1, *range(28, 33)]))
+    days = [-1, 0, 1, *range(28, 33)]
+    parts = list(itertools.product([1901, 2000, 2004, 2100], range(-1, 14), days))
     parts += [(2001, None, 40), (2001, 13, None), (2001, 2**40, 1)]
 
     def impossible(year, month, day):
@@ -111,5 +113,5 @@ def test_only_exact_country_names_are_renamed(evaluate):
 
 
 def test_spellings_fold_together(evaluate):
-    spellings = ["Zoé", " ZOÉ  ", "zoé\t", None]
+    spellings = ["Zoé", " ZOE\u0301  ", "zoé\t", None]
     assert evaluate(fold_spelling, "a string", spellings) == ["zoé", "zoé", "zoé\t", None]

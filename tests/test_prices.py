@@ -63,7 +63,8 @@ def test_a_failed_load_leaves_the_table(loaded, tmp_path):
 
 
 def test_merging_the_same_replies_again_revises_nothing(spark, store):
-    held = [price("Korea", "2001-Q2", 7.0), price("Korea", "2001-Q1", 100.0), price("X", "1999-Q1", 1.0)]
+    held = [price("Korea", "2001-Q2", 7.0), price("Korea", "2001-Q1", 100.0)]
+    held.append(price("Arden", "1999-Q1", 1.0))
     store.replace(ingest.RAW_PRICES, table(spark, ingest.RAW_PRICES, held))
     replies = table(spark, "price_responses", [reply(1, CUBE)])
 

@@ -102,7 +102,11 @@ def test_a_snapshot_restores_to_a_new_place_without_the_old_one(spark, store, sa
 
 
 def test_restoring_needs_a_known_id_and_leave_to_overwrite(store, lake, saved):
-    refusals = {None: "complete snapshots: first", "other": "no snapshot other", "first": "overwrite"}
+    refusals = {
+        None: "complete snapshots: first",
+        "other": "no snapshot other",
+        "first": "overwrite",
+    }
     for snapshot_id, message in refusals.items():
         with pytest.raises(SnapshotError, match=message):
             snapshots.restore_snapshot(store, lake, saved, snapshot_id)

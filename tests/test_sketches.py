@@ -18,7 +18,8 @@ def incidents(spark, request):
         "'North' AS region_name",
         "2000 + id % 2 AS year",
         "'Arden' AS country_name",
-        "string(if(id % 3 = 0, id, -floor(pow(pmod(hash(id), 1000) / 1000, 3) * 900))) AS city_name",
+        "string(if(id % 3 = 0, id, -floor(pow(pmod(hash(id), 1000) / 1000, 3) * 900))) "
+        "AS city_name",
         "double(id) AS latitude",
         "1D AS longitude",
         "string(id % 50001) AS group_name",

@@ -3,7 +3,7 @@
 import itertools
 import os
 from contextlib import nullcontext
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +11,7 @@ from pyarrow import fs
 from pyspark.sql import functions as F
 
 from havenmart.plans.backup import export_and_prove
-from havenmart.runtime import run_together, shared_folder, small_frame
+from havenmart.runtime import run_together, shared_folder, small_frame, utc_now
 from havenmart.sources.csv_export import export_csv, read_csv_export
 from havenmart.sources.locations import Location, locate
 from havenmart.sources.store import MissingTable, TableStore
@@ -59,6 +59,16 @@ def test_a_release_that_is_overtaken_builds_on_the_one_that_came_first(spark, st
     assert set(store.release()) == {"theirs", "ours"}
 
 
+def test_only_folders_that_no_recent_release_uses_are_listed_as_unused(spark, store):
+    started = utc_now()
+    replaced, abandoned = (store.write("a", spark.range(1)) for _ in range(2))
+    store.publish({"a": replaced})
+    store.publish({"a": store.write_split("a", spark.range(2), F.col("id") > 0)[0]})
+    assert store.unused_folders(started) == []
+    expected = sorted((store.root / files.folders[0]).uri for files in (replaced, abandoned))
+    assert store.unused_folders(utc_now() + timedelta(seconds=2)) == expected
+
+
 def test_a_missing_table_is_an_error_unless_it_may_be_empty(store):
     with pytest.raises(MissingTable, match="nothing"):
         store.read("nothing")
@@ -95,7 +105,7 @@ def test_folders_move_file_by_file_where_they_cannot_be_renamed(tmp_path):
 
 
 def test_every_short_text_of_awkward_characters_survives_csv(spark, tmp_path):
-    alphabet = ['"', ",", "\n", "\r", "\\", " ", "#", "N", "\0", "﻿"]
+    alphabet = ['"', ",", "\n", "\r", "\\", " ", "#", "N", "\0", "\ufeff"]
     texts = ["".join(t) for size in range(5) for t in itertools.product(alphabet, repeat=size)]
     rows = [(text, number, text) for number, text in enumerate([None, *texts, "é" * 200_000])]
     table = small_frame(spark, rows, "first string, number bigint, last string")

@@ -38,7 +38,8 @@ def plain_tree(learner, inputs, residual, weight, depth):
     values = np.full(len(residual), residual @ weight / (weight.sum() + learner.leaf_penalty))
     if best is not None and score(best) + score(~best) > score(slice(None)) + 1e-9:
         for side in (best, ~best):
-            values[side] = plain_tree(learner, inputs[side], residual[side], weight[side], depth - 1)
+            rows = (inputs[side], residual[side], weight[side])
+            values[side] = plain_tree(learner, *rows, depth - 1)
     return values
 
 

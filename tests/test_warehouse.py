@@ -52,7 +52,8 @@ PRICES = [
 
 @pytest.fixture
 def raw(spark):
-    return lambda rows: (table(spark, "raw_incidents", rows), table(spark, "raw_property_index", PRICES))
+    prices = table(spark, "raw_property_index", PRICES)
+    return lambda rows: (table(spark, "raw_incidents", rows), prices)
 
 
 @pytest.fixture
@@ -128,7 +129,8 @@ def test_the_gate_refuses_a_bad_delivery_and_publishes_a_clean_one(built, raw):
 
 def test_new_places_are_appended_once_with_their_countries(built, raw):
     before = set(rows_of(built.read(LOCATION.table)))
-    arriving = stage_attacks(raw([INCIDENTS[2], incident(8), incident(9), incident(10, city=None)])[0])
+    incidents, _ = raw([INCIDENTS[2], incident(8), incident(9), incident(10, city=None)])
+    arriving = stage_attacks(incidents)
     assert rows_of(add_locations(built, arriving), "city_name") == [("Alpha",), (None,)]
     assert add_locations(built, arriving).isEmpty()
     after = rows_of(built.read(LOCATION.table))
