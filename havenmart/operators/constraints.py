@@ -53,10 +53,11 @@ def key_violations(
     that the table lacks. All constraints share one aggregation, which counts how often each key
     is defined and used. A key that most rows use shrinks to one row per task before the shuffle.
     """
+    names = list(primary_keys)
 
     def keys(source: str, owner: str, defines: bool) -> DataFrame:
         return tables[source].selectExpr(
-            f"'{owner}' AS table_name",
+            f"{names.index(owner)} AS table_number",
             f"CAST(`{primary_keys[owner]}` AS string) AS key",
             f"{defines} AS defines",
         )
@@ -65,13 +66,13 @@ def key_violations(
     uses = [keys(child, parent, False).where("key IS NOT NULL") for child, parent in foreign_keys]
     counted = (
         reduce(DataFrame.union, definitions + uses)
-        .groupBy("table_name", "key")
+        .groupBy("table_number", "key")
         .agg(F.count_if("defines").alias("defined"), F.count("*").alias("rows"))
     )
     defined = F.col("defined")
     problem = F.when(defined == 0, "missing_key").otherwise(_key_problem(F.col("key"), defined))
     return counted.select(
-        "table_name",
+        F.lit(names)[F.col("table_number")].alias("table_name"),
         "key",
         problem.alias("problem"),
         F.when(defined == 0, F.col("rows")).otherwise(defined).alias("row_count"),

@@ -49,7 +49,7 @@ def load_prices(store: TableStore, replies: PathLike) -> None:
 
 def sort_replies(store: TableStore, responses: DataFrame) -> tuple[DataFrame, TableFiles]:
     """Parse each reply once. Return the usable ones' observations and the others, unpublished."""
-    usable = F.col("verdict") == price_replies.USABLE
+    usable = price_replies.is_usable()
     body_if_rejected = F.when(~usable, F.col("response_body"))
     decoded = price_replies.decode_replies(responses).withColumn("response_body", body_if_rejected)
     accepted, rejected = store.write_split("price_replies", decoded, usable)

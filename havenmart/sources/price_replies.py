@@ -45,15 +45,6 @@ def decode_replies(responses: DataFrame) -> DataFrame:
     The verdict is the first of ``http_error``, ``not_json``, ``wrong_layout`` and
     ``bad_position`` that applies, and otherwise ``ok``.
     """
-    # The JSON parser stops after one value. Parsing the body inside an array, followed by its own
-    # hash, shows whether anything else came after that value.
-    seal = F.xxhash64("response_body")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "response_body", F.lit(","), seal, F.lit("]")))
-    parts = {
-        name: F.try_variant_get("sealed", f"$[0].{path}", kind)
-        for name, (path, kind) in _CUBE_PARTS.items()
-    }
-    is_json = F.try_variant_get("sealed", "$[1]", "bigint").eqNullSafe(seal)
 
     def resolves(entry: Column) -> Column:
         keys = F.map_keys(entry["value"]["observations"])
@@ -63,23 +54,44 @@ def decode_replies(responses: DataFrame) -> DataFrame:
 
     verdict = (
         F.when(~F.col("http_status").eqNullSafe(200), "http_error")
-        .when(~is_json, "not_json")
+        .when(~F.col("is_json"), "not_json")
         .when(F.expr("series IS NULL OR countries IS NULL OR periods IS NULL"), "wrong_layout")
         .when(~F.forall(F.map_entries("series"), resolves), "bad_position")
         .otherwise(USABLE)
     )
-    decoded = responses.withColumn("sealed", sealed).withColumns(parts)
-    return decoded.withColumn("verdict", verdict).drop("sealed")
+    return _parse_bodies(responses).withColumn("verdict", verdict).drop("is_json")
+
+
+def _parse_bodies(responses: DataFrame) -> DataFrame:
+    """Add the parts of each reply's cube, null where they are missing, and ``is_json``."""
+    # The JSON parser stops after one value. Parsing the body inside an array, followed by its own
+    # hash, shows whether anything else came after that value.
+    seal = F.xxhash64("response_body")
+    sealed = F.try_parse_json(F.concat(F.lit("["), "response_body", F.lit(","), seal, F.lit("]")))
+    is_json = F.try_variant_get("sealed", "$[1]", "bigint").eqNullSafe(seal).alias("is_json")
+    parts = (
+        F.try_variant_get("sealed", f"$[0].{path}", kind).alias(name)
+        for name, (path, kind) in _CUBE_PARTS.items()
+    )
+    # No filter is pushed through a generator. Without this one, a later filter on the verdict would
+    # have the body parsed again for every observation in it.
+    parsed_once = F.inline(F.array(F.struct(*parts, is_json)))
+    return responses.withColumn("sealed", sealed).select(*responses.columns, parsed_once)
+
+
+def is_usable() -> Column:
+    """Whether a decoded reply's verdict lets its observations be used."""
+    return F.col("verdict") == USABLE
 
 
 def flatten_observations(decoded: DataFrame) -> DataFrame:
     """One row per observation of every usable reply, with its country and period by name."""
-    series = decoded.select(
+    series = decoded.where(is_usable()).select(
         "fetch_id",
         "fetched_at",
         "countries",
         "periods",
-        F.explode(_usable_series()).alias("series_key", "series"),
+        F.explode("series").alias("series_key", "series"),
     )
     observations = series.select(
         "fetch_id",
@@ -107,7 +119,7 @@ def summarize_replies(decoded: DataFrame) -> DataFrame:
     def observations(series: Column) -> Column:
         return F.coalesce(F.map_values(series["observations"]), F.array())
 
-    usable = decoded.select("fetch_id", "verdict", _usable_series().alias("series"))
+    usable = decoded.withColumn("series", F.when(is_usable(), F.col("series")))
     values = F.flatten(F.transform(F.map_values("series"), observations))
     nulls = F.filter("values", lambda value: F.get(value, 0).isNull())
     return usable.withColumn("values", values).select(
@@ -119,11 +131,6 @@ def summarize_replies(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _usable_series() -> Column:
-    """Null for a rejected reply. A filter would be pushed down and parse each body again."""
-    return F.when(F.col("verdict") == USABLE, F.col("series"))
-
-
 def _position(key: Column) -> Column:
     return F.when(key.rlike(r"^[0-9]+\z"), key.try_cast("int"))
 

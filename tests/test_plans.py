@@ -42,9 +42,11 @@ def test_top_rows_are_cut_in_every_task(spark, small_data, plan_of):
     assert re.search("WindowGroupLimit .*Partial", cities)
 
 
-@pytest.mark.parametrize("query", [ingest.price_observations, ingest.price_response_check])
-def test_each_reply_is_parsed_once(spark, small_data, plan_of, query):
-    assert plan_of(query(spark, small_data), "formatted").count("parseJson") == 1
+def test_each_reply_is_parsed_once_even_under_a_filter(spark, small_data, plan_of):
+    observations = ingest.price_observations(spark, small_data).where("country = 'Korea'")
+    failures = ingest.price_response_check(spark, small_data).where("verdict != 'ok'")
+    for filtered in (observations, failures):
+        assert plan_of(filtered, "formatted").count("parseJson") == 1
 
 
 @pytest.mark.parametrize(
