@@ -63,6 +63,7 @@ _ARGUMENTS = {
     "--files-in": {"help": "for incident-files: the folder of the raw files"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--redo": {"action": "store_true", "help": "also repeat the tasks that have succeeded"},
+    "--corrected": {"action": "store_true", "help": "include the merged corrections"},
     "--tuned": {"action": "store_true", "help": "search for the models' settings first"},
     "--overwrite": {"action": "store_true", "help": "allow live data to be replaced"},
     "stream": {"choices": _STREAMS},
@@ -82,7 +83,8 @@ def build(spark: SparkSession, given: Arguments) -> int:
     """Rebuild the warehouse from the stored raw tables, unless their ids or dates are bad."""
     store = TableStore(spark, given.store)
     raw = store.read_all([ingest.RAW_INCIDENTS, ingest.RAW_PRICES])
-    screening = rebuild_if_clean(store, *raw.values())
+    incidents = _loaded_register(store).read() if given.corrected else raw[ingest.RAW_INCIDENTS]
+    screening = rebuild_if_clean(store, incidents, raw[ingest.RAW_PRICES])
     print(screening)
     return 0 if screening.published else 1
 
@@ -138,7 +140,7 @@ def follow(spark: SparkSession, given: Arguments) -> None:
         start = partial(start, lake=given.files_in)
     elif start is follow_updates:
         _loaded_register(store)
-    checkpoint = store.root / "streams" / given.stream
+    checkpoint = store.stream_checkpoints / given.stream
     stream = start(store, read_feed(spark, given.feed, schema), checkpoint, given.every)
     while not stream.awaitTermination(_SECONDS_BETWEEN_LISTINGS):
         if given.stream == "incident-files" and given.every:
@@ -196,7 +198,7 @@ def query(spark: SparkSession, given: Arguments) -> None:
 
 _COMMANDS: dict[Command, str] = {
     daily: "--store --lake --replies --date --redo",
-    build: "--store",
+    build: "--store --corrected",
     forecast: "--store --tuned",
     evaluate: "--store",
     dashboard: "--store",

@@ -41,10 +41,18 @@ _COLUMNS = ("update_id", "changed_at", "withdrawn", *INCIDENT_COLUMNS)
 
 
 def validate_updates(store: TableStore, updates: DataFrame) -> None:
-    """Put each distinct update in the accepted table or, with its broken rules, in quarantine."""
-    checked = with_broken_rules(updates.distinct())
+    """Sort a delivery's distinct updates into accepted and quarantined ones.
+
+    The accepted table is replaced, ready to be merged. The quarantine, in which an update has its
+    ``broken_rules``, keeps those of earlier deliveries.
+    """
+    quarantined = store.read(QUARANTINED_UPDATES, or_empty=_SCHEMA)
+    checked = with_broken_rules(updates.distinct().join(quarantined, "update_id", "left_anti"))
     valid, broken = store.write_split("checked_updates", checked, F.size("broken_rules") == 0)
-    store.publish({ACCEPTED_UPDATES: valid.select(updates.columns), QUARANTINED_UPDATES: broken})
+    store.publish(
+        replace={ACCEPTED_UPDATES: valid.select(updates.columns)},
+        append={QUARANTINED_UPDATES: broken},
+    )
 
 
 @dataclass(frozen=True)

@@ -102,8 +102,9 @@ def restore_snapshot(
     """Make the live tables and the raw bucket what they were at a snapshot.
 
     Nothing is touched until every file of the snapshot has matched its checksum. Raw files that
-    differ or are new move to ``_replaced`` beside the bucket. Without a known id, the error lists
-    the snapshots that there are.
+    differ or are new move to ``_replaced`` beside the bucket. The store's streams, which must be
+    stopped, will read their feeds again from the start. Without a known id, the error lists the
+    snapshots that there are.
     """
     spark = store.spark
     snapshot, lake = _open_snapshot(spark, root, snapshot_id), locate(spark, lake)
@@ -118,6 +119,8 @@ def restore_snapshot(
     else:
         log.warning("snapshot %s holds no raw files; leaving %s as it is", snapshot_id, lake)
     run_together(spark, *steps)
+    if (checkpoints := store.stream_checkpoints).exists():
+        checkpoints.move_to(checkpoints.new_archive())
     store.publish_only(
         {
             name: TableFiles(files.schema, tuple(f"{prefix}/{folder}" for folder in files.folders))

@@ -67,6 +67,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: PathLike):
         self.spark = spark
         self.root = locate(spark, root)
+        self.stream_checkpoints = self.root / "streams"
         self._releases = self.root / "releases"
         # Written folders never change, so their listings can be reused.
         self._scan = lru_cache(maxsize=64)(self._new_scan)

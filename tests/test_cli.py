@@ -32,6 +32,8 @@ def test_refresh_report_correct_back_up_and_restore(spark, small_data, tmp_path,
     run("follow", "updates", *store, "--feed", tmp_path / "feed")
     run("merge-updates", tmp_path / "feed", *store)
     assert run("sql", "SELECT city FROM incident_register_recent", *store).count("Alpha") == 1
+    run("build", *store, "--corrected")
+    assert "Arden" in run("sql", "SELECT * FROM dim_location WHERE city_name = 'Alpha'", *store)
 
     assert "complete snapshots: noon" in run("restore", *store, *lake, *snapshots, status=1)
     run("restore", *store, *lake, *snapshots, "--id", "noon", "--overwrite")

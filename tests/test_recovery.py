@@ -88,7 +88,9 @@ def test_restoring_undoes_every_later_change(spark, store, lake, saved):
     store.replace("later", spark.range(1))
     write_files(lake, {"incidents/2021/a [1].csv": b"c,d\n", "stray/note": b"new"})
     (lake / ".hidden").rename(lake / "renamed")
+    store.stream_checkpoints.make_folder()
     snapshots.restore_snapshot(store, lake, saved, "first", overwrite=True)
+    assert not store.stream_checkpoints.exists()
     assert contents(store) == before and read_files(lake) == FILES
     assert sorted(read_files(lake.parent / "_replaced").values()) == [b"c,d\n", b"kept", b"new"]
 

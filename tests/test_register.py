@@ -75,7 +75,8 @@ def test_applying_updates_at_once_gives_the_next_release(spark, odd_data):
 
 def test_every_update_is_either_accepted_or_quarantined_whole(spark, odd_data, store):
     updates = read_input(spark, odd_data, "incident_updates")
-    register.validate_updates(store, updates)
+    for delivery in (updates.where("update_id > 303"), updates):
+        register.validate_updates(store, delivery)
     quarantined = store.read(register.QUARANTINED_UPDATES).drop("broken_rules")
     both = store.read(register.ACCEPTED_UPDATES).union(quarantined)
     assert not quarantined.isEmpty() and rows_of(both) == rows_of(updates.distinct())
