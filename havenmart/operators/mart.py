@@ -16,6 +16,8 @@ from havenmart.functions.risk import investment_signal
 from havenmart.operators.staging import LAST_UNUSED_PRICE_YEAR
 
 COUNTRY_YEAR = ["country_name", "year"]
+# A toll beyond this is a slip of the pen, and may have swamped the others in its sum.
+_LARGEST_PLAUSIBLE_TOLL = 1e6
 
 
 def security_metrics(incidents: DataFrame) -> DataFrame:
@@ -50,17 +52,21 @@ def adjust_risk_mart(
     """The mart after some located incidents are taken out and others put in.
 
     Only the differences are summed, so the cost follows the change and not the history. Rows
-    that no incident touches keep their totals.
+    that no incident touches keep their totals. An absurd toll cannot be taken back by
+    subtraction; it leaves a null ``total_killed``, for the caller to count afresh.
     """
     signed = removed.withColumn("sign", F.lit(-1)).unionByName(added.withColumn("sign", F.lit(1)))
     shifts = signed.groupBy(*COUNTRY_YEAR).agg(
-        F.sum("sign").alias("attacks"), F.sum(F.col("sign") * F.col("killed")).alias("killed")
+        F.sum("sign").alias("attacks"),
+        F.expr("sum(sign * killed) AS killed"),
+        F.expr(f"every(sign > 0 OR abs(killed) <= {_LARGEST_PLAUSIBLE_TOLL}) AS is_exact"),
     )
+    # Rounding stops the noise of adding and taking back from piling up over deliveries.
+    shifted = "if(is_exact, round(coalesce(total_killed, 0) + killed, 9), NULL)"
     totals = mart.join(shifts, COUNTRY_YEAR, "full").selectExpr(
         *COUNTRY_YEAR,
         "coalesce(total_attacks, 0) + coalesce(attacks, 0) AS total_attacks",
-        # Rounding stops the noise of adding and taking back from piling up over deliveries.
-        "coalesce(round(coalesce(total_killed, 0) + killed, 9), total_killed) AS total_killed",
+        f"if(attacks IS NULL, total_killed, {shifted}) AS total_killed",
     )
     return risk_mart(totals.where("total_attacks > 0"), prices)
 

@@ -78,8 +78,7 @@ class IncidentRegister:
         elif LIVE_PRICES in self.store:
             tables[LIVE_PRICES] = self.store.read(LIVE_PRICES)
         if LIVE_PRICES in tables:
-            security = security_metrics(_counted(raw_incidents))
-            tables[LIVE_MART] = risk_mart(security, tables[LIVE_PRICES])
+            tables[LIVE_MART] = _full_mart(tables[SETTLED], tables[LIVE_PRICES])
         nothing_recent = TableFiles(tables[SETTLED].schema, ())
         self.store.publish(self.store.write_all(tables) | {RECENT: nothing_recent})
 
@@ -104,8 +103,8 @@ class IncidentRegister:
         )
         replaced = {}
         if LIVE_MART in self.store:
-            mart = self._adjusted_mart(settled, recent, self.store.open(appended[RECENT]))
-            replaced[LIVE_MART] = self.store.write(LIVE_MART, mart)
+            news = self.store.open(appended[RECENT])
+            replaced[LIVE_MART] = self._write_mart(settled, recent, news)
         self.store.publish(replaced, appended)
         if len(self.store.files(RECENT).folders) >= self.tidy_after:
             self.tidy()
@@ -119,11 +118,16 @@ class IncidentRegister:
             folded = self.store.write(SETTLED, overlay_updates(settled, recent))
             self.store.publish({SETTLED: folded, RECENT: TableFiles(recent.schema, ())})
 
-    def _adjusted_mart(self, settled: DataFrame, recent: DataFrame, news: DataFrame) -> DataFrame:
+    def _write_mart(self, settled: DataFrame, recent: DataFrame, news: DataFrame) -> TableFiles:
+        """The live mart with the newly accepted updates counted in place of what they supersede."""
         superseded = winning_updates(settled.union(recent).join(news, "eventid", "left_semi"))
-        removed, added = (_counted(rows.where("NOT withdrawn")) for rows in (superseded, news))
-        live = self.store.read_all([LIVE_MART, LIVE_PRICES])
-        return adjust_risk_mart(live[LIVE_MART], live[LIVE_PRICES], removed, added)
+        mart, prices = self.store.read_all([LIVE_MART, LIVE_PRICES]).values()
+        adjusted = adjust_risk_mart(mart, prices, _counted(superseded), _counted(news))
+        files = self.store.write(LIVE_MART, adjusted)
+        if self.store.open(files).where("total_killed IS NULL").isEmpty():
+            return files
+        merged = overlay_updates(settled, recent.unionByName(news))
+        return self.store.write(LIVE_MART, _full_mart(merged, prices))
 
     def _tables(self) -> tuple[DataFrame, DataFrame]:
         """The settled and the recent table, from one release."""
@@ -131,5 +135,10 @@ class IncidentRegister:
         return tables[SETTLED], tables[RECENT]
 
 
-def _counted(raw_incidents: DataFrame) -> DataFrame:
-    return located(stage_attacks(raw_incidents))
+def _counted(rows: DataFrame) -> DataFrame:
+    """Of some of the register's rows, the incidents that the mart counts."""
+    return located(stage_attacks(rows.where("NOT withdrawn")))
+
+
+def _full_mart(rows: DataFrame, prices: DataFrame) -> DataFrame:
+    return risk_mart(security_metrics(_counted(rows)), prices)

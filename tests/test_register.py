@@ -1,5 +1,7 @@
 """Merging corrections: any split, order or repetition of deliveries gives the same tables."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +43,13 @@ def test_the_mart_follows_an_incident_that_moves(store, deliver):
     assert mart == [(2002, 1, 0.1), (2003, 1, 1.0)]
 
 
+@pytest.mark.parametrize("slip", [1e20, math.inf, math.nan])
+def test_the_mart_recovers_when_an_absurd_toll_is_corrected(store, deliver, slip):
+    deliver(update(1, 3, nkill=slip))
+    deliver(update(2, 3, nkill=4.0))
+    assert rows_of(store.read(register.LIVE_MART), "year", "total_killed")[0] == (2001, 5.0)
+
+
 def test_a_delivery_that_fails_half_way_is_not_seen_at_all(store, deliver, monkeypatch):
     live, write = store.release(), store.write
 
