@@ -20,7 +20,7 @@ from havenmart.plans.daily import run_daily_refresh
 from havenmart.plans.dashboard import forecast_panels, refresh_dashboard
 from havenmart.plans.database import publish_to_database
 from havenmart.plans.warehouse import KeyViolation, rebuild_if_clean
-from havenmart.runtime import utc_now
+from havenmart.runtime import SESSION_SETTINGS, utc_now
 from havenmart.sources.database import Database
 from havenmart.sources.files import LISTING_SCHEMA
 from havenmart.sources.inputs import SCHEMAS
@@ -251,19 +251,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _session() -> SparkSession:
-    """A session with the cluster's own settings, which also clears its checkpoints as it goes."""
-    builder = SparkSession.builder.appName("havenmart")
-    return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit status."""
     given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("havenmart").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("havenmart").config(map=SESSION_SETTINGS).getOrCreate()
     try:
-        return given.command(_session(), given) or 0
+        return given.command(spark, given) or 0
     except (KeyViolation, MissingTable, snapshots.SnapshotError) as refusal:
         print(refusal, file=sys.stderr)
         return 1

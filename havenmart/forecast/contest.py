@@ -37,7 +37,8 @@ ACCURACY_COLUMNS = {Boosting.label: "xgb_accuracy", Forest.label: "rf_accuracy"}
 
 def holdout_fit(series: DataFrame, learner: Learner, keys: Keys = BY_COUNTRY) -> DataFrame:
     """One model's ``predicted`` count beside the ``actual`` one, for trained and held-out years."""
-    return _hold_out(histories(series, keys, YEARS_TO_EVALUATE), keys, [learner]).drop("model")
+    packed = histories(series, keys, YEARS_TO_EVALUATE)
+    return _hold_out(packed, keys, [learner], all_years=True).drop("model")
 
 
 def evaluate_models(
@@ -45,17 +46,21 @@ def evaluate_models(
 ) -> DataFrame:
     """Each model's MAE, RMSE and R2 on the held-out years of every series."""
     scored = _hold_out(histories(series, keys, YEARS_TO_EVALUATE), keys, learners)
-    return regression_metrics(scored.where("NOT is_train"), keys)
+    return regression_metrics(scored, keys)
 
 
-def _hold_out(packed: DataFrame, keys: Keys, learners: Sequence[Learner]) -> DataFrame:
-    """Fit every model to each series' training years, and predict all of its years."""
-    tasks = spread_series(packed).select(
+def _hold_out(
+    packed: DataFrame, keys: Keys, learners: Sequence[Learner], all_years: bool = False
+) -> DataFrame:
+    """Fit every model to each series' training years, and predict the held-out ones or all."""
+    held_out = F.expr("filter(rows, each -> NOT each.is_train)")
+    asked = spread_series(packed).withColumn("asked", F.col("rows") if all_years else held_out)
+    tasks = asked.select(
         *keys,
         F.explode(F.lit([learner.label for learner in learners])).alias("model"),
         F.expr("filter(rows, each -> each.is_train) AS training"),
-        F.col("rows.inputs").alias("cases"),
-        *(f"rows.{name}" for name in ("year", "is_train", "actual")),
+        F.col("asked.inputs").alias("cases"),
+        *(f"asked.{name}" for name in ("year", "is_train", "actual")),
     )
     fitted = fit_and_predict(tasks, keys, by_label(learners))
     years = F.arrays_zip("year", "is_train", "actual", F.col("predictions").alias("predicted"))
@@ -70,7 +75,7 @@ def by_label(learners: Sequence[Learner]) -> dict[str, Learner]:
 def hold_contest(series: DataFrame, keys: Keys, learners: Contestants) -> DataFrame:
     """Each series' history and accuracies, as the task of fitting its winner to all its years."""
     packed = materialize(histories(series, keys, YEARS_TO_FORECAST))
-    scored = _hold_out(packed, keys, learners).where("NOT is_train")
+    scored = _hold_out(packed, keys, learners)
     winners = packed.join(select_winner(scored, keys, ACCURACY_COLUMNS), list(keys))
     return spread_series(winners).selectExpr("*", "model_used AS model", "rows AS training")
 

@@ -22,8 +22,9 @@ from havenmart.forecast.learners import Boosting, Forest, Learner
 
 _FIXED_POINT = 2.0**40
 _MIN_GAIN = 1e-9 * _FIXED_POINT**2
-# Forest trees are grown side by side until their rows no longer fit the processor's cache.
+# Trees are grown and walked side by side, as many as keep the arrays in the processor's cache.
 _ROWS_PER_PASS = 3000
+_WALKS_PER_PASS = 15_000
 
 
 class Trees(NamedTuple):
@@ -67,14 +68,16 @@ def fit_ensembles(
 def predict(base: np.ndarray, trees: Trees, inputs: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each row, its series' mean target plus the leaf that it reaches in every tree."""
     _, count, width = trees.leaf.shape
-    roots, sums = np.arange(count) * width, []
-    for feature, threshold, leaf, rows in zip(*trees, np.split(inputs, sizes.cumsum()[:-1])):
-        node = np.ones((len(rows), count), np.int64)
+    series = np.arange(len(sizes)).repeat(sizes)
+    predicted, step = base[series], max(1, _WALKS_PER_PASS // count)
+    for rows in (slice(start, start + step) for start in range(0, len(series), step)):
+        root = (series[rows, None] * count + np.arange(count)) * width
+        node = np.ones_like(root)
         for _ in range(width.bit_length() - 1):
-            values = np.take_along_axis(rows, feature.take(roots + node), axis=1)
-            node = 2 * node + (values > threshold.take(roots + node))
-        sums.append(leaf.take(roots + node - width).sum(axis=1))
-    return base.repeat(sizes) + np.concatenate(sums)
+            values = np.take_along_axis(inputs[rows], trees.feature.take(root + node), axis=1)
+            node = 2 * node + (values > trees.threshold.take(root + node))
+        predicted[rows] += trees.leaf.take(root + node - width).sum(axis=1)
+    return predicted
 
 
 def _boost(learner: Boosting, rows: _Rows, residual: np.ndarray) -> Iterator[Trees]:

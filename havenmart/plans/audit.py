@@ -49,9 +49,11 @@ def read_audit_log(store: TableStore) -> DataFrame:
 def append_outcomes(store: TableStore, outcomes: DataFrame) -> None:
     """Log the outcomes that are not in the log yet, in the order in which they were reported.
 
-    An outcome that comes again, in this call or a later one, is not logged again.
+    An outcome that comes again, in this call or a later one, is not logged again. It comes with
+    the same time, so the log is searched no further back than the earliest of ``outcomes``.
     """
-    logged = read_audit_log(store)
+    earliest = outcomes.agg(F.min("reported_at")).scalar()
+    logged = read_audit_log(store).where(F.col("created_at") >= earliest)
     fresh = audit_entries(outcomes).distinct().join(logged, "outcome_id", "left_anti")
     order = [F.col("created_at"), F.col("outcome_id")]
     _append(store, number_rows(fresh, order, "log_id", first=_next_log_id(store)))
@@ -68,9 +70,8 @@ def record_outcome(store: TableStore, outcome: Outcome) -> None:
 
 
 def _next_log_id(store: TableStore) -> int:
-    if AUDIT_LOG not in store:
-        return 1
-    return store.read(AUDIT_LOG).selectExpr("coalesce(max(log_id), 0) + 1").first()[0]
+    """Ids have no gaps, so counting, which reads no column, finds the greatest."""
+    return store.read(AUDIT_LOG).count() + 1 if AUDIT_LOG in store else 1
 
 
 def _append(store: TableStore, numbered: DataFrame) -> None:

@@ -34,10 +34,9 @@ prices AS (
 )"""
 
 SIGNAL = """
-    CASE WHEN NOT coalesce(property_index > 100, false) OR total_attacks BETWEEN 5 AND 50
-              THEN 'Neutral'
-         WHEN total_attacks < 5 THEN 'Safe Haven (Growth)'
-         ELSE 'High Risk (Bubble)' END"""
+    CASE WHEN property_index > 100 AND total_attacks < 5 THEN 'Safe Haven (Growth)'
+         WHEN property_index > 100 AND total_attacks > 50 THEN 'High Risk (Bubble)'
+         ELSE 'Neutral' END"""
 
 MART = f"""{SECURITY}, {PRICES},
 mart AS (

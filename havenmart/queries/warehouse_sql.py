@@ -26,17 +26,15 @@ counts AS (
 SELECT * FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME table_name VALUE row_count)
 """
 
+# The register's column names, and those that the warehouse gives them.
 STG_ATTACKS = f"""
 WITH {STAGED}
-SELECT * FROM (
-    SELECT eventid, iyear, imonth, iday, country_txt, region_txt, city, latitude, longitude,
-           coalesce(nkill, 0), coalesce(nwound, 0), attacktype1_txt, targtype1_txt, gname,
-           weaptype1_txt, summary
-    FROM staged
-) AS renamed (
-    event_id, year, month, day, country_name, region_name, city_name, latitude, longitude,
-    killed, wounded, attack_type, target_type, group_name, weapon_type, summary
-)
+SELECT eventid AS event_id, iyear AS year, imonth AS month, iday AS day,
+       country_txt AS country_name, region_txt AS region_name, city AS city_name,
+       latitude, longitude, coalesce(nkill, 0) AS killed, coalesce(nwound, 0) AS wounded,
+       attacktype1_txt AS attack_type, targtype1_txt AS target_type, gname AS group_name,
+       weaptype1_txt AS weapon_type, summary
+FROM staged
 """
 
 STG_ECONOMY = f"WITH {PRICES} SELECT year, property_index, country_name FROM quarterly_prices"
