@@ -2,33 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from havenmart.forecast.features import (
     BY_COUNTRY,
+    LAGS,
     YEARS_TO_EVALUATE,
     YEARS_TO_FORECAST,
     Keys,
     feature_table,
-    next_period_features,
 )
 from havenmart.forecast.scoring import regression_metrics, select_winner
 from havenmart.functions.risk import risk_score
 
-BASELINES = {
-    "last_value": "attacks_lag1",
-    "mean_of_three": "(attacks_lag1 + attacks_lag2 + attacks_lag3) / 3",
-}
-ACCURACY_COLUMNS = {model: f"{model}_accuracy" for model in BASELINES}
-
-_PREDICTIONS = "map({})".format(", ".join(f"'{name}', {rule}" for name, rule in BASELINES.items()))
-
-
-def _score_holdout(series: DataFrame, keys: Keys, min_years: int) -> DataFrame:
-    tests = feature_table(series, keys, min_years).where("NOT is_train")
-    both_models = f"explode({_PREDICTIONS}) AS (model, predicted)"
-    return tests.selectExpr(*keys, "annual_attacks AS actual", both_models)
+LAST_VALUE = "last_value"
+MEAN_OF_THREE = "mean_of_three"
+ACCURACY_COLUMNS = {model: f"{model}_accuracy" for model in (LAST_VALUE, MEAN_OF_THREE)}
 
 
 def baseline_metrics(series: DataFrame, keys: Keys = BY_COUNTRY) -> DataFrame:
@@ -37,15 +27,36 @@ def baseline_metrics(series: DataFrame, keys: Keys = BY_COUNTRY) -> DataFrame:
 
 
 def baseline_predictions(series: DataFrame, keys: Keys = BY_COUNTRY) -> DataFrame:
-    """A predictions table in which the more accurate baseline forecasts each series."""
-    winners = select_winner(_score_holdout(series, keys, YEARS_TO_FORECAST), keys, ACCURACY_COLUMNS)
-    predicted = F.round(F.expr(f"{_PREDICTIONS}[model_used]"), 2)
-    return winners.join(next_period_features(series, keys), list(keys)).select(
+    """A predictions table in which the more accurate baseline forecasts each series.
+
+    A series' last year is always held out, so the scoring also finds the counts to forecast from.
+    """
+    winners = select_winner(
+        _score_holdout(series, keys, YEARS_TO_FORECAST),
+        keys,
+        ACCURACY_COLUMNS,
+        F.expr("max(year) + 1 AS prediction_year"),
+        F.max_by(_predictions("annual_attacks", *LAGS[:2]), "year").alias("next_year"),
+    )
+    predicted = F.expr("round(next_year[model_used], 2)")
+    return winners.select(
         *keys,
-        F.col("year").alias("prediction_year"),
+        "prediction_year",
         predicted.alias("predicted_attacks"),
         risk_score(predicted).alias("risk_score"),
         *ACCURACY_COLUMNS.values(),
         "winner_accuracy",
         "model_used",
     )
+
+
+def _score_holdout(series: DataFrame, keys: Keys, min_years: int) -> DataFrame:
+    tests = feature_table(series, keys, min_years).where("NOT is_train")
+    both_models = F.explode(_predictions(*LAGS)).alias("model", "predicted")
+    return tests.select("*", F.col("annual_attacks").alias("actual"), both_models)
+
+
+def _predictions(last: str, second_last: str, third_last: str) -> Column:
+    """A map from each baseline to its prediction, given the columns of the three latest counts."""
+    mean = f"({last} + {second_last} + {third_last}) / 3"
+    return F.expr(f"map('{LAST_VALUE}', {last}, '{MEAN_OF_THREE}', {mean})")

@@ -23,14 +23,15 @@ def accuracy(among: Column | None = None) -> Column:
     return F.greatest(100 - 100 * mean_error, F.lit(0.0))
 
 
-def select_winner(scored: DataFrame, keys: Keys, accuracy_columns: Mapping[str, str]) -> DataFrame:
-    """Per series the accuracy of two models, and the better as ``model_used``.
+def select_winner(
+    scored: DataFrame, keys: Keys, accuracy_columns: Mapping[str, str], *further: Column
+) -> DataFrame:
+    """Per series the accuracy of two models, the better as ``model_used``, and ``further`` totals.
 
     ``accuracy_columns`` maps each model to the name of its column. The first wins a tie.
     """
-    accuracies = scored.groupBy(*keys).agg(
-        *(accuracy(F.col("model") == model).alias(name) for model, name in accuracy_columns.items())
-    )
+    both = (accuracy(F.col("model") == one).alias(name) for one, name in accuracy_columns.items())
+    accuracies = scored.groupBy(*keys).agg(*both, *further)
     (first, first_column), (second, second_column) = accuracy_columns.items()
     first_accuracy, second_accuracy = F.col(first_column), F.col(second_column)
     first_wins = first_accuracy >= second_accuracy - TOLERANCE

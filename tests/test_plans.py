@@ -59,6 +59,8 @@ def test_each_reply_is_parsed_once_even_under_a_filter(spark, small_data, plan_o
         audit.run_resume_plan,
         audit.task_reliability,
         dashboard.map_grid_density,
+        dashboard.model_scoreboard,
+        forecasts.baseline_risk_predictions,
         forecasts.feature_table,
         forecasts.leak_free_features,
         quality.incident_column_profile,
@@ -69,9 +71,3 @@ def test_one_scan_and_no_python(spark, small_data, plan_of, query):
     plan = plan_of(query(spark, small_data))
     assert plan.count("FileScan") == 1
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
-
-
-def test_the_baseline_contest_scans_the_incidents_once(spark, small_data, plan_of):
-    predictions = forecasts.baseline_risk_predictions(spark, small_data)
-    predictions.collect()
-    assert plan_of(predictions).partition("Initial Plan")[0].count("FileScan") == 1
