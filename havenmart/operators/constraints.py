@@ -13,6 +13,7 @@ from havenmart.functions.dates import is_impossible_date
 from havenmart.functions.keys import all_present
 from havenmart.operators.dimensions import (
     COUNTRY,
+    DATE,
     DIMENSIONS,
     ECONOMY,
     FACT_DIMENSIONS,
@@ -106,6 +107,14 @@ def delivery_key_violations(attacks: DataFrame) -> DataFrame:
     )
 
 
+def delivery_violations(attacks: DataFrame) -> DataFrame:
+    """A staged delivery's key violations, and in the same columns its impossible dates."""
+    misdated = attacks.where(is_impossible_date(*map(F.col, DATE_COLUMNS))).selectExpr(
+        f"'{DATE.table}' AS table_name", "event_id", "'impossible_date' AS problem"
+    )
+    return delivery_key_violations(attacks).union(misdated.groupBy(*misdated.columns).count())
+
+
 def screen_delivery(attacks: DataFrame) -> DataFrame:
     """One row that counts what would fail a build, from four columns and before any is written."""
     event_id = F.col("event_id")

@@ -14,7 +14,7 @@ from havenmart.operators.constraints import (
     FACT,
     FOREIGN_KEYS,
     PRIMARY_KEYS,
-    delivery_key_violations,
+    delivery_violations,
     key_violations,
     screen_delivery,
 )
@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 MART = "mart_risk_analysis"
 STAR_TABLES = tuple(PRIMARY_KEYS)
 WAREHOUSE_TABLES = (*STAR_TABLES, MART)
-REFUSED_KEYS = "refused_delivery_keys"
+REFUSED_INCIDENTS = "refused_incidents"
 
 _VIOLATIONS_IN_MESSAGE = 10
 
@@ -118,15 +118,15 @@ def rebuild_if_clean(store: TableStore, delivery: DataFrame, raw_prices: DataFra
     """Rebuild the warehouse from a full delivery of incidents, unless its ids or dates are bad.
 
     A refused delivery is neither repaired nor built. Its offending ids are published as
-    ``refused_delivery_keys``, and the warehouse stays as it was.
+    ``refused_incidents``, and the warehouse stays as it was.
     """
     attacks = stage_attacks(delivery)
     screening = Screening(*screen_delivery(attacks).first())
     if screening.published:
         build_warehouse(store, delivery, raw_prices)
     else:
-        store.replace(REFUSED_KEYS, delivery_key_violations(attacks))
-        log.warning("refused a delivery: %s; its bad ids are in %s", screening, REFUSED_KEYS)
+        store.replace(REFUSED_INCIDENTS, delivery_violations(attacks))
+        log.warning("refused a delivery: %s; see %s", screening, REFUSED_INCIDENTS)
     return screening
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from havenmart.runtime import SESSION_SETTINGS
 from havenmart.sources.store import TableStore
 from tests.odd_tables import write_odd_tables
 from tests.support import write_tables
@@ -21,8 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(home))
         .config("spark.driver.memory", "4g")
-        .config("spark.sql.codegen.cache.maxEntries", "3000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

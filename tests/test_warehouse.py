@@ -16,7 +16,7 @@ from havenmart.plans import dashboard
 from havenmart.plans.predictions import PREDICTIONS
 from havenmart.plans.warehouse import (
     MART,
-    REFUSED_KEYS,
+    REFUSED_INCIDENTS,
     WAREHOUSE_TABLES,
     KeyViolation,
     Screening,
@@ -122,7 +122,11 @@ def test_the_gate_refuses_a_bad_delivery_and_publishes_a_clean_one(built, raw):
     bad = [*INCIDENTS, incident(1), incident(None, imonth=13), incident(6, iyear=1900)]
     assert rebuild_if_clean(built, *raw(bad)) == Screening(7, 1, 1, 1)
     assert {name: built.files(name) for name in WAREHOUSE_TABLES} == live
-    assert rows_of(built.read(REFUSED_KEYS), "event_id") == [(1,), (None,)]
+    assert rows_of(built.read(REFUSED_INCIDENTS), "event_id", "problem") == [
+        (1, "repeated_key"),
+        (None, "impossible_date"),
+        (None, "null_key"),
+    ]
     assert rebuild_if_clean(built, *raw([*INCIDENTS, incident(7)])).published
     assert built.read(FACT).count() == 6
 
