@@ -22,6 +22,7 @@ from havenmart.forecast.learners import Boosting, Forest, Learner
 
 _FIXED_POINT = 2.0**40
 _MIN_GAIN = 1e-9 * _FIXED_POINT**2
+_ALMOST_ZERO = 1e-30
 # Trees are grown and walked side by side, as many as keep the arrays in the processor's cache.
 _ROWS_PER_PASS = 3000
 _WALKS_PER_PASS = 15_000
@@ -175,22 +176,28 @@ def _best_splits(
     """
     position = np.arange(len(nodes))
     edges = np.concatenate(([True], nodes[1:] != nodes[:-1], [True])).nonzero()[0]
-    starts, sizes = edges[:-1], edges[1:] - edges[:-1]
+    first, last, sizes = edges[:-1], edges[1:] - 1, edges[1:] - edges[:-1]
 
     def sides(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each node's amounts up to and including a position, and those after it."""
-        left = amounts.cumsum(axis=1)
-        left -= (left[0] - amounts[0]).take(starts).repeat(sizes)
-        return left, left[0].take(edges[1:] - 1).repeat(sizes) - left
-
-    rows = position + 1 - starts.repeat(sizes), edges[1:].repeat(sizes) - 1 - position
-    score = 0
-    for total, weight in zip(sides(mass), rows if counts is None else sides(counts)):
-        score += np.square(total, dtype=float) / np.maximum(weight + learner.leaf_penalty, 1.0)
-    unsplit = score[0].take(edges[1:] - 1)
-    score[:, :-1] *= ordered[:, :-1] < ordered[:, 1:]
-    best = score.max(axis=0) * (np.minimum(*rows) >= learner.min_leaf)
-    top = np.maximum.reduceat(best, starts)
-    at = np.maximum.reduceat(position * (best == top.repeat(sizes)), starts)
+        running = amounts.cumsum(axis=1)
+        before, through = running.take(first) - amounts.take(first), running.take(last)
+        return running - before.repeat(sizes), through.repeat(sizes) - running
+
+    def error_removed(total: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        score = total.astype(float)
+        score *= score
+        score /= weight + (learner.leaf_penalty or _ALMOST_ZERO)
+        return score
+
+    rows = position - (first - 1).repeat(sizes), last.repeat(sizes) - position
+    score, right = map(error_removed, sides(mass), rows if counts is None else sides(counts))
+    score += right
+    unsplit = score.take(last)
+    # A cut cannot fall between equal values.
+    score.ravel()[:-1] *= ordered.ravel()[:-1] < ordered.ravel()[1:]
+    best = np.maximum.reduce(score) * (np.minimum(*rows) >= learner.min_leaf)
+    top = np.maximum.reduceat(best, first)
+    at = np.maximum.reduceat(position * (best == top.repeat(sizes)), first)
     at = at[top > unsplit + _MIN_GAIN]
     return score.take(at, axis=1).argmax(axis=0), at
