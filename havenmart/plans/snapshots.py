@@ -30,7 +30,8 @@ log = logging.getLogger(__name__)
 ID_FORMAT = "%Y%m%d_%H%M%S"
 LAKE_COPY = "lake"
 
-# The manifest: rows per table, and checksums of the table files and of the raw files.
+# The manifest: checksums of the table files and of the raw files, and the rows of every table,
+# these two included.
 ROW_COUNTS = "manifest_row_counts"
 TABLE_FILES = "manifest_table_files"
 LAKE_FILES = "manifest_lake_files"
@@ -45,7 +46,15 @@ def list_snapshots(spark: SparkSession, root: PathLike) -> list[str]:
     """The ids of the complete snapshots under ``root``, oldest first."""
     root = locate(spark, root)
     folders = (entry.base_name for entry in root.entries() if not entry.is_file)
-    return sorted(name for name in folders if ROW_COUNTS in TableStore(spark, root / name))
+    return sorted(name for name in folders if _is_complete(TableStore(spark, root / name)))
+
+
+def _is_complete(snapshot: TableStore) -> bool:
+    try:
+        return ROW_COUNTS in snapshot
+    except (OSError, ValueError) as error:
+        log.warning("the snapshot in %s cannot be opened: %s", snapshot.root, error)
+        return False
 
 
 def take_snapshot(
@@ -64,8 +73,7 @@ def take_snapshot(
     def save_tables() -> dict[str, TableFiles]:
         listing = list_files(spark, store.root, folders_of(tables))
         copies = copy_files(listing, store.root, snapshot.root)
-        counts = row_counts({name: snapshot.open(files) for name, files in tables.items()})
-        return snapshot.write_all({TABLE_FILES: copies, ROW_COUNTS: counts})
+        return tables | {TABLE_FILES: snapshot.write(TABLE_FILES, copies)}
 
     def save_lake() -> dict[str, TableFiles]:
         if not lake.exists():
@@ -74,17 +82,18 @@ def take_snapshot(
         copies = copy_files(list_files(spark, lake), lake, snapshot.root / LAKE_COPY)
         return {LAKE_FILES: snapshot.write(LAKE_FILES, copies)}
 
-    table_manifest, lake_manifest = run_together(spark, save_tables, save_lake)
-    snapshot.publish_only(tables | table_manifest | lake_manifest)
+    saved_tables, saved_lake = run_together(spark, save_tables, save_lake)
+    saved = saved_tables | saved_lake
+    counts = row_counts({name: snapshot.open(files) for name, files in saved.items()})
+    snapshot.publish_only(saved | {ROW_COUNTS: snapshot.write(ROW_COUNTS, counts)})
     return snapshot_id
 
 
 def read_manifest(spark: SparkSession, root: PathLike, snapshot_id: str) -> DataFrame:
     """What a snapshot holds: each table with its rows, each raw file with its size and SHA-256."""
     snapshot = _open_snapshot(spark, root, snapshot_id)
-    tables = snapshot.read(ROW_COUNTS).selectExpr(
-        "'table' AS kind", "table_name AS name", "row_count"
-    )
+    counts = snapshot.read(ROW_COUNTS).where(~F.col("table_name").isin(*_MANIFEST))
+    tables = counts.selectExpr("'table' AS kind", "table_name AS name", "row_count")
     files = snapshot.read(LAKE_FILES, or_empty=CHECKSUM_SCHEMA).selectExpr(
         "'file' AS kind", "object_key AS name", "size_bytes", "sha256"
     )
@@ -131,10 +140,13 @@ def restore_snapshot(
 
 
 def verify_snapshot(snapshot: TableStore) -> None:
-    """Raise unless every file that the manifest lists is there and unchanged."""
+    """Raise unless the manifest is whole and every file that it lists is there and unchanged."""
+    recorded_rows = dict(snapshot.read(ROW_COUNTS).collect())
 
     def verify(manifest: str, folder: Location) -> None:
         listed = snapshot.read(manifest)
+        if listed.count() != recorded_rows.get(manifest):
+            raise SnapshotError(f"the manifest in {snapshot.root} is damaged")
         damaged = listed.join(checksum_files(listed, folder), listed.columns, "left_anti")
         if first := damaged.first():
             raise SnapshotError(f"{folder / first.object_key} is missing or damaged")

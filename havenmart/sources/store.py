@@ -143,16 +143,16 @@ class TableStore:
     ) -> None:
         """Replace some tables and extend others in one step; missing tables are created."""
 
-        def revise(live: Release) -> Release:
-            tables = live | dict(replace or {})
+        def successor(number: int) -> Release:
+            tables = self._read_release(number) | dict(replace or {})
             for name, files in (append or {}).items():
                 tables[name] = tables[name] + files if name in tables else files
             return tables
 
-        self._add_release(revise)
+        self._add_release(successor)
 
     def publish_only(self, tables: Mapping[str, TableFiles]) -> None:
-        """Make exactly these tables live, and no others."""
+        """Make exactly these tables live, whatever state the latest release is in."""
         self._add_release(lambda _: dict(tables))
 
     def replace(self, name: str, frame: DataFrame) -> DataFrame:
@@ -210,14 +210,14 @@ class TableStore:
             for name, table in listed.items()
         }
 
-    def _add_release(self, revise: Callable[[Release], Release]) -> None:
-        """Add the next release. If another application gets there first, revise that one."""
+    def _add_release(self, successor: Callable[[int], Release]) -> None:
+        """Add the latest release's successor, again if another application gets there first."""
         with _PUBLISHING:
             while True:
                 number = self._latest_number()
                 listed = {
                     name: {"schema": files.schema.jsonValue(), "folders": files.folders}
-                    for name, files in revise(self._read_release(number)).items()
+                    for name, files in successor(number).items()
                 }
                 draft = self._releases.new_draft()
                 with (draft / _RELEASE_FILE).create() as sink:

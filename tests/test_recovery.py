@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from havenmart.plans import backup, snapshots
-from havenmart.plans.snapshots import SnapshotError
+from havenmart.plans.snapshots import LAKE_FILES, ROW_COUNTS, TABLE_FILES, SnapshotError
 from havenmart.runtime import small_frame
 from havenmart.sources.files import land_objects
 from havenmart.sources.store import TableStore
@@ -127,6 +127,26 @@ def test_a_damaged_snapshot_leaves_the_live_state_alone(store, lake, saved, patt
     assert (store.release(), read_files(lake)) == live
 
 
+@pytest.mark.parametrize("part", [LAKE_FILES, TABLE_FILES, ROW_COUNTS])
+def test_a_manifest_that_has_lost_rows_is_damage_too(store, lake, saved, tmp_path, part):
+    for file in saved.glob(f"first/tables/{part}/*/*.parquet"):
+        file.rename(tmp_path / file.name)
+    live = store.release(), read_files(lake)
+    with pytest.raises(SnapshotError, match="manifest"):
+        snapshots.restore_snapshot(store, lake, saved, "first", overwrite=True)
+    assert (store.release(), read_files(lake)) == live
+
+
+def test_a_wrecked_store_or_other_snapshot_does_not_block_a_restore(spark, store, lake, saved):
+    before = contents(store)
+    # Made-up damage: release files that are cut off.
+    write_files(Path(store.root.path), {"releases/0000000009/tables.json": b'{"numb'})
+    write_files(saved, {"second/releases/0000000001/tables.json": b""})
+    assert snapshots.list_snapshots(spark, saved) == ["first"]
+    snapshots.restore_snapshot(store, lake, saved, "first", overwrite=True)
+    assert contents(store) == before
+
+
 def test_a_failed_snapshot_does_not_count(spark, store, lake, saved, monkeypatch):
     monkeypatch.setattr(snapshots, "row_counts", lambda _: 1 / 0)
     with pytest.raises(ZeroDivisionError):
