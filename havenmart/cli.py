@@ -259,6 +259,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("havenmart").config(map=SESSION_SETTINGS).getOrCreate()
     try:
         return given.command(spark, given) or 0
-    except (KeyViolation, MissingTable, snapshots.SnapshotError) as refusal:
+    except (FileNotFoundError, KeyViolation, MissingTable, snapshots.SnapshotError) as refusal:
         print(refusal, file=sys.stderr)
         return 1

@@ -166,6 +166,7 @@ def _open_snapshot(spark: SparkSession, root: PathLike, snapshot_id: str | None)
 
 def _restore_lake(snapshot: TableStore, lake: Location) -> None:
     saved = snapshot.read(LAKE_FILES)
+    lake.make_folder()
     newer = list_files(snapshot.spark, lake).join(saved, "object_key", "left_anti")
     archive_files(materialize(newer), lake)
     copy_files(saved, snapshot.root / LAKE_COPY, lake)

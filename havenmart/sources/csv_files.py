@@ -72,7 +72,7 @@ def read_csv_records(
         "count(*)", f"sum(ceil(size_bytes / {block_bytes}))", "sum(size_bytes)"
     ).first()
     is_large = F.col("size_bytes") > block_bytes
-    ranges = filled.where(~is_large).selectExpr("object_key", "0L AS start", "size_bytes AS stop")
+    ranges = filled.where(~is_large).selectExpr("object_key", "0L AS start", "bigint(NULL) AS stop")
     tasks = task_count(spark, blocks or 0, size or 0)
     if files and blocks > files:
         ranges = ranges.unionByName(_split(filled.where(is_large), root, block_bytes, tasks))
@@ -82,7 +82,7 @@ def read_csv_records(
 
 
 def _split(files: DataFrame, root: Location, block_bytes: int, tasks: int) -> DataFrame:
-    """Cut files into ranges of about ``block_bytes`` that hold whole records."""
+    """Cut files into ranges of about ``block_bytes`` of whole records; the last has no stop."""
     offsets = f"explode(sequence(0L, size_bytes - 1, {block_bytes}L)) AS block"
     blocks = files.selectExpr("object_key", "size_bytes", offsets).repartition(tasks)
     scans = blocks.mapInArrow(partial(_scan_blocks, root, block_bytes), _SCAN_SCHEMA)
@@ -96,13 +96,11 @@ def _split(files: DataFrame, root: Location, block_bytes: int, tasks: int) -> Da
     settled = F.coalesce(F.max(F.when(settles, F.col("flips"))).over(earlier), F.lit(0))
     begins_open = (F.col("flips") - settled) % 2 == 1
     start = F.when(begins_open, F.col("start_if_open")).otherwise(F.col("start_if_closed"))
-    stop = F.coalesce(F.lead("start").over(in_file), "size_bytes")
     return (
         scans.withColumn("flips", flips)
         .withColumn("start", start)
         .where("start IS NOT NULL")
-        .select("object_key", "start", stop.alias("stop"))
-        .where("start < stop")
+        .select("object_key", "start", F.lead("start").over(in_file).alias("stop"))
     )
 
 
@@ -163,14 +161,17 @@ def _read_ranges(
             yield rows(key, len(malformed), {"malformed_record": pa.array(malformed)})
 
 
-def _tokenise(file: Location, start: int, stop: int) -> tuple[dict[str, pa.Array], int, list[str]]:
+def _tokenise(
+    file: Location, start: int, stop: int | None
+) -> tuple[dict[str, pa.Array], int, list[str]]:
     """A range's well-formed records by column, their number, and the text of the others."""
     header = _header(file)
-    if not header:
-        return {}, 0, []
     with file.open() as source:
-        data = source.read_at(stop - start, start).decode(ENCODING).encode()
-        holds_header = start == 0 or _only_blank_lines(source, start)
+        length = (source.size() if stop is None else stop) - start
+        data = source.read_at(length, start).decode(ENCODING).encode()
+        holds_header = _only_blank_lines(source, start)
+    if not header or not data:
+        return {}, 0, []
     malformed: list[str] = []
 
     def set_aside(record: pyarrow.csv.InvalidRow) -> str:

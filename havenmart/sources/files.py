@@ -34,9 +34,12 @@ def list_files(spark: SparkSession, root: PathLike, under: Sequence[str] = ("",)
     """Every file below the folders ``under`` of ``root``, as of now.
 
     The upper levels are opened one at a time and their subfolders dealt out again, so the
-    subtrees are walked in parallel. A missing folder has no files.
+    subtrees are walked in parallel. A missing ``root`` is an error, so that a mistyped path
+    cannot pass for an empty bucket; a missing folder below it just has no files.
     """
     root = locate(spark, root)
+    if not root.exists():
+        raise FileNotFoundError(f"there is no folder {root}")
     cores = spark.sparkContext.defaultParallelism
     entries = small_frame(spark, [(folder, None) for folder in under], LISTING_SCHEMA)
     for _ in range(2 if "" in under else 1):

@@ -102,6 +102,18 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
     assert len(per_task) >= min(2, spark.sparkContext.defaultParallelism)
 
 
+def test_a_file_that_has_grown_since_it_was_listed_is_read_to_its_end(spark, tmp_path):
+    listing = list_files(spark, write_files(tmp_path, {"a.csv": b"a\n1"}))
+    write_files(tmp_path, {"a.csv": b"a\n12\n3\n"})
+    assert rows_of(read_csv_records(listing, tmp_path, ["a"]), "a") == [("12",), ("3",)]
+
+
+def test_a_mistyped_bucket_does_not_load_as_an_empty_one(store, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        load_incidents(store, tmp_path / "laek")
+    assert RAW_INCIDENTS not in store
+
+
 def test_load_keeps_other_columns_quarantines_the_rest_and_replaces(store, tmp_path):
     rows = [incident(1, damage="NA", desk=" x"), incident(2, nkill="few", iday="?", desk="y")]
     payload = incident_file(rows, ["desk", *INCIDENT_COLUMNS, "damage"]) + b'3,"too\nshort"\n'

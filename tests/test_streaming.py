@@ -110,7 +110,7 @@ def test_files_are_loaded_once_even_if_announced_twice(spark, odd_data, store, r
 
 
 def test_a_running_stream_picks_up_files_as_they_are_announced(spark, store, tmp_path):
-    lake, feed = tmp_path / "lake", tmp_path / "feed"
+    lake, feed = write_files(tmp_path / "lake", {"notes.txt": b""}), tmp_path / "feed"
     incident_files.announce_new_files(spark, lake, feed)
     notices = read_feed(spark, feed, LISTING_SCHEMA)
     query = incident_files.follow_incident_files(
