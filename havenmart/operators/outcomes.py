@@ -15,7 +15,6 @@ DAILY_TASKS = {
     "build_models": ("load_incidents", "load_prices"),
     "train_risk_model": ("build_models",),
 }
-WINDOW_KEY = ["window_start", "task_id"]
 
 
 def audit_entries(outcomes: DataFrame) -> DataFrame:
@@ -79,9 +78,9 @@ def resume_plan(entries: DataFrame) -> DataFrame:
 
 
 def windowed_attempts(entries: DataFrame) -> DataFrame:
-    """Each attempt once, with the midnight that starts the day on which it was reported."""
+    """Each attempt once, with the ``day`` on which it was reported."""
     return entries.select(
-        F.to_date("created_at").cast("timestamp_ntz").alias("window_start"),
+        F.to_date("created_at").alias("day"),
         "task_id",
         "outcome_id",
         F.when(F.col("status") == FAILED, F.col("dag_id")).alias("failing_workflow"),
@@ -92,9 +91,9 @@ def failure_windows(attempts: DataFrame) -> DataFrame:
     """Per day and task the attempts and failures, with an ``alert`` when at least half failed."""
     failures = F.sum(F.when(F.isnull("failing_workflow"), 0).otherwise(F.col("count")))
     return (
-        attempts.groupBy(*WINDOW_KEY, "failing_workflow")
+        attempts.groupBy("day", "task_id", "failing_workflow")
         .count()
-        .groupBy(*WINDOW_KEY)
+        .groupBy(F.col("day").cast("timestamp_ntz").alias("window_start"), "task_id")
         .agg(
             F.sum("count").alias("attempts"),
             failures.alias("failures"),

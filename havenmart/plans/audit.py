@@ -49,11 +49,11 @@ def read_audit_log(store: TableStore) -> DataFrame:
 def append_outcomes(store: TableStore, outcomes: DataFrame) -> None:
     """Log the outcomes that are not in the log yet, in the order in which they were reported.
 
-    An outcome that comes again, in this call or a later one, is not logged again. It comes with
-    the same time, so the log is searched no further back than the earliest of ``outcomes``.
+    An outcome that comes again, in this call or a later one, is not logged again. Ids mostly rise
+    with time, so the search for repeats skips the files whose ids are all lower than these.
     """
-    earliest = outcomes.agg(F.min("reported_at")).scalar()
-    logged = read_audit_log(store).where(F.col("created_at") >= earliest)
+    lowest = outcomes.agg(F.min("outcome_id")).scalar()
+    logged = read_audit_log(store).where(F.col("outcome_id") >= lowest)
     fresh = audit_entries(outcomes).distinct().join(logged, "outcome_id", "left_anti")
     order = [F.col("created_at"), F.col("outcome_id")]
     _append(store, number_rows(fresh, order, "log_id", first=_next_log_id(store)))

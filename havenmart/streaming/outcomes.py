@@ -8,12 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from havenmart.operators.outcomes import (
-    WINDOW_KEY,
-    audit_entries,
-    failure_windows,
-    windowed_attempts,
-)
+from havenmart.operators.outcomes import audit_entries, failure_windows, windowed_attempts
 from havenmart.plans.audit import append_outcomes
 from havenmart.sources.locations import PathLike
 from havenmart.sources.store import TableStore
@@ -52,13 +47,12 @@ def _update_windows(store: TableStore, outcomes: DataFrame) -> None:
     first_day = outcomes.agg(F.min(F.to_date("reported_at"))).first()[0]
     if first_day is None:
         return
-    reopened = F.col("window_start") >= F.lit(first_day).cast("timestamp_ntz")
-    seen = store.read(SEEN_ATTEMPTS, or_empty=arriving.schema).where(reopened)
+    seen = store.read(SEEN_ATTEMPTS, or_empty=arriving.schema).where(F.col("day") >= first_day)
     fresh = store.write(SEEN_ATTEMPTS, arriving.join(seen, "outcome_id", "left_anti"))
     recounted = failure_windows(seen.unionByName(store.open(fresh)))
-    closed = store.read(FAILURE_WINDOWS, or_empty=recounted.schema).where(~reopened)
-    windows = closed.unionByName(recounted).sortWithinPartitions(*WINDOW_KEY)
+    stored = store.read(FAILURE_WINDOWS, or_empty=recounted.schema)
+    windows = stored.where(F.to_date("window_start") < first_day).unionByName(recounted)
     store.publish(
-        replace={FAILURE_WINDOWS: store.write(FAILURE_WINDOWS, windows)},
+        replace={FAILURE_WINDOWS: store.write(FAILURE_WINDOWS, windows.hint("rebalance"))},
         append={SEEN_ATTEMPTS: fresh},
     )
