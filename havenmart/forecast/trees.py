@@ -86,6 +86,7 @@ def _boost(learner: Boosting, rows: _Rows, residual: np.ndarray) -> Iterator[Tre
     draws = _row_draws(learner, rows.owner)
     starts = np.flatnonzero(np.diff(rows.owner, prepend=-1))
     lowest = np.minimum.reduceat(draws, starts, axis=1)[:, rows.owner]
+    # The row with the lowest draw is always taken, so that no sample is empty.
     samples = (draws < learner.row_share) | (draws == lowest)
     shuffled = np.random.default_rng(learner.seed).random((learner.trees, len(rows.values)))
     kept = max(1, int(learner.feature_share * len(rows.values)))

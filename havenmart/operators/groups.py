@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The salts that occur in a group are remembered as the bits of one 64-bit integer.
+# The salts that occur in a group are remembered as the bits of one 64-bit integer. If a 64th of a
+# group is still too much for a task, adaptive execution splits it further.
 _SALTS = 64
 _EVERY_SALT = f"explode(sequence(0, {_SALTS - 1}))"
 # Narrow rows up to this number make a broadcast of some tens of megabytes.
@@ -17,7 +18,7 @@ BROADCAST_ROWS = 500_000
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``version`` columns, where null is lowest.
 
-    As an aggregate, unlike a window, it drops a busy key's losers before the shuffle.
+    Being an aggregate, it drops a busy key's losers in every task, before the shuffle.
     """
     others = [name for name in rows.columns if name not in keys]
     latest = F.max_by(F.struct(*others), F.struct(*version)).alias("latest")

@@ -65,6 +65,7 @@ def take_snapshot(
     snapshot_id = snapshot_id or utc_now().strftime(ID_FORMAT)
     snapshot = TableStore(spark, locate(spark, root) / snapshot_id)
     lake, tables = locate(spark, lake), store.release()
+    _require_apart(lake, store, snapshot)
     if ROW_COUNTS in snapshot:
         raise SnapshotError(f"snapshot {snapshot_id} exists already")
     if not tables:
@@ -117,6 +118,7 @@ def restore_snapshot(
     """
     spark = store.spark
     snapshot, lake = _open_snapshot(spark, root, snapshot_id), locate(spark, lake)
+    _require_apart(lake, store, snapshot)
     if not overwrite and (store.release() or lake.entries()):
         raise SnapshotError("restoring would replace live data; allow it with overwrite")
     verify_snapshot(snapshot)
@@ -156,6 +158,13 @@ def verify_snapshot(snapshot: TableStore) -> None:
     run_together(snapshot.spark, *checks)
 
 
+def _require_apart(lake: Location, *stores: TableStore) -> None:
+    """A restore clears the raw bucket of all that is new, which must not include a store."""
+    for store in stores:
+        if lake.holds(store.root):
+            raise SnapshotError(f"{store.root} lies inside the raw bucket {lake}")
+
+
 def _open_snapshot(spark: SparkSession, root: PathLike, snapshot_id: str | None) -> TableStore:
     known = list_snapshots(spark, root)
     if snapshot_id not in known:

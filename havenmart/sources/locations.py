@@ -58,6 +58,10 @@ class Location:
     def _has_folders(self) -> bool:
         return self.filesystem.type_name in ("local", "hdfs")
 
+    def holds(self, other: Location) -> bool:
+        """Whether ``other`` is this folder or lies below it."""
+        return self.filesystem == other.filesystem and f"{other.path}/".startswith(f"{self.path}/")
+
     def exists(self) -> bool:
         return self.filesystem.get_file_info(self.path).type != fs.FileType.NotFound
 

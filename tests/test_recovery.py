@@ -147,6 +147,13 @@ def test_a_wrecked_store_or_other_snapshot_does_not_block_a_restore(spark, store
     assert contents(store) == before
 
 
+def test_a_bucket_that_holds_the_store_is_refused(store, saved, tmp_path):
+    with pytest.raises(SnapshotError, match="inside the raw bucket"):
+        snapshots.restore_snapshot(store, tmp_path, saved, "first", overwrite=True)
+    with pytest.raises(SnapshotError, match="inside the raw bucket"):
+        snapshots.take_snapshot(store, saved, saved, "second")
+
+
 def test_a_failed_snapshot_does_not_count(spark, store, lake, saved, monkeypatch):
     monkeypatch.setattr(snapshots, "row_counts", lambda _: 1 / 0)
     with pytest.raises(ZeroDivisionError):
