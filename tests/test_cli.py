@@ -5,7 +5,20 @@ import pytest
 
 from havenmart.cli import main
 from havenmart.queries.common import landed_lake, landed_replies
-from tests.support import arrow_table, update
+from havenmart.sources.price_replies import land_replies
+from tests.support import (
+    arrow_table,
+    cube,
+    incident,
+    incident_file,
+    outcome,
+    reply,
+    table,
+    update,
+    write_files,
+)
+
+PRICE_CUBE = cube(["Arden"], ["2001-Q1"], {"0:0:0": {"0": [120.0]}})
 
 
 @pytest.fixture
@@ -40,6 +53,40 @@ def test_refresh_report_correct_back_up_and_restore(spark, small_data, tmp_path,
     assert "has no table" in run("compact", "incident_register_recent", *store, status=1)
 
 
+@pytest.mark.parametrize(
+    ("stream", "feed", "row", "result"),
+    [
+        ("prices", "price_responses", reply(1, PRICE_CUBE), "live_yearly_prices"),
+        ("audit-log", "task_outcomes", outcome(1), "etl_audit_logs"),
+        ("failures", "task_outcomes", outcome(1), "failure_windows"),
+    ],
+)
+def test_a_feed_is_followed(store, tmp_path, run, stream, feed, row, result):
+    (tmp_path / "feed").mkdir()
+    pq.write_table(arrow_table(feed, [row]), tmp_path / "feed" / "1.parquet")
+    run("follow", stream, "--store", store.root, "--feed", tmp_path / "feed")
+    assert store.read(result).count() == 1
+
+
+def test_following_a_bucket_loads_only_its_new_files(store, tmp_path, run):
+    folders = ("--store", store.root, "--feed", tmp_path / "feed", "--files-in", tmp_path / "lake")
+    for number in (1, 2):
+        payload = incident_file([incident(number)])
+        write_files(tmp_path / "lake", {f"incidents/{number}.csv": payload})
+        run("follow", "incident-files", *folders)
+        assert store.read("live_raw_incidents").count() == number
+
+
+def test_merged_prices_leave_the_old_table_unused(spark, store, tmp_path, run):
+    store.replace("raw_property_index", table(spark, "raw_property_index", []))
+    (old_folder,) = store.files("raw_property_index").folders
+    land_replies(table(spark, "price_responses", [reply(1, PRICE_CUBE)]), tmp_path / "replies")
+    run("merge-prices", "--store", store.root, "--replies", tmp_path / "replies")
+    assert store.read("raw_property_index").count() == 1
+    assert run("unused", "--store", store.root) == ""
+    assert run("unused", "--store", store.root, "--days=-1") == f"{store.root / old_folder}\n"
+
+
 def test_an_entry_point_runs_by_name(spark, small_data, tmp_path, run):
     run("query", "dashboard.yearly_trend", "--data", small_data, "--output", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0
