@@ -19,7 +19,7 @@ from havenmart.sources.inputs import read_whole_input
 # The share of each language in the tokens of the mixed corpus.
 LANGUAGE_MIXTURE = Mixture({"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2})
 # Languages differ so plainly that few examples and one size of n-gram tell them apart.
-LANGUAGE_TRAINING = Training(max_examples=2_000, char_grams=(3,), epochs=3)
+LANGUAGE_TRAINING = Training(max_examples=2_000, char_grams=(3,), pair_weight=1, epochs=2)
 
 
 def language_model(spark: SparkSession, data_dir: str) -> SubwordModel:

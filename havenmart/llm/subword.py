@@ -32,7 +32,8 @@ class Training:
     """The shape of a model and how it is fitted.
 
     The sample has at most ``max_examples`` whole texts and ``max_bytes`` in all. The model has
-    ``2 ** bucket_bits`` vectors of ``dimensions`` numbers.
+    ``2 ** bucket_bits`` vectors of ``dimensions`` numbers. A word pair counts ``pair_weight`` times
+    in the mean, or the many n-grams of its words would drown it.
     """
 
     max_examples: int = 6_000
@@ -40,8 +41,9 @@ class Training:
     bucket_bits: int = 18
     dimensions: int = 8
     char_grams: tuple[int, ...] = (2, 3, 4)
-    epochs: int = 5
-    min_updates: int = 6_000
+    pair_weight: int = 8
+    epochs: int = 3
+    min_updates: int = 3_000
     learning_rate: float = 0.5
     seed: int = 0
 
@@ -106,16 +108,16 @@ def _sample(docs: DataFrame, labelled: DataFrame, training: Training) -> pa.Tabl
     return examples.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
 
 
-def _features(texts: pa.Array, training: Training) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, the buckets of all texts and the bounds between the texts."""
+def _features(texts: pa.Array, training: Training) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each kind of feature its weight, the buckets of all texts and the bounds between them."""
     words = Words.of(texts, VERBATIM)
     hashes = words.hashes()
-    yield _buckets(hashes, training), words.bounds
+    yield 1, _buckets(hashes, training), words.bounds
     # Hashing a pair by its difference sends every doubled word to one bucket, so that the model
     # can learn about stuttering text whatever the word.
     pairs = _buckets(mix(~(hashes - np.roll(hashes, 1))), training)
     pairs[words.bounds[:-1][words.counts() > 0]] = _NOTHING
-    yield pairs, words.bounds
+    yield training.pair_weight, pairs, words.bounds
 
     characters = np.frombuffer(words.data.decode(errors="replace").encode("utf-32-le"), np.uint32)
     inside = characters != ord(" ")
@@ -127,7 +129,8 @@ def _features(texts: pa.Array, training: Training) -> Iterator[tuple[np.ndarray,
             grams = (grams[:-1] + characters[n - 1 :]) * _FIBONACCI
             exists = exists[:-1] | inside[1:] if n == 2 else exists[:-1] & inside[n - 2 : -1]
         if n in training.char_grams:
-            yield _buckets(grams, training) * exists, np.minimum(spaces[words.bounds], len(grams))
+            bounds = np.minimum(spaces[words.bounds], len(grams))
+            yield 1, _buckets(grams, training) * exists, bounds
 
 
 def _buckets(hashes: np.ndarray, training: Training) -> np.ndarray:
@@ -140,7 +143,7 @@ def _bags(texts: pa.Array, training: Training) -> Iterator[tuple[np.ndarray, np.
     for part in slices(texts):
         kinds = list(_features(texts[part], training))
         for i in range(part.stop - part.start):
-            own = np.concatenate([buckets[at[i] : at[i + 1]] for buckets, at in kinds])
+            own = np.concatenate([found[at[i] : at[i + 1]].repeat(n) for n, found, at in kinds])
             buckets, counts = np.unique(own[own != _NOTHING], return_counts=True)
             yield buckets, (counts / max(counts.sum(), 1)).astype(np.float32)
 
@@ -179,12 +182,12 @@ def _descend(
 
 def _predict(training: Training, bias: np.ndarray, logits: np.ndarray, texts: pa.Array) -> pa.Array:
     sums, counts = np.zeros((len(texts), len(bias))), np.zeros(len(texts))
-    for buckets, bounds in _features(texts, training):
+    for weight, buckets, bounds in _features(texts, training):
         filled = np.flatnonzero(np.diff(bounds))
-        counts[filled] += np.add.reduceat(buckets != _NOTHING, bounds[filled], dtype=np.int32)
-        buckets = buckets.astype(np.intp)
+        firsts, buckets = bounds[filled], buckets.astype(np.intp)
+        counts[filled] += weight * np.add.reduceat(buckets != _NOTHING, firsts, dtype=np.int64)
         for label, table in enumerate(logits):
-            sums[filled, label] += np.add.reduceat(table.take(buckets), bounds[filled])
+            sums[filled, label] += weight * np.add.reduceat(table.take(buckets), firsts)
     probabilities = _softmax(sums / np.maximum(counts, 1)[:, None] + bias)
     return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(bias), probabilities.ravel())
 

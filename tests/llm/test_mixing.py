@@ -52,12 +52,22 @@ def test_expected_tokens_meet_the_targets(docs, model):
     assert [by_id[n].rate for n in (901, 902, 903)] == [0, 0, 0]
 
 
-def test_rates_stay_within_their_bounds_when_a_target_is_out_of_reach(docs, model):
+def test_a_target_out_of_reach_is_approached_as_closely_as_the_bounds_allow(docs, model):
     rows = document_rates(docs, model, Mixture({"b": 1, "c": 1}, max_rate=2.5)).collect()
     assert min(row.rate for row in rows if row.n_tokens) == 0
     assert max(row.rate for row in rows) == 2.5
-    a, b, c = expected_tokens(rows)
-    assert a < 0.1 and b == pytest.approx(0.5, abs=0.02) and 0.25 < c < 0.5
+
+    shares = np.array([[row.posteriors[d] for d in "abc"] for row in rows if row.n_tokens])
+    tokens = np.array([row.n_tokens for row in rows if row.n_tokens])
+    supplied = shares * (tokens / tokens.sum())[:, None]
+    metric = np.linalg.inv(supplied.T @ shares)
+    # Exact coordinate descent, one document at a time.
+    rates, gap = np.zeros(len(tokens)), np.array([0, 0.5, 0.5])
+    for _ in range(100):
+        for i, own in enumerate(supplied):
+            best = np.clip(rates[i] + own @ metric @ gap / (own @ metric @ own), 0, 2.5)
+            gap, rates[i] = gap - (best - rates[i]) * own, best
+    assert expected_tokens(rows) == pytest.approx([0, 0.5, 0.5] - gap, abs=0.01)
 
 
 def test_the_mix_holds_each_document_as_often_as_its_copies(docs, model):
