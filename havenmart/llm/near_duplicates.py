@@ -114,35 +114,36 @@ def _find_links(keyed: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
     candidates = sized_join(keyed, profiles.select("key"), "key", F.col("key"), "left_semi")
     texts = settle(candidates.select("node", "text").dropDuplicates(["node"]))
 
-    star_links = _compare(_stars(shared.join(profiles, "node")), texts, similarity)
-    classed = settle(shared.where("n > 2").join(label_components(profiles, "node", star_links), "node"))
+    singles = shared.join(profiles, "node").withColumn("component", F.col("node"))
+    star_links = _compare(_around_centres(singles), texts, similarity)
+    labelled = label_components(profiles.drop("key"), "node", star_links)
+    classed = settle(shared.where("n > 2").join(labelled, "node"))
     state = {"mixed": F.min("component") != F.max("component"), "lightest": F.min("weight")}
     unsettled = settle(attach_group_totals(classed, ["bucket"], state, "node", F.col("mixed")))
     if unsettled.isEmpty():
         return star_links
-    return star_links.union(_compare(_remainders(unsettled, texts, similarity), texts, similarity))
+    remainder = _around_centres(_linkable(unsettled, texts, similarity))
+    return star_links.union(_compare(remainder, texts, similarity))
 
 
-def _central(column: str) -> Column:
-    """The value of the member that shares buckets with the most texts."""
-    return F.max_by(column, F.struct("centrality", "node"))
+def _around_centres(members: DataFrame) -> DataFrame:
+    """Group buckets by their centre, the member that shares buckets with the most texts.
 
-
-def _stars(members: DataFrame) -> DataFrame:
-    """A group for each central member, in which it probes all that share one of its buckets."""
-    members = settle(members.select("bucket", "node", "centrality", "cost"))
-    led = attach_group_totals(members, ["bucket"], {"centre": _central("node")}, "node")
-    return led.select(
-        F.xxhash64("centre").alias("group"),
+    All members outside the centre's component are ``probing``.
+    """
+    members = settle(members.select("bucket", "node", "component", "centrality", "cost"))
+    centre = {"centre": F.max(F.struct("centrality", "node", "component"))}
+    return attach_group_totals(members, ["bucket"], centre, "node").select(
+        F.xxhash64("centre.node").alias("group"),
         "node",
-        F.col("node").alias("component"),
+        "component",
         "cost",
-        (F.col("node") == F.col("centre")).alias("probing"),
+        (F.col("component") != F.col("centre.component")).alias("probing"),
     )
 
 
-def _remainders(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A group for each distinct bucket, in which all outside the central class probe.
+def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that have enough weight in shingles that other members have too.
 
     Similarity t between texts of weights x and y needs t (x + y) / (1 + t) of weight in common.
     """
@@ -160,11 +161,7 @@ def _remainders(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     )
     t, weight = similarity.threshold, F.col("weight")
     needed = t / (1 + t) * (weight + F.greatest("lightest", t * weight)) * (1 - _ROUNDING)
-    viable = members.join(private, "node", "left").where(weight - F.zeroifnull("private") >= needed)
-    totals = {"group": F.bit_xor(F.xxhash64("node")), "main": _central("component")}
-    grouped = attach_group_totals(settle(viable), ["bucket"], totals, "node")
-    probing = (F.col("component") != F.col("main")).alias("probing")
-    return grouped.select("group", "node", "component", "cost", probing)
+    return members.join(private, "node", "left").where(weight - F.zeroifnull("private") >= needed)
 
 
 def _compare(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
