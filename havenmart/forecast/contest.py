@@ -2,10 +2,14 @@
 
 Both are fitted to the earlier years and scored on the held-out ones. The winner is fitted again
 to all years and predicts the next.
+
+Scores and errors are always those of the models' own values. A reported count is too, unless it
+lies more than ``overshoot`` outside its series' range on the log scale; ``math.inf`` lifts that.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +31,13 @@ from havenmart.forecast.learners import (
     Forest,
     Learner,
 )
-from havenmart.forecast.models import fit_and_keep, fit_and_predict, predict_count, spread_series
+from havenmart.forecast.models import (
+    PROMISED_OVERSHOOT,
+    fit_and_keep,
+    fit_and_predict,
+    predict_count,
+    spread_series,
+)
 from havenmart.forecast.scoring import regression_metrics, select_winner
 from havenmart.functions.risk import risk_score
 from havenmart.runtime import materialize
@@ -35,26 +45,35 @@ from havenmart.runtime import materialize
 ACCURACY_COLUMNS = {Boosting.label: "xgb_accuracy", Forest.label: "rf_accuracy"}
 
 
-def holdout_fit(series: DataFrame, learner: Learner, keys: Keys = BY_COUNTRY) -> DataFrame:
+def holdout_fit(
+    series: DataFrame,
+    learner: Learner,
+    keys: Keys = BY_COUNTRY,
+    overshoot: float = PROMISED_OVERSHOOT,
+) -> DataFrame:
     """One model's ``predicted`` count beside the ``actual`` one, for trained and held-out years."""
-    packed = histories(series, keys, YEARS_TO_EVALUATE)
-    return _hold_out(packed, keys, [learner], all_years=True).drop("model")
+    packed = spread_series(histories(series, keys, YEARS_TO_EVALUATE))
+    return _hold_out(packed, keys, [learner], all_years=True, overshoot=overshoot).drop("model")
 
 
 def evaluate_models(
     series: DataFrame, keys: Keys = BY_COUNTRY, learners: Contestants = EVALUATION_LEARNERS
 ) -> DataFrame:
     """Each model's MAE, RMSE and R2 on the held-out years of every series."""
-    scored = _hold_out(histories(series, keys, YEARS_TO_EVALUATE), keys, learners)
+    scored = _hold_out(spread_series(histories(series, keys, YEARS_TO_EVALUATE)), keys, learners)
     return regression_metrics(scored, keys)
 
 
 def _hold_out(
-    packed: DataFrame, keys: Keys, learners: Sequence[Learner], all_years: bool = False
+    packed: DataFrame,
+    keys: Keys,
+    learners: Sequence[Learner],
+    all_years: bool = False,
+    overshoot: float = math.inf,
 ) -> DataFrame:
     """Fit every model to each series' training years, and predict the held-out ones or all."""
     held_out = F.expr("filter(rows, each -> NOT each.is_train)")
-    asked = spread_series(packed).withColumn("asked", F.col("rows") if all_years else held_out)
+    asked = packed.withColumn("asked", F.col("rows") if all_years else held_out)
     tasks = asked.select(
         *keys,
         F.explode(F.lit([learner.label for learner in learners])).alias("model"),
@@ -62,7 +81,7 @@ def _hold_out(
         F.col("asked.inputs").alias("cases"),
         *(f"asked.{name}" for name in ("year", "is_train", "actual")),
     )
-    fitted = fit_and_predict(tasks, keys, by_label(learners))
+    fitted = fit_and_predict(tasks, keys, by_label(learners), overshoot)
     years = F.arrays_zip("year", "is_train", "actual", F.col("predictions").alias("predicted"))
     return fitted.select(*keys, "model", F.inline(years))
 
@@ -75,9 +94,10 @@ def by_label(learners: Sequence[Learner]) -> dict[str, Learner]:
 def hold_contest(series: DataFrame, keys: Keys, learners: Contestants) -> DataFrame:
     """Each series' history and accuracies, as the task of fitting its winner to all its years."""
     packed = materialize(histories(series, keys, YEARS_TO_FORECAST))
-    scored = _hold_out(packed, keys, learners)
+    count = packed.count()
+    scored = _hold_out(spread_series(packed, count), keys, learners)
     winners = packed.join(select_winner(scored, keys, ACCURACY_COLUMNS), list(keys))
-    return spread_series(winners).selectExpr("*", "model_used AS model", "rows AS training")
+    return spread_series(winners, count).selectExpr("*", "model_used AS model", "rows AS training")
 
 
 def next_year_inputs() -> Column:
@@ -93,7 +113,10 @@ def _reported(predicted: str) -> list[Column]:
 
 
 def forecast_next_year(
-    series: DataFrame, keys: Keys = BY_COUNTRY, learners: Contestants = COUNTRY_LEARNERS
+    series: DataFrame,
+    keys: Keys = BY_COUNTRY,
+    learners: Contestants = COUNTRY_LEARNERS,
+    overshoot: float = PROMISED_OVERSHOOT,
 ) -> DataFrame:
     """The winner's count and risk score for the year after each series' last.
 
@@ -102,7 +125,7 @@ def forecast_next_year(
     tasks = hold_contest(series, keys, learners).withColumn("cases", F.array(next_year_inputs()))
     accuracies = (*ACCURACY_COLUMNS.values(), "winner_accuracy")
     return (
-        fit_and_predict(tasks.drop("rows"), keys, by_label(learners))
+        fit_and_predict(tasks.drop("rows"), keys, by_label(learners), overshoot)
         .withColumn("predicted", F.col("predictions")[0])
         .select(
             *keys,
@@ -120,6 +143,7 @@ def forecast_years_ahead(
     years: int = 5,
     keys: Keys = BY_COUNTRY,
     learners: Contestants = COUNTRY_LEARNERS,
+    overshoot: float = PROMISED_OVERSHOOT,
 ) -> DataFrame:
     """Several years of forecasts from one fit, each prediction becoming the next year's lag."""
 
@@ -129,8 +153,9 @@ def forecast_years_ahead(
 
     latest_first = F.aggregate(F.sequence(F.lit(1), F.lit(years)), "latest_counts", extend)
     path = F.posexplode(F.reverse(F.slice(latest_first, 1, years))).alias("step", "predicted")
+    tasks = hold_contest(series, keys, learners).drop("rows")
     return (
-        fit_and_keep(hold_contest(series, keys, learners).drop("rows"), keys, by_label(learners))
+        fit_and_keep(tasks, keys, by_label(learners), overshoot)
         .select(*keys, "last_year", "model_used", path)
         .select(
             *keys,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from havenmart.forecast.contest import by_label, hold_contest, next_year_inputs
 from havenmart.forecast.features import BY_COUNTRY, FEATURES, Keys
 from havenmart.forecast.learners import COUNTRY_LEARNERS, Contestants
-from havenmart.forecast.models import fit_and_predict
+from havenmart.forecast.models import PROMISED_OVERSHOOT, fit_and_predict
 from havenmart.functions.risk import risk_score
 
 # A mix is a number whose bit n says that feature n has its real value.
@@ -52,7 +52,7 @@ def explain_forecast(
         .withColumn("cases", F.transform(F.sequence(F.lit(0), F.lit(_ALL_REAL)), inputs_of))
     )
     mixed = (
-        fit_and_predict(tasks.drop("rows"), keys, by_label(learners))
+        fit_and_predict(tasks.drop("rows"), keys, by_label(learners), PROMISED_OVERSHOOT)
         .withColumnRenamed("predictions", "counts")
         .withColumn("scores", F.transform("counts", risk_score))
         .select("*", F.posexplode(F.lit(list(FEATURES))).alias("position", "feature"))

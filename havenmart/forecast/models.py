@@ -7,6 +7,7 @@ that it holds, and a fit that fails fails the job with its series named in the e
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
@@ -27,32 +28,44 @@ _ENSEMBLE = (
 )
 # Bounds a task's memory whatever the number of series.
 _SERIES_PER_FIT = 128
+_SERIES_PER_TASK = 4096
 # Around a year of extreme violence, boosted trees can add up to a count far from any that the
-# series has had, even a negative one. This is how far they may go, on the log scale.
-MAX_OVERSHOOT = 0.4
+# series has had, even a negative one. Published counts promise to stay this near, on the log scale.
+PROMISED_OVERSHOOT = 0.5
 
 # Makes the result column from a batch of tasks and their fitted means and trees.
 _Result = Callable[[pa.RecordBatch, np.ndarray, Trees], pa.Array]
 
 
-def spread_series(frame: DataFrame) -> DataFrame:
-    """Deal series out over all cores. Their rows are tiny, so Spark would not do it by itself."""
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
+def spread_series(frame: DataFrame, count: int = 0) -> DataFrame:
+    """Deal series out over all cores, or over more tasks if their ``count`` is large.
 
+    Their rows are tiny, so Spark would not do it by itself.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(max(cores, math.ceil(count / _SERIES_PER_TASK)))
 
-def fit_and_predict(tasks: DataFrame, keys: Keys, learners: Mapping[str, Learner]) -> DataFrame:
-    """Fit each task and add ``predictions``: a count for each array of inputs in its ``cases``."""
+
+def fit_and_predict(
+    tasks: DataFrame, keys: Keys, learners: Mapping[str, Learner], overshoot: float = math.inf
+) -> DataFrame:
+    """Fit each task and add ``predictions``: a count for each array of inputs in its ``cases``.
+
+    A count is the model's own unless it leaves the training range by more than ``overshoot``.
+    """
 
     def log_counts(batch: pa.RecordBatch, base: np.ndarray, trees: Trees) -> pa.Array:
         sizes = batch["cases"].value_lengths().to_numpy()
         predicted = predict(base, trees, _as_matrix(batch["cases"].flatten()), sizes)
         return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), predicted)
 
-    fitted = _fit(tasks, keys, learners, log_counts, "predictions array<double>")
+    fitted = _fit(tasks, keys, learners, log_counts, "predictions array<double>", overshoot)
     return fitted.withColumn("predictions", F.transform("predictions", _as_count))
 
 
-def fit_and_keep(tasks: DataFrame, keys: Keys, learners: Mapping[str, Learner]) -> DataFrame:
+def fit_and_keep(
+    tasks: DataFrame, keys: Keys, learners: Mapping[str, Learner], overshoot: float = math.inf
+) -> DataFrame:
     """Fit each task and add its trees as ``ensemble``, for inputs that are not known yet."""
 
     def ensemble(batch: pa.RecordBatch, base: np.ndarray, trees: Trees) -> pa.Array:
@@ -62,7 +75,7 @@ def fit_and_keep(tasks: DataFrame, keys: Keys, learners: Mapping[str, Learner])
         nodes = (pa.ListArray.from_arrays(offsets, part.ravel()) for part in compact)
         return pa.StructArray.from_arrays([base, depth, *nodes], ["base", "depth", *Trees._fields])
 
-    return _fit(tasks, keys, learners, ensemble, _ENSEMBLE)
+    return _fit(tasks, keys, learners, ensemble, _ENSEMBLE, overshoot)
 
 
 def predict_count(ensemble: Column, inputs: Column) -> Column:
@@ -87,18 +100,28 @@ def predict_count(ensemble: Column, inputs: Column) -> Column:
 
 
 def _as_count(log_count: Column) -> Column:
-    return F.expm1(F.least(F.greatest(log_count, "log_floor"), "log_ceiling"))
+    """A count beyond its bounds becomes the nearest hundredth within, which rounding keeps there."""
+    return (
+        F.when(log_count < F.col("log_floor"), F.ceil(100 * F.expm1("log_floor")) / 100)
+        .when(log_count > F.col("log_ceiling"), F.floor(100 * F.expm1("log_ceiling")) / 100)
+        .otherwise(F.expm1(log_count))
+    )
 
 
 def _fit(
-    tasks: DataFrame, keys: Keys, learners: Mapping[str, Learner], result: _Result, field: str
+    tasks: DataFrame,
+    keys: Keys,
+    learners: Mapping[str, Learner],
+    result: _Result,
+    field: str,
+    overshoot: float,
 ) -> DataFrame:
     """Replace ``training`` by the bounds that it sets and by the ``result`` of fitting it."""
     (added,) = StructType.fromDDL(field)
-    bounded = tasks.selectExpr(
+    bounded = tasks.select(
         "*",
-        f"array_min(training.log_target) - {MAX_OVERSHOOT} AS log_floor",
-        f"array_max(training.log_target) + {MAX_OVERSHOOT} AS log_ceiling",
+        (F.array_min("training.log_target") - overshoot).alias("log_floor"),
+        (F.array_max("training.log_target") + overshoot).alias("log_ceiling"),
     )
 
     def fit_together(learner: Learner, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -16,24 +16,20 @@ from havenmart.runtime import materialize
 
 # How much of a year's weight is left one year later. 0 remembers the previous year only.
 MEMORIES = (0.0, 0.5, 0.8, 0.95)
-# The model learns from this many of the latest years; their features use all earlier ones.
-TRAINING_YEARS = 10
 # Just enough ridge penalty to keep collinear features solvable.
 _PENALTY = 1e-4
 
 
-def pooled_forecast(
-    series: DataFrame, keys: Keys = BY_CITY, training_years: int = TRAINING_YEARS
-) -> DataFrame:
+def pooled_forecast(series: DataFrame, keys: Keys = BY_CITY) -> DataFrame:
     """Predict the latest year of the data for every series that began before it.
 
-    The model and the features see earlier years only, so ``predicted`` can be judged against
+    The model learns from all earlier years and no other, so ``predicted`` can be judged against
     ``actual``, and against ``previous`` as the forecast that costs nothing.
     """
     series = materialize(series)
     earliest, latest = series.agg(F.min("year"), F.max("year")).first()
     target = F.lit(latest).cast("long")
-    examples = materialize(_examples(series, keys, target - training_years, target))
+    examples = materialize(yearly_examples(series, keys, target))
     if latest is None or latest - earliest < 2:
         log_count = F.log1p("previous")
     else:
@@ -59,8 +55,8 @@ def _feature_rules() -> dict[str, str]:
     return rules
 
 
-def _examples(series: DataFrame, keys: Keys, first: Column, last: Column) -> DataFrame:
-    """One row per series and each year from ``first`` to ``last`` that it has a past in.
+def yearly_examples(series: DataFrame, keys: Keys, last: Column) -> DataFrame:
+    """One row per series and each year after its first, up to ``last``.
 
     A series is brought together before its counts are copied to the years that they bear on, so
     the copies are summed where they are made and never shuffled.
@@ -68,7 +64,7 @@ def _examples(series: DataFrame, keys: Keys, first: Column, last: Column) -> Dat
     return (
         series.repartition(*keys)
         .selectExpr(*keys, "year AS seen", "attack_count", "log1p(attack_count) AS log_count")
-        .withColumn("year", F.explode(F.sequence(F.greatest("seen", first), last)))
+        .withColumn("year", F.explode(F.sequence("seen", last)))
         .withColumn("age", F.expr("year - seen"))
         .groupBy(*keys, "year")
         .agg(

@@ -58,9 +58,11 @@ def refresh_predictions(
         log.info("%s: %d wins, mean accuracy %.2f", line.model, line.wins, line.mean_accuracy)
 
 
-def refresh_city_predictions(store: TableStore, series: DataFrame) -> None:
+def refresh_city_predictions(
+    store: TableStore, series: DataFrame, learners: Contestants = CITY_LEARNERS
+) -> None:
     """Replace the predictions for all cities that have a long history."""
-    store.replace(CITY_PREDICTIONS, forecast_next_year(series, BY_CITY, CITY_LEARNERS))
+    store.replace(CITY_PREDICTIONS, forecast_next_year(series, BY_CITY, learners))
 
 
 def report_model_quality(store: TableStore, series: DataFrame) -> None:
@@ -77,9 +79,9 @@ def report_model_quality(store: TableStore, series: DataFrame) -> None:
 
 
 def read_quality_report(store: TableStore) -> DataFrame:
-    """The exported means of the models' metrics; no rows if there is no report."""
-    summary = quality_summary(store.read(EVALUATION))
-    report = store.root / QUALITY_REPORT
-    if not report.exists():
+    """The exported means of the models' metrics; no rows if the last evaluation had none."""
+    evaluation = store.read(EVALUATION)
+    summary, report = quality_summary(evaluation), store.root / QUALITY_REPORT
+    if evaluation.isEmpty() or not report.exists():
         return summary.limit(0)
     return read_csv_export(store.spark, report, summary.schema)
