@@ -7,6 +7,13 @@ its list of periods. Both count from 0.
 
 from __future__ import annotations
 
+import json
+import re
+from contextlib import suppress
+from functools import reduce
+from operator import getitem
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,15 +75,51 @@ def _parse_bodies(responses: DataFrame) -> DataFrame:
     # hash, shows whether anything else came after that value.
     seal = F.xxhash64("response_body")
     sealed = F.try_parse_json(F.concat(F.lit("["), "response_body", F.lit(","), seal, F.lit("]")))
-    is_json = F.try_variant_get("sealed", "$[1]", "bigint").eqNullSafe(seal).alias("is_json")
+    whole = F.try_variant_get("sealed", "$[1]", "bigint").eqNullSafe(seal)
+    parsed = responses.withColumn("sealed", sealed).select(
+        *responses.columns,
+        whole.alias("is_json"),
+        *(
+            F.when(whole, F.try_variant_get("sealed", f"$[0].{path}", kind)).alias(name)
+            for name, (path, kind) in _CUBE_PARTS.items()
+        ),
+    )
+
+    # Spark's parser also refuses repeated keys and very long strings, so what it refuses, and only
+    # that, gets a second opinion.
+    @F.arrow_udf("string")
+    def reread(bodies: pa.Array) -> pa.Array:
+        return pa.array([_cube_parts(body) for body in bodies.to_pylist()], pa.string())
+
+    refused = F.expr("if(NOT is_json AND http_status = 200, response_body, NULL)")
+    is_json = F.expr("is_json OR reread IS NOT NULL AS is_json")
     parts = (
-        F.try_variant_get("sealed", f"$[0].{path}", kind).alias(name)
-        for name, (path, kind) in _CUBE_PARTS.items()
+        F.coalesce(name, F.try_variant_get("reread", f"$.{name}", kind)).alias(name)
+        for name, (_, kind) in _CUBE_PARTS.items()
     )
     # No filter is pushed through a generator. Without this one, a later filter on the verdict would
     # have the body parsed again for every observation in it.
     parsed_once = F.inline(F.array(F.struct(*parts, is_json)))
-    return responses.withColumn("sealed", sealed).select(*responses.columns, parsed_once)
+    reparsed = parsed.withColumn("reread", F.try_parse_json(reread(refused)))
+    return reparsed.select(*responses.columns, parsed_once)
+
+
+def _cube_parts(body: str | None) -> str | None:
+    """Just the parts of a body's cube, as JSON; None if it is not JSON. A later key wins."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    try:
+        document = json.loads(body or "", parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return None
+    parts = {}
+    for name, (path, _) in _CUBE_PARTS.items():
+        steps = (int(step) if step.isdigit() else step for step in re.findall(r"\w+", path))
+        with suppress(LookupError, TypeError):
+            parts[name] = reduce(getitem, steps, document)
+    return json.dumps(parts)
 
 
 def is_usable() -> Column:

@@ -8,7 +8,7 @@ from havenmart.operators.staging import stage_economy
 from havenmart.plans import ingest
 from havenmart.sources.csv_export import read_csv_export
 from havenmart.sources.inputs import SCHEMAS
-from havenmart.sources.price_replies import land_replies
+from havenmart.sources.price_replies import decode_replies, flatten_observations, land_replies
 from tests.support import assert_rows, cube, price, reply, rows_of, table
 
 CUBE = cube(
@@ -77,3 +77,18 @@ def test_merging_the_same_replies_again_revises_nothing(spark, store):
     assert ("Korea", "2001-Q2", None, 2001) in index
     assert changes == {"inserted": 4, "kept": 1, "revised": 1, "unchanged": 1}
     assert merge() == (index, {"kept": 1, "unchanged": 6})
+
+
+def test_repeated_keys_and_huge_strings_are_json_but_trailing_text_is_not(spark):
+    repeated, huge = '{"note": 1, "note": 2, ', '{"note": "' + "x" * (21 << 20) + '", '
+    bodies = {
+        repeated + CUBE[1:]: "ok",
+        huge + CUBE[1:]: "ok",
+        repeated + '"dataSets": []}': "wrong_layout",
+        repeated + CUBE[1:] + " x": "not_json",
+        CUBE + ", 1": "not_json",
+        '{"note": NaN}': "not_json",
+    }
+    decoded = decode_replies(table(spark, "price_responses", map(reply, range(9), bodies)))
+    assert rows_of(decoded, "fetch_id", "verdict") == list(enumerate(bodies.values()))
+    assert rows_of(flatten_observations(decoded).groupBy("fetch_id").count()) == [(0, 6), (1, 6)]
