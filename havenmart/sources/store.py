@@ -14,6 +14,7 @@ import json
 import threading
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,10 @@ from havenmart.sources.locations import Location, PathLike, locate
 
 Schema = StructType | str
 
+MAX_FOLDERS = 24
+# The column by which ``write_split`` parts rows; the rows cannot have one of this name.
+SPLIT_COLUMN = "kept"
+
 _RELEASE_FILE = "tables.json"
 _PUBLISHING = threading.Lock()
 
@@ -62,10 +67,12 @@ def folders_of(release: Release) -> list[str]:
 
 
 class TableStore:
-    """The tables under one root folder."""
+    """The tables under one root folder. Appending leaves none in more than ``max_folders``."""
 
-    def __init__(self, spark: SparkSession, root: PathLike):
+    def __init__(self, spark: SparkSession, root: PathLike, max_folders: int = MAX_FOLDERS):
         self.spark = spark
+        self._max_folders = max_folders
+        self._seen_number = 0
         self.root = locate(spark, root)
         self.stream_checkpoints = self.root / "streams"
         self._releases = self.root / "releases"
@@ -91,10 +98,10 @@ class TableStore:
         return self.read_all([name], or_empty)[name]
 
     def read_all(
-        self, names: Iterable[str], or_empty: Schema | None = None
+        self, names: Iterable[str], or_empty: Schema | None = None, release: Release | None = None
     ) -> dict[str, DataFrame]:
-        """Several live tables, all from the same release."""
-        release = self.release()
+        """Several tables, all from the same ``release``: by default the latest."""
+        release = self.release() if release is None else release
 
         def read(name: str) -> DataFrame:
             if name not in release and or_empty is not None:
@@ -128,11 +135,11 @@ class TableStore:
     ) -> tuple[TableFiles, TableFiles]:
         """Write, in one pass, the rows for which ``keep`` is true and the others apart."""
         folder = new_table_folder(name)
-        marked = frame.withColumn("kept", keep.eqNullSafe(True))
-        marked.write.partitionBy("kept").parquet((self.root / folder).uri)
+        marked = frame.withColumn(SPLIT_COLUMN, keep.eqNullSafe(True))
+        marked.write.partitionBy(SPLIT_COLUMN).parquet((self.root / folder).uri)
         kept, others = (
             TableFiles(frame.schema, (side,) if (self.root / side).exists() else ())
-            for side in (f"{folder}/kept=true", f"{folder}/kept=false")
+            for side in (f"{folder}/{SPLIT_COLUMN}=true", f"{folder}/{SPLIT_COLUMN}=false")
         )
         return kept, others
 
@@ -150,6 +157,8 @@ class TableStore:
             return tables
 
         self._add_release(successor)
+        for name in append or ():
+            self._merge_newest_folders(name)
 
     def publish_only(self, tables: Mapping[str, TableFiles]) -> None:
         """Make exactly these tables live, whatever state the latest release is in."""
@@ -181,6 +190,23 @@ class TableStore:
         )
         return sorted((self.root / folder).uri for folder in written if folder not in used)
 
+    def _merge_newest_folders(self, name: str) -> None:
+        """If a table has too many folders, rewrite its newer half and older ones that are no larger.
+
+        Sizes then fall geometrically, so a row is rewritten only a few times in its life.
+        """
+        files = self.files(name)
+        if len(files.folders) <= self._max_folders:
+            return
+        listings = ((self.root / folder).entries() for folder in files.folders)
+        sizes = [sum(entry.size or 0 for entry in entries) for entries in listings]
+        kept = self._max_folders // 2
+        while kept and sizes[kept - 1] <= sum(sizes[kept:]):
+            kept -= 1
+        newest = self.open(TableFiles(files.schema, files.folders[kept:]))
+        merged = self.write(name, newest.hint("rebalance"))
+        self.publish({name: TableFiles(files.schema, files.folders[:kept] + merged.folders)})
+
     def _look_up(self, release: Release, name: str) -> TableFiles:
         if name not in release:
             raise MissingTable(f"{self.root} has no table {name}")
@@ -197,8 +223,15 @@ class TableStore:
         return self._releases / f"{number:010d}" / _RELEASE_FILE
 
     def _latest_number(self) -> int:
-        names = (entry.base_name for entry in self._releases.entries())
-        return max((int(name) for name in names if name.isdigit()), default=0)
+        """Releases are listed once. After that, only the numbers beyond the last seen are tried."""
+        number = self._seen_number
+        if not (number and self._release_file(number).exists()):
+            names = (entry.base_name for entry in self._releases.entries())
+            number = max((int(name) for name in names if name.isdigit()), default=0)
+        while self._release_file(number + 1).parent.exists():
+            number += 1
+        self._seen_number = number
+        return number
 
     def _read_release(self, number: int) -> Release:
         if not number:

@@ -42,16 +42,16 @@ def read_failure_windows(store: TableStore) -> DataFrame:
 
 
 def _update_windows(store: TableStore, outcomes: DataFrame) -> None:
-    """Recount the days from the batch's earliest on; older attempts are not even read."""
+    """Recount just the days that the batch has outcomes of."""
     arriving = windowed_attempts(audit_entries(outcomes))
-    first_day = outcomes.agg(F.min(F.to_date("reported_at"))).first()[0]
-    if first_day is None:
+    days = outcomes.agg(F.collect_set(F.to_date("reported_at"))).first()[0]
+    if not days:
         return
-    seen = store.read(SEEN_ATTEMPTS, or_empty=arriving.schema).where(F.col("day") >= first_day)
+    seen = store.read(SEEN_ATTEMPTS, or_empty=arriving.schema).where(F.col("day").isin(days))
     fresh = store.write(SEEN_ATTEMPTS, arriving.join(seen, "outcome_id", "left_anti"))
     recounted = failure_windows(seen.unionByName(store.open(fresh)))
     stored = store.read(FAILURE_WINDOWS, or_empty=recounted.schema)
-    windows = stored.where(F.to_date("window_start") < first_day).unionByName(recounted)
+    windows = stored.where(~F.to_date("window_start").isin(days)).unionByName(recounted)
     store.publish(
         replace={FAILURE_WINDOWS: store.write(FAILURE_WINDOWS, windows.hint("rebalance"))},
         append={SEEN_ATTEMPTS: fresh},

@@ -3,26 +3,30 @@
 from collections import defaultdict
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from havenmart.operators.outcomes import failure_windows
 from havenmart.plans.audit import read_audit_log
 from havenmart.plans.register import LIVE_MART, IncidentRegister
 from havenmart.queries import streams, streams_sql
 from havenmart.queries.common import landed_lake, raw_tables
 from havenmart.sources.files import LISTING_SCHEMA, list_files
-from havenmart.sources.inputs import read_input
+from havenmart.sources.inputs import SCHEMAS, read_input
 from havenmart.sources.store import TableStore
 from havenmart.streaming import incident_files, prices
 from havenmart.streaming.feeds import read_feed, replay
 from havenmart.streaming.outcomes import follow_audit_log, follow_failures, read_failure_windows
 from havenmart.streaming.updates import follow_updates
 from tests.support import (
+    arrow_table,
     assert_matches_sql,
     assert_rows,
     incident,
     incident_file,
     load_incidents_plainly,
+    outcome,
     rows_of,
     write_files,
 )
@@ -131,3 +135,20 @@ def test_a_running_stream_picks_up_files_as_they_are_announced(spark, store, tmp
 def test_the_streamed_trend_equals_a_plain_count(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     assert_rows(streams.stream_incident_files(spark, data_dir), plain_trend(data_dir))
+
+
+def test_a_late_outcome_recounts_only_its_own_day(spark, store, tmp_path, monkeypatch):
+    recounted = []
+
+    def watch(attempts):
+        recounted.append({row.day.day for row in attempts.collect()})
+        return failure_windows(attempts)
+
+    monkeypatch.setattr("havenmart.streaming.outcomes.failure_windows", watch)
+    (tmp_path / "feed").mkdir()
+    for name, rows in {"a": [outcome(day, day) for day in (1, 2, 3)], "b": [outcome(4, 1)]}.items():
+        pq.write_table(arrow_table("task_outcomes", rows), tmp_path / "feed" / f"{name}.parquet")
+        feed = read_feed(spark, tmp_path / "feed", SCHEMAS["task_outcomes"])
+        follow_failures(store, feed, tmp_path / "checkpoint").awaitTermination()
+    assert recounted == [{1, 2, 3}, {1}]
+    assert rows_of(read_failure_windows(store), "attempts") == [(1,), (1,), (2,)]
