@@ -9,7 +9,7 @@ from havenmart.operators.prices import INDEX_COLUMNS, latest_vintages, merge_ind
 from havenmart.sources import incident_files, price_replies
 from havenmart.sources.csv_export import export_csv
 from havenmart.sources.locations import PathLike
-from havenmart.sources.store import TableFiles, TableStore
+from havenmart.sources.store import SPLIT_COLUMN, Release, TableFiles, TableStore
 
 RAW_INCIDENTS = "raw_incidents"
 REJECTED_INCIDENTS = "rejected_incidents"
@@ -19,23 +19,30 @@ PRICE_REVISIONS = "price_revisions"
 PRICE_EXPORT = "exports/property_index.csv"
 
 
-def load_incidents(store: TableStore, lake: PathLike) -> None:
-    """Replace the raw incident table, and its quarantine, from the raw bucket's CSV files."""
+def load_incidents(store: TableStore, lake: PathLike, typed: bool = False) -> None:
+    """Replace the raw incident table, and its quarantine, from the raw bucket's CSV files.
+
+    Fields beyond the incident columns are kept as text in the map ``other_columns``. With ``typed``
+    each becomes a column of its own instead, at the cost of a first pass to find its type.
+    """
     listing = incident_files.list_incident_files(store.spark, lake)
-    accepted, rejected = sort_incidents(store, listing, lake)
+    accepted, rejected = sort_incidents(store, listing, lake, typed)
     store.publish({RAW_INCIDENTS: accepted, REJECTED_INCIDENTS: rejected})
 
 
 def sort_incidents(
-    store: TableStore, listing: DataFrame, lake: PathLike
+    store: TableStore, listing: DataFrame, lake: PathLike, typed: bool = False
 ) -> tuple[TableFiles, TableFiles]:
     """Read the listed files once. Return the accepted and the rejected records, unpublished."""
     records = incident_files.read_incident_files(listing, lake)
+    columns = list(incident_files.ACCEPTED_COLUMNS)
+    if typed:
+        extras = incident_files.typed_extra_columns(listing, lake, [*records.columns, SPLIT_COLUMN])
+        records = records.select("*", *extras.values()).drop("other_columns")
+        columns.remove("other_columns")
+        columns += extras
     accepted, rejected = store.write_split(RAW_INCIDENTS, records, F.isnull("reason"))
-    return (
-        accepted.select(incident_files.ACCEPTED_COLUMNS),
-        rejected.select(incident_files.REJECTED_COLUMNS),
-    )
+    return accepted.select(columns), rejected.select(incident_files.REJECTED_COLUMNS)
 
 
 def load_prices(store: TableStore, replies: PathLike) -> None:
@@ -43,8 +50,13 @@ def load_prices(store: TableStore, replies: PathLike) -> None:
     landed = price_replies.read_landed_replies(store.spark, replies)
     observations, rejected = sort_replies(store, landed)
     index = store.write(RAW_PRICES, latest_vintages(observations).select(*INDEX_COLUMNS))
+    publish_prices(store, index, {REJECTED_REPLIES: rejected})
+
+
+def publish_prices(store: TableStore, index: TableFiles, others: Release | None = None) -> None:
+    """Make written rows the raw price table and its CSV export, together with ``others``."""
     export_csv(store.open(index), store.root / PRICE_EXPORT)
-    store.publish({RAW_PRICES: index, REJECTED_REPLIES: rejected})
+    store.publish({RAW_PRICES: index} | (others or {}))
 
 
 def sort_replies(store: TableStore, responses: DataFrame) -> tuple[DataFrame, TableFiles]:
@@ -58,11 +70,11 @@ def sort_replies(store: TableStore, responses: DataFrame) -> tuple[DataFrame, Ta
 
 
 def merge_prices(store: TableStore, responses: DataFrame) -> None:
-    """Merge newly fetched replies into the raw price table.
+    """Merge newly fetched replies into the raw price table and its export.
 
     ``price_revisions`` shows the same rows with their earlier value and kind of change.
     """
     observations = price_replies.flatten_observations(price_replies.decode_replies(responses))
     merged = merge_index(store.read(RAW_PRICES), latest_vintages(observations))
     files = store.write(RAW_PRICES, merged)
-    store.publish({RAW_PRICES: files.select(INDEX_COLUMNS), PRICE_REVISIONS: files})
+    publish_prices(store, files.select(INDEX_COLUMNS), {PRICE_REVISIONS: files})

@@ -1,4 +1,4 @@
-"""Restore points: all tables and raw files, saved together and brought back together.
+"""Restore points: all tables, CSV exports and raw files, saved and brought back together.
 
 Tables are saved as byte copies of their Parquet files, so no type or value can change on the
 way. A snapshot is itself a table store. Its one release names the copied tables and the
@@ -8,19 +8,21 @@ manifest, and is written last: without it, a folder is no snapshot.
 from __future__ import annotations
 
 import logging
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from havenmart.plans.backup import EXPORTS, has_exports
 from havenmart.plans.warehouse import row_counts
-from havenmart.runtime import materialize, run_together, utc_now
+from havenmart.runtime import run_together, utc_now
 from havenmart.sources.files import (
     CHECKSUM_SCHEMA,
-    archive_files,
     checksum_files,
     copy_files,
     list_files,
+    mirror_files,
 )
 from havenmart.sources.locations import Location, PathLike, locate
 from havenmart.sources.store import TableFiles, TableStore, folders_of, new_table_folder
@@ -30,12 +32,13 @@ log = logging.getLogger(__name__)
 ID_FORMAT = "%Y%m%d_%H%M%S"
 LAKE_COPY = "lake"
 
-# The manifest: checksums of the table files and of the raw files, and the rows of every table,
-# these two included.
+# The manifest: checksums of the table files, raw files and exports, and the rows of every table,
+# these three included.
 ROW_COUNTS = "manifest_row_counts"
 TABLE_FILES = "manifest_table_files"
 LAKE_FILES = "manifest_lake_files"
-_MANIFEST = (ROW_COUNTS, TABLE_FILES, LAKE_FILES)
+EXPORT_FILES = "manifest_export_files"
+_MANIFEST = (ROW_COUNTS, TABLE_FILES, LAKE_FILES, EXPORT_FILES)
 
 
 class SnapshotError(RuntimeError):
@@ -60,7 +63,7 @@ def _is_complete(snapshot: TableStore) -> bool:
 def take_snapshot(
     store: TableStore, lake: PathLike, root: PathLike, snapshot_id: str | None = None
 ) -> str:
-    """Save the live tables and the raw bucket, and return the id: by default the current time."""
+    """Save the live tables, exports and raw bucket, and return the id: by default the time."""
     spark = store.spark
     snapshot_id = snapshot_id or utc_now().strftime(ID_FORMAT)
     snapshot = TableStore(spark, locate(spark, root) / snapshot_id)
@@ -83,8 +86,13 @@ def take_snapshot(
         copies = copy_files(list_files(spark, lake), lake, snapshot.root / LAKE_COPY)
         return {LAKE_FILES: snapshot.write(LAKE_FILES, copies)}
 
-    saved_tables, saved_lake = run_together(spark, save_tables, save_lake)
-    saved = saved_tables | saved_lake
+    def save_exports() -> dict[str, TableFiles]:
+        if not has_exports(store):
+            return {}
+        copies = copy_files(list_files(spark, store.root, EXPORTS), store.root, snapshot.root)
+        return {EXPORT_FILES: snapshot.write(EXPORT_FILES, copies)}
+
+    saved = reduce(or_, run_together(spark, save_tables, save_lake, save_exports))
     counts = row_counts({name: snapshot.open(files) for name, files in saved.items()})
     snapshot.publish_only(saved | {ROW_COUNTS: snapshot.write(ROW_COUNTS, counts)})
     return snapshot_id
@@ -95,7 +103,8 @@ def read_manifest(spark: SparkSession, root: PathLike, snapshot_id: str) -> Data
     snapshot = _open_snapshot(spark, root, snapshot_id)
     counts = snapshot.read(ROW_COUNTS).where(~F.col("table_name").isin(*_MANIFEST))
     tables = counts.selectExpr("'table' AS kind", "table_name AS name", "row_count")
-    files = snapshot.read(LAKE_FILES, or_empty=CHECKSUM_SCHEMA).selectExpr(
+    raw, exports = snapshot.read_all([LAKE_FILES, EXPORT_FILES], CHECKSUM_SCHEMA).values()
+    files = raw.union(exports).selectExpr(
         "'file' AS kind", "object_key AS name", "size_bytes", "sha256"
     )
     listed = tables.unionByName(files, allowMissingColumns=True)
@@ -109,7 +118,7 @@ def restore_snapshot(
     snapshot_id: str | None = None,
     overwrite: bool = False,
 ) -> None:
-    """Make the live tables and the raw bucket what they were at a snapshot.
+    """Make the live tables, their exports and the raw bucket what they were at a snapshot.
 
     Nothing is touched until every file of the snapshot has matched its checksum. Raw files that
     differ or are new move to ``_replaced`` beside the bucket. The store's streams, which must be
@@ -126,9 +135,13 @@ def restore_snapshot(
     prefix = new_table_folder("restored")
     steps = [partial(copy_files, snapshot.read(TABLE_FILES), snapshot.root, store.root / prefix)]
     if LAKE_FILES in snapshot:
-        steps.append(partial(_restore_lake, snapshot, lake))
+        saved_lake = snapshot.root / LAKE_COPY
+        steps.append(partial(mirror_files, snapshot.read(LAKE_FILES), saved_lake, lake))
     else:
         log.warning("snapshot %s holds no raw files; leaving %s as it is", snapshot_id, lake)
+    if EXPORT_FILES in snapshot or has_exports(store):
+        exports = snapshot.read(EXPORT_FILES, or_empty=CHECKSUM_SCHEMA)
+        steps.append(partial(mirror_files, exports, snapshot.root, store.root, EXPORTS))
     run_together(spark, *steps)
     if (checkpoints := store.stream_checkpoints).exists():
         checkpoints.move_to(checkpoints.new_archive())
@@ -153,7 +166,8 @@ def verify_snapshot(snapshot: TableStore) -> None:
         if first := damaged.first():
             raise SnapshotError(f"{folder / first.object_key} is missing or damaged")
 
-    parts = {TABLE_FILES: snapshot.root, LAKE_FILES: snapshot.root / LAKE_COPY}
+    root = snapshot.root
+    parts = {TABLE_FILES: root, EXPORT_FILES: root, LAKE_FILES: root / LAKE_COPY}
     checks = [partial(verify, name, folder) for name, folder in parts.items() if name in snapshot]
     run_together(snapshot.spark, *checks)
 
@@ -171,11 +185,3 @@ def _open_snapshot(spark: SparkSession, root: PathLike, snapshot_id: str | None)
         problem = f"there is no snapshot {snapshot_id}" if snapshot_id else "name a snapshot"
         raise SnapshotError(f"{problem}; complete snapshots: {', '.join(known) or 'none'}")
     return TableStore(spark, locate(spark, root) / snapshot_id)
-
-
-def _restore_lake(snapshot: TableStore, lake: Location) -> None:
-    saved = snapshot.read(LAKE_FILES)
-    lake.make_folder()
-    newer = list_files(snapshot.spark, lake).join(saved, "object_key", "left_anti")
-    archive_files(materialize(newer), lake)
-    copy_files(saved, snapshot.root / LAKE_COPY, lake)

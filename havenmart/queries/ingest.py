@@ -33,6 +33,13 @@ def incident_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(ingest.RAW_INCIDENTS).drop("other_columns")
 
 
+def incident_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the incident files with all further columns typed, and list those columns' values."""
+    store = new_store(spark)
+    ingest.load_incidents(store, landed_lake(spark, data_dir), typed=True)
+    return incident_files.extra_values(store.read(ingest.RAW_INCIDENTS))
+
+
 def incident_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the incident files, and count the quarantined records per file and reason."""
     store = new_store(spark)

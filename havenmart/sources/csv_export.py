@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from havenmart.sources.files import COMPLETE_MARKER, replace_folder
 from havenmart.sources.locations import PathLike, locate
 
 _DIALECT = {
@@ -31,11 +32,14 @@ def export_csv(frame: DataFrame, path: PathLike) -> None:
     target = locate(frame.sparkSession, path)
     draft = target.new_draft()
     frame.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(draft.uri)
-    target.replace_with(draft, target.new_archive())
+    replace_folder(frame.sparkSession, target, draft)
 
 
 def read_csv_export(spark: SparkSession, path: PathLike, schema: StructType | str) -> DataFrame:
-    """Read an export back. A header or a record that does not fit ``schema`` is an error."""
+    """Read an export back. It is an error if it is incomplete or does not fit ``schema``."""
+    export = locate(spark, path)
+    if not (export / COMPLETE_MARKER).exists():
+        raise FileNotFoundError(f"there is no complete export at {export}")
     reader = spark.read.schema(schema).options(
         **_DIALECT,
         multiLine=True,
@@ -44,4 +48,4 @@ def read_csv_export(spark: SparkSession, path: PathLike, schema: StructType | st
         # Spark reads every field equal to this as null, so it must be text that never occurs.
         nullValue=uuid.uuid4().hex,
     )
-    return reader.csv(locate(spark, path).glob)
+    return reader.csv(export.glob)

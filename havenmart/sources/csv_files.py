@@ -31,17 +31,23 @@ ENCODING = "iso-8859-1"
 # The ways in which the files write a missing value, quoted or not.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 BLOCK_BYTES = 16 << 20
+# A quote that is never closed makes the rest of its file one record. None this long is loaded.
+RUNAWAY_BYTES = 128 << 20
 
 # A quote opens a quoted field only at the start of a field; elsewhere it is a character.
 _QUOTE = rb'(?<=[^,\r\n])"|"(?:[^"]++|"")*+"'
 _ALL_QUOTES_CLOSED = re.compile(rb'(?:[^"]++|%s)*+' % _QUOTE)
 _FIRST_RECORD = re.compile(rb'(?:[^"\n]++|%s)*+\n' % _QUOTE)
+_WHOLE_RECORDS = re.compile(rb'(?:(?:[^"\r\n]++|%s)*+[\r\n])*+' % _QUOTE)
 
 _SCAN_SCHEMA = (
     "object_key string, size_bytes bigint, block bigint, start_if_closed bigint, "
     "start_if_open bigint, opens_if_closed bigint, opens_if_open bigint"
 )
 
+# The well-formed records by column, their number, and the text of the others.
+_Tokens = tuple[dict[str, pa.Array], int, list[str]]
+
 
 def read_csv_headers(listing: DataFrame, root: PathLike) -> DataFrame:
     """``source_key`` and ``header``, the list of column names, for each listed file."""
@@ -57,13 +63,18 @@ def read_csv_headers(listing: DataFrame, root: PathLike) -> DataFrame:
 
 
 def read_csv_records(
-    listing: DataFrame, root: PathLike, columns: Sequence[str], block_bytes: int = BLOCK_BYTES
+    listing: DataFrame,
+    root: PathLike,
+    columns: Sequence[str],
+    block_bytes: int = BLOCK_BYTES,
+    runaway_bytes: int = RUNAWAY_BYTES,
 ) -> DataFrame:
     """One row per record of the listed files, with its fields as written or, if missing, null.
 
     The row has ``source_key``, the wanted ``columns`` (null where a file lacks one) and the
     file's remaining fields in the map ``other_columns``. A record with more or fewer fields than
-    its header has only ``source_key`` and its whole text in ``malformed_record``.
+    its header has only ``source_key`` and its whole text in ``malformed_record``. Of a record
+    beyond ``runaway_bytes`` that column tells the place in the file, so memory stays bounded.
     """
     spark = listing.sparkSession
     root = locate(spark, root)
@@ -78,7 +89,8 @@ def read_csv_records(
         ranges = ranges.unionByName(_split(filled.where(is_large), root, block_bytes, tasks))
     wanted = "".join(f"`{name}` string, " for name in columns)
     schema = f"source_key string, {wanted}other_columns map<string,string>, malformed_record string"
-    return ranges.repartition(tasks).mapInArrow(partial(_read_ranges, root, columns), schema)
+    read = partial(_read_ranges, root, columns, max(runaway_bytes, block_bytes))
+    return ranges.repartition(tasks).mapInArrow(read, schema)
 
 
 def _split(files: DataFrame, root: Location, block_bytes: int, tasks: int) -> DataFrame:
@@ -142,7 +154,7 @@ def _header(file: Location) -> list[str]:
 
 
 def _read_ranges(
-    root: Location, columns: Sequence[str], batches: Iterable[pa.RecordBatch]
+    root: Location, columns: Sequence[str], limit: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     text = dict.fromkeys(["source_key", *columns, "other_columns", "malformed_record"], pa.string())
     schema = pa.schema(text | {"other_columns": pa.map_(pa.string(), pa.string())})
@@ -153,23 +165,31 @@ def _read_ranges(
         return pa.record_batch(arrays, schema)
 
     for key, start, stop in (row.values() for batch in batches for row in batch.to_pylist()):
-        fields, count, malformed = _tokenise(root / key, start, stop)
-        if count:
-            wanted = {name: fields.pop(name) for name in columns if name in fields}
-            yield rows(key, count, wanted | {"other_columns": _as_map(fields, count)})
-        if malformed:
-            yield rows(key, len(malformed), {"malformed_record": pa.array(malformed)})
-
-
-def _tokenise(
-    file: Location, start: int, stop: int | None
-) -> tuple[dict[str, pa.Array], int, list[str]]:
-    """A range's well-formed records by column, their number, and the text of the others."""
+        for fields, count, malformed in _pieces(root / key, start, stop, limit):
+            if count:
+                wanted = {name: fields.pop(name) for name in columns if name in fields}
+                yield rows(key, count, wanted | {"other_columns": _as_map(fields, count)})
+            if malformed:
+                yield rows(key, len(malformed), {"malformed_record": pa.array(malformed)})
+
+
+def _pieces(file: Location, start: int, stop: int | None, limit: int) -> Iterator[_Tokens]:
+    """Tokenise a range ``limit`` bytes at a time. Only its last record can be longer than that."""
     header = _header(file)
     with file.open() as source:
-        length = (source.size() if stop is None else stop) - start
-        data = source.read_at(length, start).decode(ENCODING).encode()
-        holds_header = _only_blank_lines(source, start)
+        stop = source.size() if stop is None else stop
+        while start < stop:
+            data = source.read_at(min(stop - start, limit), start)
+            if start + len(data) < stop:
+                data = data[: _WHOLE_RECORDS.match(data).end()]
+            if not data:
+                yield {}, 0, [f"a runaway record from byte {start} to byte {stop}"]
+                return
+            yield _tokenise(data.decode(ENCODING).encode(), header, _only_blank_lines(source, start))
+            start += len(data)
+
+
+def _tokenise(data: bytes, header: list[str], holds_header: bool) -> _Tokens:
     if not header or not data:
         return {}, 0, []
     malformed: list[str] = []

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,44 +23,67 @@ from havenmart.sources.locations import Location, PathLike, locate
 
 LISTING_SCHEMA = "object_key string, size_bytes bigint"
 CHECKSUM_SCHEMA = f"{LISTING_SCHEMA}, sha256 string"
+COMPLETE_MARKER = "_SUCCESS"
 
 _BYTES_PER_TASK = 128 << 20
 # Opening a file is reckoned to cost as much as reading this many bytes.
 _OPEN_COST_BYTES = 128 << 10
 _BLOCK_BYTES = 4 << 20
+_FOLDERS_PER_TASK = 256
+_ENTRIES_PER_BATCH = 10_000
 
 Checksum = tuple[int | None, str | None]
 
 
-def list_files(spark: SparkSession, root: PathLike, under: Sequence[str] = ("",)) -> DataFrame:
+def list_files(
+    spark: SparkSession,
+    root: PathLike,
+    under: Sequence[str] = ("",),
+    folders_per_task: int = _FOLDERS_PER_TASK,
+) -> DataFrame:
     """Every file below the folders ``under`` of ``root``, as of now.
 
-    The upper levels are opened one at a time and their subfolders dealt out again, so the
-    subtrees are walked in parallel. A missing ``root`` is an error, so that a mistyped path
-    cannot pass for an empty bucket; a missing folder below it just has no files.
+    A task opens ``folders_per_task`` of the folders that it finds, and the others are dealt out
+    again, so a large tree is walked in parallel whatever its shape. A missing ``root`` is an error,
+    so that a mistyped path cannot pass for an empty bucket; a missing folder below it has no files.
     """
     root = locate(spark, root)
     if not root.exists():
         raise FileNotFoundError(f"there is no folder {root}")
-    cores = spark.sparkContext.defaultParallelism
-    entries = small_frame(spark, [(folder, None) for folder in under], LISTING_SCHEMA)
-    for _ in range(2 if "" in under else 1):
-        opened = entries.mapInArrow(partial(_open_folders, root, False), LISTING_SCHEMA)
-        entries = opened.repartition(cores, "object_key")
-    return materialize(entries.mapInArrow(partial(_open_folders, root, True), LISTING_SCHEMA))
-
-
-def _open_folders(
-    root: Location, recursive: bool, batches: Iterable[pa.RecordBatch]
+    folders = small_frame(spark, [(folder, None) for folder in under], LISTING_SCHEMA)
+    walk, found = partial(walk_folders, root, folders_per_task), []
+    while True:
+        entries = materialize(folders.mapInArrow(walk, LISTING_SCHEMA))
+        found.append(entries.where("size_bytes IS NOT NULL"))
+        folders = entries.where("size_bytes IS NULL")
+        if not (unopened := folders.count()):
+            return reduce(DataFrame.union, found)
+        tasks = max(task_count(spark, unopened, 0), unopened // _FOLDERS_PER_TASK)
+        folders = folders.repartition(tasks)
+
+
+def walk_folders(
+    root: Location, budget: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Pass files on and replace folders, which have no size, by their entries."""
+    """List the given folders and ``budget`` more, in batches; unopened ones have no size."""
+
+    def entries(waiting: deque[str]) -> Iterator[tuple[str, int | None]]:
+        for _ in range(len(waiting) + budget):
+            if not waiting:
+                return
+            folder = waiting.popleft()
+            for name, size in (root / folder if folder else root).scan():
+                key = f"{folder}/{name}" if folder else name
+                if size is None:
+                    waiting.append(key)
+                else:
+                    yield key, size
+        yield from ((folder, None) for folder in waiting)
+
     for batch in batches:
-        yield batch.filter(batch["size_bytes"].is_valid())
-        for key in batch["object_key"].filter(batch["size_bytes"].is_null()).to_pylist():
-            found = (root / key if key else root).entries(recursive)
-            found = [entry for entry in found if entry.is_file or not recursive]
-            columns = [[root.key_of(entry) for entry in found], [entry.size for entry in found]]
-            yield pa.record_batch(columns, schema=batch.schema)
+        listed = entries(deque(batch["object_key"].to_pylist()))
+        while chunk := list(islice(listed, _ENTRIES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*chunk)), schema=batch.schema)
 
 
 def spread_by_size(listing: DataFrame) -> DataFrame:
@@ -121,18 +146,47 @@ def checksum_files(listing: DataFrame, root: PathLike) -> DataFrame:
     return _map_files(listing, lambda key: _measure(root / key))
 
 
-def archive_files(listing: DataFrame, root: PathLike) -> Location:
-    """Move the listed files out of ``root``, and return the folder that now holds them."""
-    root = locate(listing.sparkSession, root)
-    archive = root.new_archive()
+def mirror_files(
+    listing: DataFrame, source: PathLike, target: PathLike, under: Sequence[str] = ("",)
+) -> DataFrame:
+    """Copy the listed files, after moving all others out of the folders ``under`` of ``target``."""
+    spark = listing.sparkSession
+    target = locate(spark, target)
+    target.make_folder()
+    others = list_files(spark, target, under).join(listing, "object_key", "left_anti")
+    move_files(materialize(others), target, target.new_archive())
+    return copy_files(listing, source, target)
+
+
+def move_files(listing: DataFrame, source: Location, target: Location) -> None:
+    """Move the listed files, which keep their keys."""
 
     def move(key: str) -> Checksum:
-        if (root / key).exists():
-            (root / key).move_to(archive / key)
+        if (source / key).exists():
+            (source / key).move_to(target / key)
         return None, None
 
     _map_files(listing, move).write.format("noop").mode("append").save()
-    return archive
+
+
+def replace_folder(spark: SparkSession, target: Location, draft: Location) -> None:
+    """Move a finished folder into place, after setting aside what was there.
+
+    Where folders cannot be renamed, executors move the files. The old ``COMPLETE_MARKER`` goes
+    first and the new one comes last, so that a reader can tell a folder that is half moved.
+    """
+    archive = target.new_archive()
+    if not (draft / COMPLETE_MARKER).exists():
+        (draft / COMPLETE_MARKER).create().close()
+    if target.has_folders:
+        target.replace_with(draft, archive)
+        return
+    if (target / COMPLETE_MARKER).exists():
+        (target / COMPLETE_MARKER).move_to(archive / COMPLETE_MARKER)
+    if target.exists():
+        move_files(list_files(spark, target), target, archive)
+    move_files(list_files(spark, draft).where(F.col("object_key") != COMPLETE_MARKER), draft, target)
+    (draft / COMPLETE_MARKER).move_to(target / COMPLETE_MARKER)
 
 
 def _map_files(listing: DataFrame, action: Callable[[str], Checksum]) -> DataFrame:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import chain, count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from havenmart.sources.csv_files import read_csv_headers, read_csv_records
 from havenmart.sources.files import list_files
@@ -15,6 +19,8 @@ INCIDENT_FOLDER = "incidents"
 ACCEPTED_COLUMNS = ("source_key", *INCIDENT_COLUMNS, "other_columns")
 REJECTED_COLUMNS = ("source_key", "reason", "record")
 
+# The metadata entry in which a typed column keeps its name as the header has it.
+_HEADER = "header"
 _WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"^[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
@@ -85,6 +91,40 @@ def infer_file_columns(listing: DataFrame, lake: PathLike) -> DataFrame:
     return counts.withColumn("inferred_type", inferred_type).drop("whole_count")
 
 
+def typed_extra_columns(
+    listing: DataFrame, lake: PathLike, taken: Iterable[str]
+) -> dict[str, Column]:
+    """For each name in any header besides the incident columns, its value in its inferred type.
+
+    Spark ignores case in names, so one that is ``taken`` in any case, or is empty, gets a number.
+    """
+    extras = infer_file_columns(listing, lake).where(~F.col("column_name").isin(*INCIDENT_COLUMNS))
+    used, columns = {"", *map(str.lower, taken)}, {}
+    for header, kind in sorted(extras.select("column_name", "inferred_type").collect()):
+        choices = chain([header], (f"{header}_{number}" for number in count(2)))
+        name = next(choice for choice in choices if choice.lower() not in used)
+        used.add(name.lower())
+        text = F.try_element_at("other_columns", F.lit(header))
+        value = text if kind == "string" else _as_number(text, kind)
+        columns[name] = value.alias(name, metadata={_HEADER: header})
+    return columns
+
+
+def extra_values(incidents: DataFrame) -> DataFrame:
+    """One row per incident and typed extra column, with the value in the column of its type."""
+    kinds = ("bigint", "double", "string")
+
+    def cell(field: StructField) -> Column:
+        own, value = field.dataType.simpleString(), F.col(f"`{field.name.replace('`', '``')}`")
+        values = (value if kind == own else F.lit(None).cast(kind) for kind in kinds)
+        return F.struct(F.lit(field.metadata[_HEADER]), F.lit(own), *values).cast(cell_type)
+
+    value_fields = ", ".join(f"{kind}_value {kind}" for kind in kinds)
+    cell_type = f"struct<column_name string, stored_type string, {value_fields}>"
+    cells = F.array(*(cell(field) for field in incidents.schema if _HEADER in field.metadata))
+    return incidents.select("source_key", "eventid", F.inline(cells.cast(f"array<{cell_type}>")))
+
+
 def _as_number(text: Column, kind: str) -> Column:
     """The number that ``text`` spells, or null. A bare cast would also take spaces and 'inf'."""
     pattern = _WHOLE_NUMBER if kind == "bigint" else _DECIMAL_NUMBER

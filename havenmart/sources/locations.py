@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import posixpath
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from functools import lru_cache
@@ -55,7 +56,8 @@ class Location:
         return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", self.uri)
 
     @property
-    def _has_folders(self) -> bool:
+    def has_folders(self) -> bool:
+        """Whether the storage renames a folder in one step, which object stores cannot."""
         return self.filesystem.type_name in ("local", "hdfs")
 
     def holds(self, other: Location) -> bool:
@@ -77,6 +79,14 @@ class Location:
         selector = fs.FileSelector(self.path, allow_not_found=True, recursive=recursive)
         return self.filesystem.get_file_info(selector)
 
+    def scan(self) -> Iterator[tuple[str, int | None]]:
+        """The name and size of each entry, None for a folder; streamed where the storage can."""
+        if self.filesystem.type_name != "local":
+            yield from ((entry.base_name, entry.size) for entry in self.entries())
+        elif os.path.isdir(self.path):
+            with os.scandir(self.path) as entries:
+                yield from ((e.name, e.stat().st_size if e.is_file() else None) for e in entries)
+
     def make_folder(self) -> None:
         self.filesystem.create_dir(self.path)
 
@@ -86,15 +96,15 @@ class Location:
 
     def create(self) -> pa.NativeFile:
         """Open a new file for writing bytes as they are, whatever its extension."""
-        if self._has_folders:
+        if self.has_folders:
             self.parent.make_folder()
         return self.filesystem.open_output_stream(self.path, compression=None)
 
     def move_to(self, target: Location) -> None:
         """Rename a file or folder. Object stores have no folders, so there each file moves."""
-        if self._has_folders:
+        if self.has_folders:
             target.parent.make_folder()
-        if self._has_folders or self.is_file():
+        if self.has_folders or self.is_file():
             self.filesystem.move(self.path, target.path)
             return
         for entry in self.entries(recursive=True):

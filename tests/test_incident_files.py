@@ -8,9 +8,15 @@ from collections import Counter, defaultdict
 import pytest
 
 from havenmart.plans.ingest import RAW_INCIDENTS, REJECTED_INCIDENTS, load_incidents
-from havenmart.queries.ingest import incident_csv_ingest, incident_file_schemas, incident_rejections
+from havenmart.queries.ingest import (
+    incident_csv_ingest,
+    incident_extra_columns,
+    incident_file_schemas,
+    incident_rejections,
+)
 from havenmart.sources.csv_files import NULL_TOKENS, read_csv_records
 from havenmart.sources.files import list_files
+from havenmart.sources.incident_files import extra_values
 from havenmart.sources.inputs import INCIDENT_COLUMNS
 from tests.support import (
     assert_rows,
@@ -126,3 +132,44 @@ def test_load_keeps_other_columns_quarantines_the_rest_and_replaces(store, tmp_p
     assert unreadable[:2] == ("incidents/a.csv", "not a number: iday, nkill")
     assert json.loads(unreadable[2])["nkill"] == "few"
     assert short == ("incidents/a.csv", "wrong number of fields", '3,"too\nshort"')
+
+
+def test_a_quote_that_never_closes_is_set_aside_by_its_place(spark, tmp_path):
+    # The first file is deliberately corrupted for the test; the second has no line feed to cut at.
+    good, runaway = b"a,b\n" + b'1,"x\ny"\n' * 100, b'2,"open\n' + b"3,z\n" * 5000
+    files = {"open.csv": good + runaway, "returns.csv": b"a,b\r" + b"4,z\r" * 1000}
+    listing = list_files(spark, write_files(tmp_path, files))
+    records = read_csv_records(listing, tmp_path, ["a"], block_bytes=300, runaway_bytes=1000)
+    place = f"a runaway record from byte {len(good)} to byte {len(good + runaway)}"
+    assert Counter(rows_of(records, "a", "malformed_record")) == {
+        ("1", None): 100,
+        (None, place): 1,
+        ("4", None): 1000,
+    }
+
+
+def test_further_columns_are_stored_with_their_types_under_free_names(spark, store, tmp_path):
+    first = {"n": "+07", "x": "1", "Desk": " a", "desk": "NA", "CITY": "2", "kept": "k", "a.`b": "3"}
+    second = {"x": "2.5e1", "reason": "r"}
+    files = {
+        f"incidents/{eventid}.csv": incident_file([incident(eventid) | more], ["eventid", *more])
+        for eventid, more in enumerate([first, second])
+    }
+    load_incidents(store, write_files(tmp_path / "lake", files), typed=True)
+    store.register_views()
+    asked = spark.sql("SELECT eventid, n, x, Desk, desk_2, CITY_2, reason_2 FROM raw_incidents")
+    assert rows_of(asked) == [(0, 7, 1.0, " a", None, 2, None), (1, None, 25.0, None, None, None, "r")]
+    values = extra_values(store.read(RAW_INCIDENTS))
+    assert values.count() == 2 * len(first | second)
+    assert ("incidents/0.csv", 0, "a.`b", "bigint", 3, None, None) in rows_of(values)
+
+
+@pytest.mark.parametrize("tables", ALL_DATA)
+def test_typing_loses_no_record_and_follows_the_inferred_types(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    inferred = rows_of(incident_file_schemas(spark, data_dir), "column_name", "inferred_type")
+    records = len(load_incidents_plainly(data_dir))
+    assert_rows(
+        incident_extra_columns(spark, data_dir).groupBy("column_name", "stored_type").count(),
+        [(name, kind, records) for name, kind in inferred if name not in INCIDENT_COLUMNS],
+    )

@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from havenmart.plans import backup, snapshots
+from havenmart.plans import backup, ingest, snapshots
 from havenmart.plans.snapshots import LAKE_FILES, ROW_COUNTS, TABLE_FILES, SnapshotError
 from havenmart.runtime import small_frame
+from havenmart.sources.csv_export import read_csv_export
 from havenmart.sources.files import land_objects
 from havenmart.sources.store import TableStore
 from tests.support import read_files, rows_of, write_files
@@ -170,3 +171,21 @@ def test_a_snapshot_without_a_lake_warns_and_restores_only_tables(spark, store,
     assert rows_of(manifest, "kind", "name", "row_count") == [("table", "numbers", 2)]
     snapshots.restore_snapshot(store, lake, root, snapshot_id, overwrite=True)
     assert read_files(lake) == FILES
+
+
+def test_the_price_export_is_saved_and_restored_with_its_table(spark, store, lake, tmp_path):
+    def load(rows):
+        ingest.publish_prices(store, store.write(ingest.RAW_PRICES, spark.range(rows)))
+        backup.back_up_raw_files(spark, lake, tmp_path / "vault", DAY, store)
+
+    def exported(root):
+        return rows_of(read_csv_export(spark, root / ingest.PRICE_EXPORT, "id bigint"))
+
+    load(2)
+    snapshots.take_snapshot(store, lake, tmp_path / "snapshots", "first")
+    load(3)
+    assert len(exported(tmp_path / "vault" / "backups" / "2021-07-04" / "raw_files")) == 3
+    names = rows_of(snapshots.read_manifest(spark, tmp_path / "snapshots", "first"), "name")
+    assert any(name.startswith(ingest.PRICE_EXPORT) for (name,) in names)
+    snapshots.restore_snapshot(store, lake, tmp_path / "snapshots", "first", overwrite=True)
+    assert exported(store.root) == rows_of(store.read(ingest.RAW_PRICES)) == [(0,), (1,)]

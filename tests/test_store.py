@@ -6,6 +6,7 @@ from contextlib import nullcontext
 from datetime import date, datetime, timedelta
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from havenmart.plans.backup import export_and_prove
 from havenmart.runtime import run_together, shared_folder, small_frame, utc_now
 from havenmart.sources.csv_export import export_csv, read_csv_export
+from havenmart.sources.files import COMPLETE_MARKER, list_files, replace_folder, walk_folders
 from havenmart.sources.locations import Location, locate
 from havenmart.sources.store import MissingTable, TableStore
 from tests.support import read_files, rows_of, write_files
@@ -104,6 +106,50 @@ def test_folders_move_file_by_file_where_they_cannot_be_renamed(tmp_path):
     assert read_files(tmp_path) == {"x/new/a": b"1", "x/new/deep/b": b"2"}
 
 
+def test_on_an_object_store_executors_move_an_export_and_its_marker_comes_last(spark, tmp_path):
+    new = {f"part-{number}": b"new" for number in range(5)} | {COMPLETE_MARKER: b""}
+    write_files(tmp_path / "draft", new)
+    write_files(tmp_path / "live", {"part-old": b"old", COMPLETE_MARKER: b""})
+    own_process, marker = os.getpid(), tmp_path / "live" / COMPLETE_MARKER
+
+    def move(source, target):
+        assert source.endswith(COMPLETE_MARKER) or os.getpid() != own_process
+        assert source.endswith(COMPLETE_MARKER) or not marker.exists()
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        os.rename(source, target)
+
+    listing = fs.LocalFileSystem().get_file_info
+    bucket = SimpleNamespace(type_name="s3", get_file_info=listing, move=move)
+    root = Location("s3://bucket", bucket, str(tmp_path))
+    replace_folder(spark, root / "live", root / "draft")
+    assert read_files(tmp_path / "live") == new
+    assert b"old" in read_files(tmp_path / "_replaced").values()
+    with pytest.raises(FileNotFoundError, match="no complete export"):
+        read_csv_export(spark, tmp_path / "draft", "a int")
+
+
+def test_deep_trees_are_dealt_out_and_flat_folders_come_in_batches(spark, tmp_path):
+    tree = {f"{a}/{b}/c/d/{n}": b"x" * n for a in "ab" for b in "ab" for n in range(2)}
+    listing = list_files(spark, write_files(tmp_path / "tree", tree), folders_per_task=1)
+    assert dict(listing.collect()) == {key: len(content) for key, content in tree.items()}
+
+    flat = locate(spark, write_files(tmp_path / "flat", dict.fromkeys(map(str, range(10_050)), b"")))
+    start = pa.record_batch({"object_key": [""], "size_bytes": pa.nulls(1, pa.int64())})
+    assert list(map(len, walk_folders(flat, 0, [start]))) == [10_000, 50]
+
+
+def test_fifty_appends_leave_few_folders_and_list_no_releases(spark, tmp_path, monkeypatch):
+    store, listed, entries = TableStore(spark, tmp_path, max_folders=8), [], Location.entries
+    store.publish_only({})
+    store.release()
+    monkeypatch.setattr(Location, "entries", lambda at: listed.append(at.name) or entries(at))
+    for batch in range(50):
+        store.publish(append={"log": store.write("log", spark.range(batch, batch + 1, 1, 1))})
+        assert len(store.files("log").folders) <= 8
+    assert sorted(row.id for row in store.read("log").collect()) == list(range(50))
+    assert "releases" not in listed
+
+
 def test_every_short_text_of_awkward_characters_survives_csv(spark, tmp_path):
     alphabet = ['"', ",", "\n", "\r", "\\", " ", "#", "N", "\0", "\ufeff"]
     texts = ["".join(t) for size in range(5) for t in itertools.product(alphabet, repeat=size)]
