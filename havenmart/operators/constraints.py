@@ -51,29 +51,34 @@ def key_violations(
     """The key values that break a constraint: ``table_name``, ``key``, ``problem``, ``row_count``.
 
     The problem is ``null_key``, ``repeated_key``, or ``missing_key`` when rows refer to a key
-    that the table lacks. All constraints share one aggregation, which counts how often each key
-    is defined and used. A key that most rows use shrinks to one row per task before the shuffle.
+    that the table lacks. Each table is scanned once, and all constraints share one aggregation,
+    which counts how often each key is defined and used. A key that most rows use shrinks to one
+    row per task before the shuffle, and a hashed id crosses it as bytes, at half its length.
     """
-    names = list(primary_keys)
-
-    def keys(source: str, owner: str, defines: bool) -> DataFrame:
-        return tables[source].selectExpr(
-            f"{names.index(owner)} AS table_number",
-            f"CAST(`{primary_keys[owner]}` AS string) AS key",
-            f"{defines} AS defines",
+    names, foreign_keys = list(primary_keys), list(foreign_keys)
+
+    def keys(source: str) -> DataFrame:
+        held = [(source, True)] if source in primary_keys else []
+        held += [(parent, False) for child, parent in foreign_keys if child == source]
+        rows = ", ".join(
+            f"{names.index(owner)}, CAST(`{primary_keys[owner]}` AS string), {defines}"
+            for owner, defines in held
         )
+        return tables[source].selectExpr(f"stack({len(held)}, {rows}) AS (number, key, defines)")
 
-    definitions = [keys(table, table, True) for table in primary_keys]
-    uses = [keys(child, parent, False).where("key IS NOT NULL") for child, parent in foreign_keys]
+    sources = dict.fromkeys([*names, *(key.child for key in foreign_keys)])
     counted = (
-        reduce(DataFrame.union, definitions + uses)
-        .groupBy("table_number", "key")
+        reduce(DataFrame.union, map(keys, sources))
+        .where("defines OR key IS NOT NULL")
+        .withColumn("hashed", F.col("key").rlike(r"^[0-9a-f]{32}\z"))
+        .groupBy("number", "hashed", F.expr("if(hashed, unhex(key), binary(key)) AS bytes"))
         .agg(F.count_if("defines").alias("defined"), F.count("*").alias("rows"))
+        .withColumn("key", F.expr("if(hashed, lower(hex(bytes)), string(bytes))"))
     )
     defined = F.col("defined")
-    problem = F.when(defined == 0, "missing_key").otherwise(_key_problem(F.col("key"), defined))
+    problem = F.when(defined == 0, "missing_key").otherwise(_key_problem(F.col("bytes"), defined))
     return counted.select(
-        F.lit(names)[F.col("table_number")].alias("table_name"),
+        F.lit(names)[F.col("number")].alias("table_name"),
         "key",
         problem.alias("problem"),
         F.when(defined == 0, F.col("rows")).otherwise(defined).alias("row_count"),

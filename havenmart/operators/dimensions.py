@@ -12,7 +12,7 @@ fact is built that way, without shuffling incidents to meet their dimensions.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -67,6 +67,14 @@ FACT_DIMENSIONS = (DATE, LOCATION, ATTACK, TARGET, PERPETRATOR, WEAPON, NARRATIV
 DIMENSIONS = (COUNTRY, *FACT_DIMENSIONS)
 
 
+def distinct_attributes(attacks: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """The members of several dimensions from one scan, each row naming its ``dimension``."""
+    sets = [list(each.attributes) for each in dimensions]
+    owners = (F.when(F.grouping(each.attributes[0]) == 0, each.name) for each in dimensions)
+    grouped = attacks.groupingSets(sets, *(name for names in sets for name in names))
+    return grouped.agg(F.coalesce(*owners).alias("dimension"))
+
+
 def lookup_dimension(attacks: DataFrame, dimension: Dimension) -> DataFrame:
     """A one-attribute dimension. Null is a member, except that it is no perpetrator."""
     members = attacks.select(*dimension.attributes)

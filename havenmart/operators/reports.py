@@ -24,6 +24,7 @@ MAP_COLUMNS = (
 DETAIL_COLUMNS = ("country_name", "risk_score", "predicted_attacks", "model_used")
 # The names that the winner's accuracy has had in the predictions table, the newest first.
 ACCURACY_NAMES = ("winner_accuracy", "model_accuracy")
+TOP_COUNTRIES = 10
 NO_FORECAST = "N/A"
 
 
@@ -103,9 +104,11 @@ def _riskiest_first() -> list[Column]:
     return [F.desc("risk_score"), F.desc("predicted_attacks"), F.asc("country_name")]
 
 
-def risk_ranking(predictions: DataFrame) -> DataFrame:
+def risk_ranking(predictions: DataFrame, *more_columns: str) -> DataFrame:
     """Predictions ranked by risk. The last is the safest; the first gives the headline's year."""
-    shown = predictions.select("country_name", "prediction_year", "predicted_attacks", "risk_score")
+    shown = predictions.select(
+        "country_name", "prediction_year", "predicted_attacks", "risk_score", *more_columns
+    )
     ranked = number_rows(materialize(shown), _riskiest_first(), "risk_rank")
     ends = ranked.selectExpr("(max(risk_rank) AS last, min_by(prediction_year, risk_rank) AS year)")
     return ranked.withColumn("ends", ends.scalar()).selectExpr(
@@ -113,7 +116,7 @@ def risk_ranking(predictions: DataFrame) -> DataFrame:
     )
 
 
-def top_risk(predictions: DataFrame, countries: int = 10) -> DataFrame:
+def top_risk(predictions: DataFrame, countries: int = TOP_COUNTRIES) -> DataFrame:
     """The riskiest countries, each with the model behind its score."""
     return predictions.select(*DETAIL_COLUMNS).orderBy(*_riskiest_first()).limit(countries)
 

@@ -18,6 +18,8 @@ TREND_EXTRACT = "dashboard_trend"
 MAP_EXTRACT = "dashboard_map"
 SIGNAL_EXTRACT = "dashboard_signals"
 PREDICTION_EXTRACT = "dashboard_predictions"
+RANKING_EXTRACT = "dashboard_risk_ranking"
+TOP_RISK_EXTRACT = "dashboard_top_risk"
 
 
 def refresh_dashboard(store: TableStore) -> DataFrame:
@@ -37,11 +39,32 @@ def refresh_dashboard(store: TableStore) -> DataFrame:
     return reports.headline_figures(store.read(TREND_EXTRACT), store.read(PREDICTION_EXTRACT))
 
 
+def refresh_forecast_page(store: TableStore) -> DataFrame:
+    """Replace the ranking of the stored predictions and its top ten, and return the ranking.
+
+    Nothing is fitted. Without predictions both extracts are empty.
+    """
+    predictions = read_predictions(store)
+    shown = [name for name in (*reports.ACCURACY_NAMES, "model_used") if name in predictions.columns]
+    ranked = reports.risk_ranking(predictions, *shown)
+    ranking = ranked.selectExpr(
+        "* EXCEPT (risk_rank, is_safest, headline_year)",
+        "risk_rank",
+        f"risk_rank <= {reports.TOP_COUNTRIES} AS in_top_ten",
+        "is_safest",
+        "headline_year",
+    )
+    extracts = {RANKING_EXTRACT: ranking, TOP_RISK_EXTRACT: ranking.where("in_top_ten")}
+    store.publish(store.write_all(extracts))
+    return store.read(RANKING_EXTRACT)
+
+
 def forecast_panels(store: TableStore) -> dict[str, DataFrame]:
-    """The dashboard's forecast page, from the stored predictions."""
+    """Refresh the dashboard's forecast page from the stored predictions, and return its panels."""
     predictions = read_predictions(store)
     return {
         "scoreboard": reports.model_scoreboard(predictions, ACCURACY_COLUMNS),
-        "top_risk": reports.top_risk(predictions),
+        "ranking": refresh_forecast_page(store).orderBy("risk_rank"),
+        "top_risk": store.read(TOP_RISK_EXTRACT).orderBy("risk_rank"),
         "detail": reports.prediction_detail(predictions),
     }

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -20,8 +21,8 @@ from havenmart.operators.constraints import (
 )
 from havenmart.operators.dimensions import COUNTRY, DATE, ECONOMY, LOCATION, LOOKUPS, NARRATIVE
 from havenmart.operators.staging import as_view, located, stage_attacks, stage_economy
-from havenmart.runtime import run_together
-from havenmart.sources.store import TableFiles, TableStore
+from havenmart.runtime import materialize, run_together
+from havenmart.sources.store import MissingTable, TableFiles, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -55,21 +56,35 @@ class Screening:
         return not (self.null_ids or self.repeated_ids or self.impossible_dates)
 
 
-def warehouse_models(attacks: DataFrame, economy: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """How each table follows from the two staging views.
+def warehouse_models(
+    attacks: DataFrame, economy: DataFrame, tables: Sequence[str] = WAREHOUSE_TABLES
+) -> dict[str, Callable[[], DataFrame]]:
+    """How each of ``tables`` follows from the two staging views.
 
-    No table is computed from another, so all can be written at the same time.
+    No table is computed from another, so all can be written at the same time. The six small
+    dimensions share one scan, which the first of them to be asked for runs.
     """
     prices = mart.annual_prices(economy)
-    lookups = {each.table: partial(dimensions.lookup_dimension, attacks, each) for each in LOOKUPS}
-    return lookups | {
-        DATE.table: partial(dimensions.date_dimension, attacks),
+    small = [each for each in (*LOOKUPS, DATE) if each.table in tables or each == COUNTRY]
+    scan = cache(lambda: materialize(dimensions.distinct_attributes(attacks, small)))
+    scanning = threading.Lock()
+
+    def members(dimension: dimensions.Dimension) -> DataFrame:
+        with scanning:
+            return scan().where(f"dimension = '{dimension.name}'")
+
+    def lookup(dimension: dimensions.Dimension) -> DataFrame:
+        return dimensions.lookup_dimension(members(dimension), dimension)
+
+    models = {each.table: partial(lookup, each) for each in LOOKUPS} | {
+        DATE.table: lambda: dimensions.date_dimension(members(DATE)),
         LOCATION.table: partial(dimensions.location_dimension, attacks),
         NARRATIVE.table: partial(dimensions.narrative_dimension, attacks),
-        ECONOMY.table: lambda: dimensions.economy_dimension(prices, lookups[COUNTRY.table]()),
+        ECONOMY.table: lambda: dimensions.economy_dimension(prices, lookup(COUNTRY)),
         FACT: partial(dimensions.attack_facts, attacks, prices),
         MART: lambda: mart.risk_mart(mart.security_metrics(located(attacks)), prices),
     }
+    return {name: models[name] for name in tables}
 
 
 def build_warehouse(store: TableStore, raw_incidents: DataFrame, raw_prices: DataFrame) -> None:
@@ -86,7 +101,7 @@ def build_tables(
     store: TableStore, attacks: DataFrame, economy: DataFrame, tables: Sequence[str]
 ) -> None:
     """Write, check, publish and register some of the warehouse's tables from staged rows."""
-    models = warehouse_models(attacks, economy)
+    models = warehouse_models(attacks, economy, tables)
 
     def write(name: str) -> TableFiles:
         return store.write(name, models[name]())
@@ -97,8 +112,14 @@ def build_tables(
 
 
 def publish_checked(store: TableStore, written: Mapping[str, TableFiles]) -> None:
-    """Publish tables if their keys hold, among themselves and with the live tables that stay."""
+    """Publish tables if their keys hold, among themselves and with the live tables that stay.
+
+    A table whose parent is neither written nor live cannot be checked, and is refused.
+    """
     candidate = store.release() | dict(written)
+    for child, parent in FOREIGN_KEYS:
+        if child in written and parent not in candidate:
+            raise MissingTable(f"{child} cannot be published without {parent}")
     references = [
         key for key in FOREIGN_KEYS if set(key) <= set(candidate) and set(key) & set(written)
     ]
@@ -135,11 +156,9 @@ def add_locations(store: TableStore, attacks: DataFrame) -> DataFrame:
     stored = store.files(LOCATION.table)
     arriving = dimensions.location_dimension(attacks)
     added = store.write(LOCATION.table, arriving.join(store.open(stored), LOCATION.id, "left_anti"))
-    written = {LOCATION.table: stored + added}
-    if COUNTRY.table in store:
-        countries = store.read(COUNTRY.table).union(dimensions.lookup_dimension(attacks, COUNTRY))
-        written[COUNTRY.table] = store.write(COUNTRY.table, countries.distinct())
-    publish_checked(store, written)
+    countries = store.read(COUNTRY.table).union(dimensions.lookup_dimension(attacks, COUNTRY))
+    all_countries = store.write(COUNTRY.table, countries.distinct())
+    publish_checked(store, {LOCATION.table: stored + added, COUNTRY.table: all_countries})
     return store.open(added)
 
 

@@ -1,4 +1,4 @@
-"""What the dashboard shows. The rankings use the baseline forecasts, which need no fitting."""
+"""What the dashboard shows. Rankings use the baseline forecasts unless they say otherwise."""
 
 from __future__ import annotations
 
@@ -8,16 +8,30 @@ from havenmart.forecast import baselines, contest
 from havenmart.operators import geography, reports
 from havenmart.operators.mart import risk_mart
 from havenmart.operators.staging import dated
-from havenmart.plans.dashboard import SOURCE_TABLES, refresh_dashboard
-from havenmart.queries.common import located_attacks, security_and_prices, staged_attacks
+from havenmart.plans.dashboard import refresh_dashboard, refresh_forecast_page
+from havenmart.plans.predictions import refresh_predictions
+from havenmart.queries.common import (
+    incident_series,
+    located_attacks,
+    new_store,
+    security_and_prices,
+    staged_attacks,
+)
 from havenmart.queries.forecasts import baseline_risk_predictions, risk_predictions
-from havenmart.queries.warehouse import built_tables
+from havenmart.queries.warehouse import built_warehouse
 from havenmart.runtime import materialize
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all extracts from a newly built warehouse, and return the headline figures."""
-    return refresh_dashboard(built_tables(spark, data_dir, *SOURCE_TABLES))
+    return refresh_dashboard(built_warehouse(spark, data_dir))
+
+
+def forecast_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store the tree forecast, and return the forecast page's ranking of it."""
+    store = new_store(spark)
+    refresh_predictions(store, incident_series(spark, data_dir))
+    return refresh_forecast_page(store)
 
 
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from havenmart.forecast import contest, features, scoring
 from havenmart.forecast.explanations import explain_forecast
 from havenmart.forecast.learners import Boosting, Forest
-from havenmart.forecast.models import MAX_OVERSHOOT
-from havenmart.forecast.pooled import pooled_forecast
+from havenmart.forecast.models import PROMISED_OVERSHOOT
+from havenmart.forecast.pooled import pooled_forecast, yearly_examples
 from havenmart.forecast.tuning import best_learners, search_parameters
 from havenmart.plans import predictions
 from havenmart.queries import dashboard, forecasts
@@ -113,11 +113,43 @@ def test_extreme_years_do_not_throw_predictions_far_out_of_range(spark):
     chance = np.random.default_rng(0)
     counts = 1 + chance.poisson(3, (60, 20)) + 10**9 * (chance.random((60, 20)) < 0.1)
     spiky = series_frame(spark, {str(number): row for number, row in enumerate(counts)})
-    fits = contest.holdout_fit(spiky, QUICK[0]).toPandas()
+    own = contest.holdout_fit(spiky, QUICK[0], overshoot=math.inf).toPandas()
+    fits = contest.holdout_fit(spiky, QUICK[0]).withColumnRenamed("predicted", "reported")
+    fits = own.merge(fits.toPandas())
+    lawful = overshoot_of(fits, "predicted") <= PROMISED_OVERSHOOT
+    assert not lawful.all() and (fits.reported == fits.predicted)[lawful].all()
+    assert overshoot_of(fits, "reported").max() <= PROMISED_OVERSHOOT
+
+    errors = (own.predicted - own.actual).abs()[~own.is_train].groupby(own.country_name).mean()
+    evaluated = contest.evaluate_models(spiky, learners=QUICK).where("model = 'XGBoost'")
+    assert_rows(evaluated.select("country_name", "mae"), errors.items())
+
+
+def overshoot_of(fits, column):
     span = np.log1p(fits.actual[fits.is_train]).groupby(fits.country_name)
-    below = fits.country_name.map(span.min()) - np.log1p(fits.predicted)
-    above = np.log1p(fits.predicted) - fits.country_name.map(span.max())
-    assert max(below.max(), above.max()) == pytest.approx(MAX_OVERSHOOT)
+    low, high = (fits.country_name.map(end) for end in (span.min(), span.max()))
+    return np.maximum(low - np.log1p(fits[column]), np.log1p(fits[column]) - high)
+
+
+def test_on_ordinary_series_the_models_stay_in_range_by_themselves(spark, sample_data):
+    counts = incident_series(spark, sample_data)
+    fits = contest.holdout_fit(counts, Boosting(), overshoot=math.inf).toPandas()
+    assert overshoot_of(fits, "predicted").max() < PROMISED_OVERSHOOT
+    own = contest.forecast_next_year(counts, overshoot=math.inf)
+    assert rows_of(own) == rows_of(contest.forecast_next_year(counts))
+
+
+def test_the_pooled_model_has_an_example_for_every_year_after_a_series_began(spark):
+    counts = series_frame(spark, {"Old": [2] + [0] * 38 + [1], "New": [0] * 35 + [3]})
+    examples = yearly_examples(counts, KEYS, F.lit(2039)).groupBy(*KEYS).count()
+    assert rows_of(examples) == [("New", 4), ("Old", 39)]
+
+
+def test_an_empty_evaluation_does_not_show_the_older_report(store, series):
+    predictions.report_model_quality(store, series.where("country_name = 'Flat'"))
+    assert predictions.read_quality_report(store).count() == 2
+    predictions.report_model_quality(store, series.limit(0))
+    assert predictions.read_quality_report(store).isEmpty()
 
 
 def test_row_order_and_other_series_do_not_change_a_forecast(series, quick_forecast):
@@ -283,6 +315,7 @@ def test_the_pooled_model_copes_with_hardly_any_history(spark, counts, predicted
         (forecasts.forecast_backtest, 3),
         (forecasts.forecast_skill, 1),
         (dashboard.tree_model_scoreboard, 2),
+        (dashboard.forecast_dashboard, 1),
         (forecasts.multi_year_forecast, 5),
         (forecasts.pooled_city_forecast, 20),
         (forecasts.forecast_tuning, 20),

@@ -27,7 +27,8 @@ from havenmart.plans.warehouse import (
     row_counts,
 )
 from havenmart.queries.common import staged_attacks
-from havenmart.queries.warehouse import built_warehouse
+from havenmart.queries.dashboard import dashboard_refresh
+from havenmart.queries.warehouse import built_warehouse, star_breakdown
 from havenmart.runtime import small_frame
 from havenmart.sources.store import MissingTable
 from tests.support import assert_rows, incident, price, rows_of, table
@@ -185,3 +186,34 @@ def test_reports_read_predictions_of_older_generations(spark):
     assert shown == [None, 70.0, 80.0]
     scoreboard = reports.model_scoreboard(bare, {"x": "x_accuracy", "y": "y_accuracy"})
     assert rows_of(scoreboard) == [("x", 2, 2, 1.0, 0.0, 0.0), ("y", 2, 0, 0.0, 0.0, 0.0)]
+
+
+def test_a_fact_without_one_of_its_dimensions_is_refused(built):
+    tables = built.release()
+    built.publish_only({})
+    with pytest.raises(MissingTable, match="without dim_economy"):
+        publish_checked(built, {name: tables[name] for name in tables if name != "dim_economy"})
+    assert not built.release()
+
+
+@pytest.mark.parametrize("query", [dashboard_refresh, star_breakdown])
+def test_reports_are_served_from_a_whole_warehouse(spark, small_data, store, monkeypatch, query):
+    monkeypatch.setattr("havenmart.queries.warehouse.new_store", lambda _: store)
+    query(spark, small_data)
+    assert set(WAREHOUSE_TABLES) <= set(store.release())
+    assert spark.sql("SELECT count(economy_id) FROM fact_attacks").first()[0] > 0
+
+
+def test_the_forecast_page_ranks_the_stored_predictions(spark, store):
+    assert dashboard.refresh_forecast_page(store).isEmpty()
+    assert store.read(dashboard.TOP_RISK_EXTRACT).isEmpty()
+    rows = [(f"C{n:02}", 2020 - n, n // 2 * 1.0, n // 2 * 1.0, 50.0, "XGBoost") for n in range(12)]
+    schema = (
+        "country_name string, prediction_year bigint, predicted_attacks double, "
+        "risk_score double, winner_accuracy double, model_used string"
+    )
+    store.replace(PREDICTIONS, small_frame(spark, rows, schema))
+    ranked = enumerate(sorted(rows, key=lambda row: (-row[2], row[0])), 1)
+    expected = [(*row, rank, rank <= 10, rank == 12, 2010) for rank, row in ranked]
+    assert_rows(dashboard.refresh_forecast_page(store), expected)
+    assert_rows(store.read(dashboard.TOP_RISK_EXTRACT), expected[:10])
