@@ -64,6 +64,7 @@ _ARGUMENTS = {
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--redo": {"action": "store_true", "help": "also repeat the tasks that have succeeded"},
     "--corrected": {"action": "store_true", "help": "include the merged corrections"},
+    "--typed": {"action": "store_true", "help": "store further CSV columns with their types"},
     "--tuned": {"action": "store_true", "help": "search for the models' settings first"},
     "--overwrite": {"action": "store_true", "help": "allow live data to be replaced"},
     "stream": {"choices": _STREAMS},
@@ -76,15 +77,18 @@ _ARGUMENTS = {
 
 def daily(spark: SparkSession, given: Arguments) -> None:
     """Load both sources, rebuild the warehouse and forecast; resumes a stopped run."""
-    run_daily_refresh(spark, given.lake, given.replies, given.store, _day(given), given.redo)
+    folders = given.lake, given.replies, given.store
+    run_daily_refresh(spark, *folders, _day(given), given.redo, given.typed)
 
 
 def build(spark: SparkSession, given: Arguments) -> int:
     """Rebuild the warehouse from the stored raw tables, unless their ids or dates are bad."""
     store = TableStore(spark, given.store)
     raw = store.read_all([ingest.RAW_INCIDENTS, ingest.RAW_PRICES])
-    incidents = _loaded_register(store).read() if given.corrected else raw[ingest.RAW_INCIDENTS]
-    screening = rebuild_if_clean(store, incidents, raw[ingest.RAW_PRICES])
+    if given.corrected:
+        screening = register.build_corrected(store)
+    else:
+        screening = rebuild_if_clean(store, *raw.values())
     print(screening)
     return 0 if screening.published else 1
 
@@ -121,12 +125,15 @@ def merge_updates(spark: SparkSession, given: Arguments) -> None:
     store = TableStore(spark, given.store)
     delivery = spark.read.schema(SCHEMAS["incident_updates"]).parquet(given.delivery)
     register.validate_updates(store, delivery)
-    _loaded_register(store).merge(store.read(register.ACCEPTED_UPDATES))
+    register.IncidentRegister(store).merge(store.read(register.ACCEPTED_UPDATES))
 
 
 def merge_prices(spark: SparkSession, given: Arguments) -> None:
-    """Merge newly landed price replies into the raw price table."""
-    ingest.merge_prices(TableStore(spark, given.store), read_landed_replies(spark, given.replies))
+    """Merge newly landed price replies into the raw price table and the live mart."""
+    store = TableStore(spark, given.store)
+    ingest.merge_prices(store, read_landed_replies(spark, given.replies))
+    if (incidents := register.IncidentRegister(store)).exists():
+        incidents.catch_up()
 
 
 def follow(spark: SparkSession, given: Arguments) -> None:
@@ -139,7 +146,7 @@ def follow(spark: SparkSession, given: Arguments) -> None:
         announce_new_files(spark, given.files_in, given.feed)
         start = partial(start, lake=given.files_in)
     elif start is follow_updates:
-        _loaded_register(store)
+        register.IncidentRegister(store).catch_up()
     checkpoint = store.stream_checkpoints / given.stream
     stream = start(store, read_feed(spark, given.feed, schema), checkpoint, given.every)
     while not stream.awaitTermination(_SECONDS_BETWEEN_LISTINGS):
@@ -149,8 +156,9 @@ def follow(spark: SparkSession, given: Arguments) -> None:
 
 def back_up(spark: SparkSession, given: Arguments) -> int:
     """Export the tables as CSV and copy the raw files, under a date; fails if a table did."""
-    report = backup.back_up_tables(TableStore(spark, given.store), given.backups, _day(given))
-    copies = backup.back_up_raw_files(spark, given.lake, given.backups, _day(given))
+    store = TableStore(spark, given.store)
+    report = backup.back_up_tables(store, given.backups, _day(given))
+    copies = backup.back_up_raw_files(spark, given.lake, given.backups, _day(given), store)
     _show(report)
     print(f"{copies.count()} raw files copied")
     return 0 if report.where(report.status == FAILED).isEmpty() else 1
@@ -197,7 +205,7 @@ def query(spark: SparkSession, given: Arguments) -> None:
 
 
 _COMMANDS: dict[Command, str] = {
-    daily: "--store --lake --replies --date --redo",
+    daily: "--store --lake --replies --date --redo --typed",
     build: "--store --corrected",
     forecast: "--store --tuned",
     evaluate: "--store",
@@ -220,14 +228,6 @@ def _day(given: Arguments) -> date:
     return given.date or utc_now().date()
 
 
-def _loaded_register(store: TableStore) -> register.IncidentRegister:
-    """The store's register, started from the raw tables if it is new and they exist."""
-    incidents = register.IncidentRegister(store)
-    if not incidents.exists() and ingest.RAW_INCIDENTS in store:
-        incidents.load(*store.read_all([ingest.RAW_INCIDENTS, ingest.RAW_PRICES]).values())
-    return incidents
-
-
 def _show(result: DataFrame) -> None:
     result.show(_ROWS_SHOWN, truncate=False)
 

@@ -74,5 +74,19 @@ def look_up(
     return _salted(rows, spread_by).join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
+def having_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, without shuffling the others.
+
+    They are first sifted through a Bloom filter of ``BROADCAST_ROWS`` 64-bit words at most, which
+    can be broadcast however many keys are wanted. At a million keys, one other row in 100 passes.
+    """
+    hashed = f"xxhash64(`{key}`)"
+    word = F.expr(f"pmod({hashed} >> 12, {BROADCAST_ROWS})")
+    bits = F.expr(f"(1L << int({hashed} & 63)) | (1L << int(({hashed} >> 6) & 63))")
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi").join(wanted, key, "left_semi")
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64(`{spread_by}`), {_SALTS}))"))

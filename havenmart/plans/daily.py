@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from havenmart.operators.outcomes import DAILY_TASKS, FAILED, SUCCESS, task_progress
+from havenmart.operators.outcomes import DAILY_TASKS, FAILED, SUCCESS
 from havenmart.plans import ingest
 from havenmart.plans.audit import AUDIT_LOG, Outcome, record_outcome
 from havenmart.plans.predictions import refresh_predictions, stored_series
@@ -30,14 +31,16 @@ def run_daily_refresh(
     output: PathLike,
     run_date: date,
     redo: bool = False,
+    typed: bool = False,
 ) -> TableStore:
     """Run the job for one date, or resume it, and return the store that holds its tables.
 
     ``lake`` is the raw bucket and ``replies`` the folder of landed price replies. Tasks that
-    have succeeded for this date are skipped unless ``redo`` is set.
+    have succeeded for this date are skipped unless ``redo`` is set. With ``typed``, the files'
+    further columns are stored as typed columns.
     """
     store = TableStore(spark, output)
-    DailyRun(store, lake, replies, run_date).start(redo)
+    DailyRun(store, lake, replies, run_date, typed=typed).start(redo)
     return store
 
 
@@ -54,6 +57,7 @@ class DailyRun:
     replies: PathLike
     run_date: date
     workflow: str = WORKFLOW
+    typed: bool = False
 
     def start(self, redo: bool = False) -> None:
         """Do the open tasks. A failure is logged and raised, and the tasks after it do not run."""
@@ -63,7 +67,7 @@ class DailyRun:
         self._attempt(tries, self.train_risk_model)
 
     def load_incidents(self) -> None:
-        ingest.load_incidents(self.store, self.lake)
+        ingest.load_incidents(self.store, self.lake, self.typed)
 
     def load_prices(self) -> None:
         ingest.load_prices(self.store, self.replies)
@@ -76,16 +80,27 @@ class DailyRun:
         refresh_predictions(self.store, stored_series(self.store))
 
     def _open_tasks(self, redo: bool) -> dict[str, int]:
-        """The tasks to do, each with the number of its coming attempt."""
-        progress = []
-        if AUDIT_LOG in self.store:
-            this_run = self.store.read(AUDIT_LOG).where(
-                (F.col("dag_id") == self.workflow) & (F.to_date("execution_date") == self.run_date)
-            )
-            progress = task_progress(this_run).collect()
-        if not progress:
+        """The tasks to do, each with the number of its coming attempt.
+
+        A task is done if its latest attempt succeeded and came after those of the tasks before it.
+        """
+        if AUDIT_LOG not in self.store:
             return dict.fromkeys(DAILY_TASKS, 1)
-        return {task.task_id: task.next_try for task in progress if redo or task.state != "done"}
+        this_run = self.store.read(AUDIT_LOG).where(
+            (F.col("dag_id") == self.workflow) & (F.to_date("execution_date") == self.run_date)
+        )
+        latest = this_run.groupBy("task_id").agg(
+            F.max("try_number"), F.max("log_id"), F.max_by("status", "log_id")
+        )
+        tries, done_at = {}, {}
+        for task, tried, log_id, status in latest.collect():
+            tries[task] = tried
+            if status == SUCCESS and not redo:
+                done_at[task] = log_id
+        for task, needed in DAILY_TASKS.items():
+            if any(done_at.get(before, math.inf) > done_at.get(task, 0) for before in needed):
+                done_at.pop(task, None)
+        return {task: tries.get(task, 0) + 1 for task in DAILY_TASKS if task not in done_at}
 
     def _attempt(self, tries: dict[str, int], *tasks: Callable[[], None]) -> None:
         """Run those of some independent tasks that are open, and audit each."""

@@ -6,7 +6,9 @@ updates that have since been accepted. Readers get the second laid over the firs
 to time it is folded in.
 
 Every row keeps the version that wrote it, and a withdrawal stays as a row. An update is accepted
-only if it is newer, so deliveries may come in any order and any number of times.
+only if it is newer, so deliveries may come in any order and any number of times. Corrections
+also outlive a reload: the register knows which raw tables it came from, and when the store has newer
+ones, its corrections are laid over those.
 """
 
 from __future__ import annotations
@@ -22,11 +24,14 @@ from havenmart.operators.changes import (
     overlay_updates,
     winning_updates,
 )
+from havenmart.operators.groups import having_keys
 from havenmart.operators.mart import adjust_risk_mart, annual_prices, risk_mart, security_metrics
 from havenmart.operators.quality import with_broken_rules
 from havenmart.operators.staging import located, stage_attacks, stage_economy
+from havenmart.plans.ingest import RAW_INCIDENTS, RAW_PRICES
+from havenmart.plans.warehouse import Screening, rebuild_if_clean
 from havenmart.sources.inputs import INCIDENT_COLUMNS, SCHEMAS
-from havenmart.sources.store import TableFiles, TableStore
+from havenmart.sources.store import Release, TableFiles, TableStore
 
 SETTLED = "incident_register"
 RECENT = "incident_register_recent"
@@ -36,6 +41,11 @@ LIVE_PRICES = "live_risk_mart_prices"
 ACCEPTED_UPDATES = "accepted_updates"
 QUARANTINED_UPDATES = "quarantined_updates"
 
+# The versions of the raw tables that the register was last built on stay in the store by these names.
+_BASES = {RAW_INCIDENTS: "incident_register_base", RAW_PRICES: "live_risk_mart_price_base"}
+# What the mart does not look at, and so an update of it need not read.
+_UNCOUNTED = ("nwound", "attacktype1_txt", "targtype1_txt", "gname", "weaptype1_txt", "summary")
+
 _SCHEMA = SCHEMAS["incident_updates"]
 _COLUMNS = ("update_id", "changed_at", "withdrawn", *INCIDENT_COLUMNS)
 
@@ -72,15 +82,19 @@ class IncidentRegister:
 
     def load(self, raw_incidents: DataFrame, raw_prices: DataFrame | None = None) -> None:
         """Start afresh from a full release, which every update will count as newer than."""
-        tables = {SETTLED: as_unversioned(raw_incidents)}
-        if raw_prices is not None:
-            tables[LIVE_PRICES] = annual_prices(stage_economy(raw_prices))
-        elif LIVE_PRICES in self.store:
-            tables[LIVE_PRICES] = self.store.read(LIVE_PRICES)
-        if LIVE_PRICES in tables:
-            tables[LIVE_MART] = _full_mart(tables[SETTLED], tables[LIVE_PRICES])
-        nothing_recent = TableFiles(tables[SETTLED].schema, ())
-        self.store.publish(self.store.write_all(tables) | {RECENT: nothing_recent})
+        self._rebuild(self.store.release(), as_unversioned(raw_incidents), None, raw_prices)
+
+    def catch_up(self) -> None:
+        """Move register and live mart onto the store's raw tables, if those have been replaced."""
+        release = self.store.release()
+        raw_prices = self.store.open(release[RAW_PRICES]) if RAW_PRICES in release else None
+        if _is_replaced(release, RAW_INCIDENTS):
+            self._rebuild(release, *self._tables(release), raw_prices)
+        elif _is_replaced(release, RAW_PRICES):
+            prices = annual_prices(stage_economy(raw_prices))
+            mart = _full_mart(overlay_updates(*self._tables(release)), prices)
+            written = self.store.write_all({LIVE_PRICES: prices, LIVE_MART: mart})
+            self.store.publish(written | _bases(release))
 
     def read(self) -> DataFrame:
         """The incidents that stand, each with the ``update_id`` and ``changed_at`` behind it."""
@@ -91,6 +105,7 @@ class IncidentRegister:
 
         Updates that name no incident are set aside in ``updates_without_id``.
         """
+        self.catch_up()
         settled, recent = self._tables()
         delivery = delivery.select(*_COLUMNS)
         unkeyed = delivery.where("eventid IS NULL").distinct()
@@ -120,7 +135,7 @@ class IncidentRegister:
 
     def _write_mart(self, settled: DataFrame, recent: DataFrame, news: DataFrame) -> TableFiles:
         """The live mart with the newly accepted updates counted in place of what they supersede."""
-        superseded = winning_updates(settled.union(recent).join(news, "eventid", "left_semi"))
+        superseded = superseded_rows(settled.union(recent), news)
         mart, prices = self.store.read_all([LIVE_MART, LIVE_PRICES]).values()
         adjusted = adjust_risk_mart(mart, prices, _counted(superseded), _counted(news))
         files = self.store.write(LIVE_MART, adjusted)
@@ -129,10 +144,56 @@ class IncidentRegister:
         merged = overlay_updates(settled, recent.unionByName(news))
         return self.store.write(LIVE_MART, _full_mart(merged, prices))
 
-    def _tables(self) -> tuple[DataFrame, DataFrame]:
-        """The settled and the recent table, from one release."""
-        tables = self.store.read_all([SETTLED, RECENT], or_empty=_SCHEMA)
-        return tables[SETTLED], tables[RECENT]
+    def _rebuild(
+        self,
+        release: Release,
+        settled: DataFrame,
+        corrections: DataFrame | None,
+        raw_prices: DataFrame | None,
+    ) -> None:
+        tables, standing = {SETTLED: settled}, settled
+        if corrections is not None:
+            tables[RECENT] = winning_updates(corrections)
+            standing = overlay_updates(settled, corrections)
+        if raw_prices is not None:
+            tables[LIVE_PRICES] = annual_prices(stage_economy(raw_prices))
+        elif LIVE_PRICES in release:
+            tables[LIVE_PRICES] = self.store.open(release[LIVE_PRICES])
+        if LIVE_PRICES in tables:
+            tables[LIVE_MART] = _full_mart(standing, tables[LIVE_PRICES])
+        nothing_recent = {RECENT: TableFiles(settled.schema, ())}
+        self.store.publish(nothing_recent | self.store.write_all(tables) | _bases(release))
+
+    def _tables(self, release: Release | None = None) -> tuple[DataFrame, DataFrame]:
+        """The settled and the recent rows; after a reload, the new rows and all corrections."""
+        release = self.store.release() if release is None else release
+        settled, recent = self.store.read_all([SETTLED, RECENT], _SCHEMA, release).values()
+        if not _is_replaced(release, RAW_INCIDENTS):
+            return settled, recent
+        corrections = settled.where("update_id IS NOT NULL").union(recent)
+        return as_unversioned(self.store.open(release[RAW_INCIDENTS])), corrections
+
+
+def build_corrected(store: TableStore) -> Screening:
+    """Rebuild the warehouse from the newest raw tables, with all merged corrections applied."""
+    return rebuild_if_clean(store, IncidentRegister(store).read(), store.read(RAW_PRICES))
+
+
+def superseded_rows(rows: DataFrame, news: DataFrame) -> DataFrame:
+    """What the mart has counted for the incidents in ``news``; the other columns are null.
+
+    Only the mart's columns are read, and only the rows of these incidents are shuffled.
+    """
+    latest = winning_updates(having_keys(rows.drop(*_UNCOUNTED), news, "eventid"))
+    return latest.withColumns({c: F.lit(None).cast(rows.schema[c].dataType) for c in _UNCOUNTED})
+
+
+def _bases(release: Release) -> Release:
+    return {base: release[raw] for raw, base in _BASES.items() if raw in release}
+
+
+def _is_replaced(release: Release, raw: str) -> bool:
+    return raw in release and release[raw] != release.get(_BASES[raw])
 
 
 def _counted(rows: DataFrame) -> DataFrame:

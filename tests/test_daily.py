@@ -113,3 +113,23 @@ def test_a_logging_error_is_reported_but_not_raised(store, monkeypatch, caplog):
     )
     audit.record_outcome(store, attempt)
     assert "could not add" in caplog.text
+
+
+def test_a_redo_that_fails_is_resumed_by_the_next_start(store, sources, monkeypatch):
+    monkeypatch.setattr("havenmart.plans.daily.refresh_predictions", lambda *_: None)
+    DailyRun(store, *sources, DAY).start()
+    write_files(sources[0], {"incidents/b.csv": incident_file([incident(1)])})
+
+    def fail(*_):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr("havenmart.plans.daily.build_warehouse", fail)
+        DailyRun(store, *sources, DAY).start(redo=True)
+    DailyRun(store, *sources, DAY).start()
+    assert attempts(store)[6:] == [
+        ("build_models", 2, "FAILED"),
+        ("build_models", 3, "SUCCESS"),
+        ("train_risk_model", 2, "SUCCESS"),
+    ]
+    assert store.read("fact_attacks").count() == len(HISTORY) + 1

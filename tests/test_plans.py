@@ -5,8 +5,12 @@ import re
 import pytest
 
 from havenmart.operators import dimensions, mart
+from havenmart.operators.constraints import FOREIGN_KEYS, PRIMARY_KEYS, key_violations
+from havenmart.plans.register import superseded_rows
+from havenmart.plans.warehouse import STAR_TABLES, warehouse_models
 from havenmart.queries import analysis, audit, dashboard, forecasts, ingest, marts, quality
 from havenmart.queries.common import staged_attacks, staged_economy
+from havenmart.sources.inputs import read_input
 
 
 @pytest.fixture
@@ -36,6 +40,30 @@ def test_incidents_are_not_shuffled_to_build_the_fact_or_the_narratives(spark, s
     assert "Exchange" not in plan_of(dimensions.narrative_dimension(attacks))
 
 
+def test_the_small_dimensions_share_a_scan_and_the_key_check_reads_each_table_once(
+    spark, small_data, store, plan_of
+):
+    models = warehouse_models(staged_attacks(spark, small_data), staged_economy(spark, small_data))
+    tables = {name: model() for name, model in models.items()}
+    scanning = [name for name, table in tables.items() if "iyear" in plan_of(table)]
+    assert scanning == ["dim_location", "dim_narrative", "fact_attacks", "mart_risk_analysis"]
+    store.publish(store.write_all(tables))
+    check = plan_of(key_violations(store.read_all(STAR_TABLES), PRIMARY_KEYS, FOREIGN_KEYS))
+    assert (check.count("FileScan"), check.count("Exchange")) == (10, 1)
+
+
+def test_a_mart_update_neither_reads_summaries_nor_shuffles_the_whole_register(
+    spark, small_data, plan_of
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = read_input(session, small_data, "incident_updates")
+    superseded = superseded_rows(rows, session.range(9).toDF("eventid"))
+    assert not re.search("ReadSchema: .*(summary|gname)", plan_of(superseded, "formatted"))
+    below_the_last_shuffle = plan_of(superseded).partition("FileScan")[0].rpartition("Exchange")[2]
+    assert re.search("BroadcastHashJoin .*LeftSemi", below_the_last_shuffle)
+
+
 def test_top_rows_are_cut_in_every_task(spark, small_data, plan_of):
     assert "TakeOrderedAndProject" in plan_of(dashboard.recent_locations(spark, small_data))
     cities = plan_of(analysis.deadliest_cities(spark, small_data))
@@ -46,7 +74,7 @@ def test_each_reply_is_parsed_once_even_under_a_filter(spark, small_data, plan_o
     observations = ingest.price_observations(spark, small_data).where("country = 'Korea'")
     failures = ingest.price_response_check(spark, small_data).where("verdict != 'ok'")
     for filtered in (observations, failures):
-        assert plan_of(filtered, "formatted").count("parseJson") == 1
+        assert plan_of(filtered, "formatted").count("parseJson(concat(") == 1
 
 
 @pytest.mark.parametrize(

@@ -89,3 +89,26 @@ def test_every_update_is_either_accepted_or_quarantined_whole(spark, odd_data, s
     quarantined = store.read(register.QUARANTINED_UPDATES).drop("broken_rules")
     both = store.read(register.ACCEPTED_UPDATES).union(quarantined)
     assert not quarantined.isEmpty() and rows_of(both) == rows_of(updates.distinct())
+
+
+@pytest.mark.parametrize("folded", [False, True])
+def test_corrections_outlive_a_reload_and_the_live_mart_follows_prices(spark, store, folded):
+    def load(name, *rows):
+        store.replace(name, table(spark, name, rows))
+
+    def live_mart():
+        return rows_of(store.read(register.LIVE_MART), "total_attacks", "property_index")
+
+    incidents = IncidentRegister(store, tidy_after=1 if folded else 9)
+    load("raw_incidents", incident(1), incident(2))
+    load("raw_property_index", price("Arden", "2001-Q1", 120.0))
+    incidents.merge(table(spark, "incident_updates", [update(1, 1, nkill=9.0), withdrawal(2, 2)]))
+    load("raw_incidents", incident(1), incident(2), incident(3))
+    assert register.build_corrected(store).published
+    assert rows_of(store.read("fact_attacks"), "event_id", "killed") == [(1, 9.0), (3, 1.0)]
+
+    incidents.merge(table(spark, "incident_updates", [update(3, 4)]))
+    assert live_mart() == [(3, 120.0)]
+    load("raw_property_index", price("Arden", "2001-Q1", 90.0))
+    incidents.catch_up()
+    assert live_mart() == [(3, 90.0)]
