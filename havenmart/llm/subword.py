@@ -36,8 +36,8 @@ class Training:
     in the mean, or the many n-grams of its words would drown it.
     """
 
-    max_examples: int = 6_000
-    max_bytes: int = 24 << 20
+    max_examples: int = 4_000
+    max_bytes: int = 16 << 20
     bucket_bits: int = 18
     dimensions: int = 8
     char_grams: tuple[int, ...] = (2, 3, 4)
