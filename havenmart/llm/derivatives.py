@@ -43,7 +43,8 @@ def derive_records(records: DataFrame) -> DataFrame:
     )
 
     def own_id(warc_type: str) -> Column:
-        return record_id(F.lit(warc_type), *map(F.col, ("source_id", "uri", "date", "block_digest")))
+        source = map(F.col, ("source_id", "uri", "date", "block_digest"))
+        return record_id(F.lit(warc_type), *source)
 
     def record(warc_type: str, content_type: str, **more: Column) -> Column:
         values = {

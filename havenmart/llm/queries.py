@@ -65,7 +65,8 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, and whether its label was kept from the classifier."""
     docs = read_whole_input(spark, data_dir, "documents")
     scored = score_quality(docs, quality_model(spark, data_dir))
-    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+    unseen = held_out(F.col("doc_id")).alias("held_out")
+    return scored.select("doc_id", unseen, "score", "predicted")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

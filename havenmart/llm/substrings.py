@@ -172,7 +172,8 @@ def _match_at_shards(
     stream = partial(_stream_pieces, min_words, sharding)
     matches = reference.mapInArrow(stream, f"piece {_NAME}, spans {_SPANS}")
     placed = pieces.select("stretch", "offset", "piece")
-    by_stretch = gather(salted_join(placed, matches, "piece", F.col("stretch")), "stretch", "offset")
+    matched = salted_join(placed, matches, "piece", F.col("stretch"))
+    by_stretch = gather(matched, "stretch", "offset")
     copies = stretches.select("key", F.col("start").alias("offset"), "stretch")
     return gather(salted_join(copies, by_stretch, "stretch", F.col("key")), "key", "offset")
 

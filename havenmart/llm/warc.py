@@ -47,7 +47,8 @@ def field(head: Column, name: str) -> Column:
 
 def fields(head: Column) -> Column:
     """All (name, value) fields of a WARC or HTTP head in order, repeated ones included."""
-    names, values = (F.regexp_extract_all(head, F.lit(rf"\n([^\s:]++):{_VALUE}"), n) for n in (1, 2))
+    pattern = F.lit(rf"\n([^\s:]++):{_VALUE}")
+    names, values = (F.regexp_extract_all(head, pattern, group) for group in (1, 2))
     return F.zip_with(names, values, lambda n, v: F.struct(n.alias("name"), v.alias("value")))
 
 
@@ -74,7 +75,8 @@ def new_head(values: Mapping[str, Column], block: Column) -> Column:
 
     Line breaks in a value become spaces, so that no value can forge a field.
     """
-    measured = {"WARC-Block-Digest": digest(block), "Content-Length": F.length(block).cast("string")}
+    length = F.length(block).cast("string")
+    measured = {"WARC-Block-Digest": digest(block), "Content-Length": length}
     lines = [
         F.concat(F.lit(f"{name}: "), F.regexp_replace(value, r"[\r\n]\s*", " "))
         for name, value in {**values, **measured}.items()
@@ -89,7 +91,7 @@ def write_archives(
     file_bytes: int = FILE_BYTES,
     level: int = 1,
 ) -> DataFrame:
-    """Add ``records`` to ``folder`` now, as new files of about ``file_bytes``; return their listing.
+    """Add ``records`` to ``folder`` now, as files of about ``file_bytes``; return their listing.
 
     Each record is a gzip member of its own, and records of different ``suffix`` (``warc.gz`` by
     default) go to different files. Tasks write drafts, and only those of tasks that succeeded are

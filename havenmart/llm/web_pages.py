@@ -132,4 +132,4 @@ def _decode(body: bytes, media_type: str) -> str:
         content.encode()
     except (LookupError, UnicodeError):
         content = body.decode("utf-8", "replace")
-    return content.removeprefix("﻿")
+    return content.removeprefix("\N{BYTE ORDER MARK}")

@@ -48,7 +48,8 @@ def test_every_shared_window_is_found_and_nothing_else(spark, broadcast_rows):
     items = [*enumerate(map(text_of, texts)), (None, "without ANY id"), (50, None), (51, "?")]
     rows = [(0, text_of(prose(99, 20_000), texts[15])), *ODD_DOCUMENTS]
     for doc_id in range(1, 150):
-        pieces = [text[draw.randint(0, 1) :][: draw.randint(10, 30)] for text in draw.sample(texts, 3)]
+        quoted = draw.sample(texts, 3)
+        pieces = [text[draw.randint(0, 1) :][: draw.randint(10, 30)] for text in quoted]
         text = text_of(pieces[0], draw.choices("ab", k=draw.randint(0, 60)), *pieces[1:])
         rows.append((doc_id, text.replace("a", "A").replace(" ", draw.choice([" ", "_", ",\n"]))))
     report = find_contamination(

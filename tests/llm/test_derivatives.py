@@ -1,4 +1,4 @@
-"""Web archives and their derivatives. The crawl, damaged parts included, is made up for the test."""
+"""Web archives and their derivatives. The crawl and its damage are made up for the test."""
 
 import base64
 import gzip
@@ -62,9 +62,11 @@ def test_markup_that_never_closes_takes_linear_time(opening):
 
 def test_transfer_and_content_encodings_and_charsets_are_undone():
     packed = gzip.compress("<p>señor".encode("iso-8859-1"))
-    chunked = b"".join(b"%x\r\n%b\r\n" % (len(part), part) for part in (packed[:9], packed[9:], b""))
+    parts = packed[:9], packed[9:], b""
+    chunked = b"".join(b"%x\r\n%b\r\n" % (len(part), part) for part in parts)
     headers = ["Transfer-Encoding: chunked", "Content-Encoding: gzip"]
-    assert read_response(http(chunked, *headers, "Content-Type: text/html; charset=latin1")).text == "señor"
+    latin = "Content-Type: text/html; charset=latin1"
+    assert read_response(http(chunked, *headers, latin)).text == "señor"
     assert read_response(http(b'<meta charset="no-such">ok')).text == "ok"
     assert read_response(http(packed[:-9], headers[1])).problem
 

@@ -21,7 +21,8 @@ def test_every_window_gives_its_rightmost_minimum(spark, gram, window):
         grams = [tuple(words[i : i + gram]) for i in range(max(len(words) - gram + 1, bool(words)))]
         assert len(set(zip(grams, hashes, strict=True))) == len(set(grams)) == len(set(hashes))
         places = range(len(hashes))
-        windows = [places[i : i + window] for i in range(max(len(places) - window + 1, bool(words)))]
+        firsts = range(max(len(places) - window + 1, bool(words)))
+        windows = [places[first : first + window] for first in firsts]
         chosen = {min(span, key=lambda place: (hashes[place], -place)) for span in windows}
         assert list(map(tuple, found)) == [(place, hashes[place]) for place in sorted(chosen)]
 
@@ -46,12 +47,14 @@ def test_likeness_follows_the_shared_text(spark):
         (None, "word"),
     ]
     alike = likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))
-    found = [row[0] for row in small_frame(spark, rows, "a string, b string").select(alike).collect()]
+    pairs = small_frame(spark, rows, "a string, b string")
+    found = [row[0] for row in pairs.select(alike).collect()]
     assert found == [1.0, pytest.approx(0.5, abs=0.07), 0.0, 1.0, 0.0]
 
 
 def test_odd_and_long_documents_are_fingerprinted_whole_without_python(spark, capsys):
-    result = fingerprint_documents(documents(spark, [*ODD_DOCUMENTS, (1, text_of(prose(1, 200_000)))]))
+    long = (1, text_of(prose(1, 200_000)))
+    result = fingerprint_documents(documents(spark, [*ODD_DOCUMENTS, long]))
     rows = result.select("doc_id", F.array_max("fingerprint.position")).collect()
     last = dict(rows)
     assert len(rows) == len(ODD_DOCUMENTS) + 1 and last[1] >= 200_000 - 11

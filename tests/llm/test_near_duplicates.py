@@ -64,7 +64,8 @@ def test_classes_are_the_components_of_all_similar_pairs(spark, block_shingles):
     # Exactly at the threshold, and just below it.
     texts += [text_of(prose(5, n)) for n in (104, 84)] + [text_of(prose(6, n)) for n in (104, 83)]
     rows = [*enumerate(texts), *ODD_DOCUMENTS]
-    result = near_duplicate_classes(documents(spark, rows), Similarity(block_shingles=block_shingles))
+    similarity = Similarity(block_shingles=block_shingles)
+    result = near_duplicate_classes(documents(spark, rows), similarity)
     assert counted(result, *result.columns) == Counter(classes_plainly(rows))
 
 

@@ -49,7 +49,8 @@ def test_held_out_documents_are_judged_rightly(docs, model):
 
 def test_neither_held_out_labels_nor_row_order_change_the_model(spark, docs, model):
     flipped = [(i, label ^ (zlib.crc32(str(i).encode()) % 3 == 1)) for i, label in LABELS]
-    other = fit_quality(docs.repartition(5), labels(spark, ODD_LABELS * 2 + flipped[::-1]), TRAINING)
+    reordered = labels(spark, ODD_LABELS * 2 + flipped[::-1])
+    other = fit_quality(docs.repartition(5), reordered, TRAINING)
     assert np.array_equal(other.embeddings, model.embeddings)
 
 

@@ -45,4 +45,5 @@ def test_secrets_are_counted_as_the_patterns_say(spark, sample_data):
     connection = duckdb.connect()
     connection.read_parquet(f"{sample_data}/documents.parquet").create_view("documents")
     expected = connection.sql(queries_sql.SECRET_COUNTS)
-    assert_rows(queries.secret_scan(spark, sample_data).select(expected.columns), expected.fetchall())
+    counts = queries.secret_scan(spark, sample_data).select(expected.columns)
+    assert_rows(counts, expected.fetchall())
