@@ -100,7 +100,7 @@ def predict_count(ensemble: Column, inputs: Column) -> Column:
 
 
 def _as_count(log_count: Column) -> Column:
-    """A count beyond its bounds becomes the nearest hundredth within, which rounding keeps there."""
+    """A count beyond its bounds becomes the nearest hundredth within, safe from rounding."""
     return (
         F.when(log_count < F.col("log_floor"), F.ceil(100 * F.expm1("log_floor")) / 100)
         .when(log_count > F.col("log_ceiling"), F.floor(100 * F.expm1("log_ceiling")) / 100)

@@ -45,8 +45,8 @@ def refresh_forecast_page(store: TableStore) -> DataFrame:
     Nothing is fitted. Without predictions both extracts are empty.
     """
     predictions = read_predictions(store)
-    shown = [name for name in (*reports.ACCURACY_NAMES, "model_used") if name in predictions.columns]
-    ranked = reports.risk_ranking(predictions, *shown)
+    details = (*reports.ACCURACY_NAMES, "model_used")
+    ranked = reports.risk_ranking(predictions, *(c for c in details if c in predictions.columns))
     ranking = ranked.selectExpr(
         "* EXCEPT (risk_rank, is_safest, headline_year)",
         "risk_rank",

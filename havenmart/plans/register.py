@@ -6,9 +6,10 @@ updates that have since been accepted. Readers get the second laid over the firs
 to time it is folded in.
 
 Every row keeps the version that wrote it, and a withdrawal stays as a row. An update is accepted
-only if it is newer, so deliveries may come in any order and any number of times. Corrections
-also outlive a reload: the register knows which raw tables it came from, and when the store has newer
-ones, its corrections are laid over those.
+only if it is newer, so deliveries may come in any order and any number of times.
+
+Corrections also outlive a reload: the register knows which raw tables it came from, and when the
+store has newer ones, its corrections are laid over those.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ LIVE_PRICES = "live_risk_mart_prices"
 ACCEPTED_UPDATES = "accepted_updates"
 QUARANTINED_UPDATES = "quarantined_updates"
 
-# The versions of the raw tables that the register was last built on stay in the store by these names.
+# The raw tables that the register was last built on stay in the store under these names.
 _BASES = {RAW_INCIDENTS: "incident_register_base", RAW_PRICES: "live_risk_mart_price_base"}
 # What the mart does not look at, and so an update of it need not read.
 _UNCOUNTED = ("nwound", "attacktype1_txt", "targtype1_txt", "gname", "weaptype1_txt", "summary")

@@ -185,7 +185,8 @@ def _pieces(file: Location, start: int, stop: int | None, limit: int) -> Iterato
             if not data:
                 yield {}, 0, [f"a runaway record from byte {start} to byte {stop}"]
                 return
-            yield _tokenise(data.decode(ENCODING).encode(), header, _only_blank_lines(source, start))
+            holds_header = _only_blank_lines(source, start)
+            yield _tokenise(data.decode(ENCODING).encode(), header, holds_header)
             start += len(data)
 
 

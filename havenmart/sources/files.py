@@ -185,7 +185,8 @@ def replace_folder(spark: SparkSession, target: Location, draft: Location) -> No
         (target / COMPLETE_MARKER).move_to(archive / COMPLETE_MARKER)
     if target.exists():
         move_files(list_files(spark, target), target, archive)
-    move_files(list_files(spark, draft).where(F.col("object_key") != COMPLETE_MARKER), draft, target)
+    contents = list_files(spark, draft).where(F.col("object_key") != COMPLETE_MARKER)
+    move_files(contents, draft, target)
     (draft / COMPLETE_MARKER).move_to(target / COMPLETE_MARKER)
 
 

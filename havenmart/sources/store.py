@@ -191,7 +191,7 @@ class TableStore:
         return sorted((self.root / folder).uri for folder in written if folder not in used)
 
     def _merge_newest_folders(self, name: str) -> None:
-        """If a table has too many folders, rewrite its newer half and older ones that are no larger.
+        """Of too many folders, rewrite the newer half, and older ones that are no larger.
 
         Sizes then fall geometrically, so a row is rewritten only a few times in its life.
         """

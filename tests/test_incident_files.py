@@ -149,8 +149,8 @@ def test_a_quote_that_never_closes_is_set_aside_by_its_place(spark, tmp_path):
 
 
 def test_further_columns_are_stored_with_their_types_under_free_names(spark, store, tmp_path):
-    first = {"n": "+07", "x": "1", "Desk": " a", "desk": "NA", "CITY": "2", "kept": "k", "a.`b": "3"}
-    second = {"x": "2.5e1", "reason": "r"}
+    first = {"n": "+07", "x": "1", "Desk": " a", "desk": "NA", "CITY": "2", "a.`b": "3"}
+    second = {"x": "2.5e1", "reason": "r", "kept": "k"}
     files = {
         f"incidents/{eventid}.csv": incident_file([incident(eventid) | more], ["eventid", *more])
         for eventid, more in enumerate([first, second])
@@ -158,7 +158,10 @@ def test_further_columns_are_stored_with_their_types_under_free_names(spark, sto
     load_incidents(store, write_files(tmp_path / "lake", files), typed=True)
     store.register_views()
     asked = spark.sql("SELECT eventid, n, x, Desk, desk_2, CITY_2, reason_2 FROM raw_incidents")
-    assert rows_of(asked) == [(0, 7, 1.0, " a", None, 2, None), (1, None, 25.0, None, None, None, "r")]
+    assert rows_of(asked) == [
+        (0, 7, 1.0, " a", None, 2, None),
+        (1, None, 25.0, None, None, None, "r"),
+    ]
     values = extra_values(store.read(RAW_INCIDENTS))
     assert values.count() == 2 * len(first | second)
     assert ("incidents/0.csv", 0, "a.`b", "bigint", 3, None, None) in rows_of(values)

@@ -133,7 +133,8 @@ def test_deep_trees_are_dealt_out_and_flat_folders_come_in_batches(spark, tmp_pa
     listing = list_files(spark, write_files(tmp_path / "tree", tree), folders_per_task=1)
     assert dict(listing.collect()) == {key: len(content) for key, content in tree.items()}
 
-    flat = locate(spark, write_files(tmp_path / "flat", dict.fromkeys(map(str, range(10_050)), b"")))
+    many = dict.fromkeys(map(str, range(10_050)), b"")
+    flat = locate(spark, write_files(tmp_path / "flat", many))
     start = pa.record_batch({"object_key": [""], "size_bytes": pa.nulls(1, pa.int64())})
     assert list(map(len, walk_folders(flat, 0, [start]))) == [10_000, 50]
 
