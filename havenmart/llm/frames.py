@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from havenmart.operators.groups import BROADCAST_ROWS
@@ -40,19 +41,25 @@ def nested(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"))
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def settle(frame: DataFrame) -> DataFrame:
     """Materialize ``frame``, and have Spark free the shuffle files that led to it at once.
 
     Nothing can need them again, but they would stay on disk until the next garbage collection.
     """
-    settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, True)
-    try:
-        # The setting is read when a DataFrame is made.
+    # The setting is read when a DataFrame is made.
+    with session_setting(frame.sparkSession, _SHUFFLE_CLEANUP, True):
         frame = frame.select("*")
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
     return materialize(frame)
 
 

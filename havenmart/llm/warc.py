@@ -7,19 +7,17 @@ Heads are read and built with column expressions; tasks only frame and compress.
 from __future__ import annotations
 
 import gzip
-import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import ExitStack
 from functools import partial
-from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from havenmart.llm.frames import let
+from havenmart.llm.frames import let, session_setting
 from havenmart.runtime import materialize, unique_stamp
 from havenmart.sources.files import LISTING_SCHEMA, spread_by_size
 from havenmart.sources.locations import Location, PathLike, locate
@@ -30,7 +28,12 @@ FILE_BYTES = 128 << 20
 _READ_SCHEMA = "object_key string, head string, block binary, problem string"
 _READ_TYPES = (pa.string(), pa.string(), pa.binary(), pa.string())
 _BATCH_BYTES = 4 << 20
-_MAX_LINE_BYTES = 16 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# The input that is left at the end of a gzip member gets copied, so it is fed in small pieces.
+_PIECE_BYTES = 16 << 10
+_MAX_HEAD_BYTES = 4 << 20
+_HEAD = re.compile(rb"[\r\n]*+((?:(?!\r\n)[^\n]++\n)*+)(\r?\n)?")
+_LENGTH = re.compile(rb"\n(?i:content-length):[ \t]*(\d+)")
 _BLANK_LINE = b"\r\n\r\n"
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
 _SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -41,8 +44,8 @@ _VALUE = r"[ \t]*+([^\r\n]*+(?:\r?\n[ \t][^\r\n]*+)*+)"
 
 def field(head: Column, name: str) -> Column:
     """The first value of a field in a WARC or HTTP head, in any case; null if missing or empty."""
-    found = F.regexp_extract_all(head, F.lit(rf"\n(?i){re.escape(name)}:{_VALUE}"), 1)
-    return F.get(F.array_remove(found, ""), 0)
+    found = F.regexp_extract(head, rf"\n(?i){re.escape(name)}:{_VALUE}", 1)
+    return F.get(F.array_remove(F.array(found), ""), 0)
 
 
 def fields(head: Column) -> Column:
@@ -101,9 +104,11 @@ def write_archives(
     folder.make_folder()
     drafts = folder.new_draft()
     suffix = F.lit("warc.gz") if suffix is None else suffix
-    framed = records.select(suffix, F.col("head").cast("binary"), "block")
+    framed = records.select(suffix.alias("suffix"), F.col("head").cast("binary"), "block")
     write = partial(_write_drafts, drafts, file_bytes, level)
-    written = materialize(framed.toDF("suffix", "head", "block").mapInArrow(write, LISTING_SCHEMA))
+    # Every Python step before this one holds a batch too, and whole pages make large ones.
+    with session_setting(records.sparkSession, _BATCH_SETTING, _BATCH_BYTES):
+        written = materialize(framed.mapInArrow(write, LISTING_SCHEMA))
 
     def publish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,41 +156,51 @@ def _read_files(folder: Location, batches: Iterable[pa.RecordBatch]) -> Iterator
 
     rows, size = [], 0
     for key in (key for batch in batches for key in batch["object_key"].to_pylist()):
-        with io.BufferedReader((folder / key).open(), 1 << 20) as source:
-            compressed = source.peek(2).startswith(b"\x1f\x8b")
+        with (folder / key).open() as source:
+            pieces = iter(partial(source.read, 1 << 20), b"")
+            compressed = source.read(2) == b"\x1f\x8b"
+            source.seek(0)
             try:
-                for head, block in _records(gzip.open(source) if compressed else source):
+                for head, block in _records(_inflate(pieces) if compressed else pieces):
                     rows.append((key, head, block, None))
                     size += len(head) + len(block)
                     if size >= _BATCH_BYTES:
                         yield as_batch(rows)
                         rows, size = [], 0
-            except (EOFError, ValueError, gzip.BadGzipFile, zlib.error) as error:
+            except (EOFError, ValueError, zlib.error) as error:
                 rows.append((key, None, None, str(error)))
     if rows:
         yield as_batch(rows)
 
 
-def _records(source: BinaryIO) -> Iterator[tuple[str, bytes]]:
-    lines: list[bytes] = []
-    for line in iter(partial(source.readline, _MAX_LINE_BYTES), b""):
-        if line not in (b"\r\n", b"\n"):
-            if not lines and not line.startswith(b"WARC/"):
-                raise ValueError("a record does not begin with its version")
-            lines.append(line)
-        elif lines:
-            head, lines = b"".join(lines).rstrip(b"\r\n"), []
-            if not (length := re.search(rb"\n(?i:content-length):[ \t]*(\d+)", head)):
-                raise ValueError("a record has no length")
-            yield head.decode(errors="replace"), b"".join(_read_exactly(source, int(length[1])))
-    if lines:
-        raise EOFError("the file ends inside a head")
-
-
-def _read_exactly(source: BinaryIO, size: int) -> Iterator[bytes]:
-    """Read in pieces, so that a damaged length cannot claim more memory than the file has."""
-    while size:
-        if not (piece := source.read(min(size, _BATCH_BYTES))):
-            raise EOFError("the file ends inside a block")
-        size -= len(piece)
-        yield piece
+def _inflate(blocks: Iterable[bytes]) -> Iterator[bytes]:
+    """The content of gzip members that lie end to end."""
+    member = None
+    for block in blocks:
+        for start in range(0, len(block), _PIECE_BYTES):
+            piece = block[start : start + _PIECE_BYTES]
+            while piece:
+                member = member or zlib.decompressobj(zlib.MAX_WBITS | 16)
+                yield member.decompress(piece)
+                piece, member = member.unused_data, None if member.eof else member
+    if member:
+        raise EOFError("the file ends inside a gzip member")
+
+
+def _records(pieces: Iterable[bytes]) -> Iterator[tuple[str, bytes]]:
+    pending = bytearray()
+    for piece in pieces:
+        pending += piece
+        while (found := _HEAD.match(pending))[2]:
+            head, length = found[1].rstrip(b"\r\n"), _LENGTH.search(found[1])
+            if not (head.startswith(b"WARC/") and length):
+                raise ValueError("a record lacks its version or its length")
+            end = found.end() + int(length[1])
+            if end > len(pending):
+                break
+            yield head.decode(errors="replace"), bytes(pending[found.end() : end])
+            del pending[:end]
+        if not found[2] and len(pending) > _MAX_HEAD_BYTES:
+            raise ValueError("a head does not end")
+    if pending.strip(b"\r\n"):
+        raise EOFError("the file ends inside a record")

@@ -25,6 +25,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_REFERENCE = re.compile(r"&#?\w++;")
 _CHARSET = re.compile(rb"""charset\s*+=\s*+["']?([\w-]++)""", re.IGNORECASE)
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 _CHUNK = re.compile(rb"\s*+([0-9a-fA-F]++)[^\n]*+\n")
@@ -92,13 +93,15 @@ def read_html(page: str) -> tuple[str, str | None, list[tuple], list[tuple]]:
 
 
 def _plain(pieces: list[str]) -> str:
-    return " ".join(html.unescape("".join(pieces)).split())
+    text = html.unescape("".join(pieces)).strip()
+    # Of all white space only the space is printable, and most text needs no splitting.
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
 def _attributes(source: str) -> dict[str, str]:
     # Only closed references count here: "?a=1&copy=2" is a query, not a copyright sign.
     return {
-        name.lower(): re.sub(r"&#?\w++;", lambda found: html.unescape(found[0]), "".join(values))
+        name.lower(): _REFERENCE.sub(lambda found: html.unescape(found[0]), "".join(values))
         for name, *values in reversed(_ATTRIBUTE.findall(source))
     }
 
