@@ -133,8 +133,8 @@ def read_files(folder: Path) -> dict[str, bytes]:
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection.sql(statement).to_arrow_table()
 
 
