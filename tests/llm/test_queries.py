@@ -1,11 +1,10 @@
 """The corpus entry points on the sample tables, against SQL and held-out labels."""
 
-import duckdb
 import pytest
 
 from havenmart.llm import queries, queries_sql
 from havenmart.sources.inputs import read_whole_input
-from tests.support import assert_rows
+from tests.support import assert_matches_sql
 
 
 @pytest.mark.parametrize(
@@ -18,12 +17,7 @@ from tests.support import assert_rows
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_query_matches_its_statement(spark, sample_data, query, statement):
-    connection = duckdb.connect()
-    for name in ("documents", "benchmark"):
-        connection.read_parquet(f"{sample_data}/{name}.parquet").create_view(name)
-    expected, result = connection.sql(statement), query(spark, sample_data)
-    assert result.columns == expected.columns
-    assert_rows(result, expected.fetchall())
+    assert_matches_sql(query(spark, sample_data), sample_data, statement)
 
 
 def test_quality_is_predicted_for_held_out_documents(spark, sample_data):
@@ -42,8 +36,5 @@ def test_languages_get_their_shares(spark, sample_data):
 
 
 def test_secrets_are_counted_as_the_patterns_say(spark, sample_data):
-    connection = duckdb.connect()
-    connection.read_parquet(f"{sample_data}/documents.parquet").create_view("documents")
-    expected = connection.sql(queries_sql.SECRET_COUNTS)
-    counts = queries.secret_scan(spark, sample_data).select(expected.columns)
-    assert_rows(counts, expected.fetchall())
+    counts = queries.secret_scan(spark, sample_data).drop("base_sha256", "spans", "n_literal")
+    assert_matches_sql(counts, sample_data, queries_sql.SECRET_COUNTS)
