@@ -25,8 +25,8 @@ LANGUAGE_TRAINING = Training(max_examples=2_000, char_grams=(3,), pair_weight=1,
 def language_model(spark: SparkSession, data_dir: str) -> SubwordModel:
     """A classifier of languages, learned from the ``lang`` of the documents in ``labels``."""
     docs = read_whole_input(spark, data_dir, "documents")
-    reviewed = read_whole_input(spark, data_dir, "labels").select("doc_id")
-    labelled = docs.select("doc_id", F.col("lang").alias("label")).join(reviewed, "doc_id", "semi")
+    covered = read_whole_input(spark, data_dir, "labels").select("doc_id")
+    labelled = docs.select("doc_id", F.col("lang").alias("label")).join(covered, "doc_id", "semi")
     return fit_classifier(docs, labelled, training=LANGUAGE_TRAINING)
 
 
