@@ -129,7 +129,7 @@ def _reference_pieces(
         .agg(F.collect_list(entry).alias("wanted"))
     )
     schema = f"stretch {_NAME}, offset int, piece {_NAME}, size int, text string, copies bigint"
-    sources = keyed.join(settle(wanted), "key").dropDuplicates(["key"]).select("text", "wanted")
+    sources = keyed.dropDuplicates(["key"]).join(settle(wanted), "key").select("text", "wanted")
     return settle(sources.mapInArrow(partial(_pieces, min_words), schema))
 
 
