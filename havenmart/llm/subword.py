@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -87,8 +88,8 @@ def fit_classifier(
     sample = _sample(docs, labelled.select("doc_id", "label").where(known), training)
     labels = sample["label"].to_pylist()
     classes = tuple(sorted(set(labels)) if classes is None else classes)
-    bags = list(_bags(sample["text"].combine_chunks(), training))
-    return _descend(bags, [classes.index(label) for label in labels], classes, training)
+    targets = np.array([classes.index(label) for label in labels], np.int64)
+    return _descend(sample["text"].combine_chunks(), targets, classes, training)
 
 
 def _sample(docs: DataFrame, labelled: DataFrame, training: Training) -> pa.Table:
@@ -149,12 +150,12 @@ def _bags(texts: pa.Array, training: Training) -> Iterator[tuple[np.ndarray, np.
 
 
 def _descend(
-    bags: Sequence[tuple[np.ndarray, np.ndarray]],
-    targets: Sequence[int],
-    classes: tuple,
-    training: Training,
+    texts: pa.Array, targets: np.ndarray, classes: tuple, training: Training
 ) -> SubwordModel:
-    """Minimise the cross-entropy one example at a time, at a rate that falls linearly to zero."""
+    """Minimise the cross-entropy one example at a time, at a rate that falls linearly to zero.
+
+    Features are several times the size of their texts, so each epoch makes them anew.
+    """
     random = np.random.default_rng(training.seed)
     size = training.dimensions
     embeddings = np.zeros((1 << training.bucket_bits, size), np.float32)
@@ -162,15 +163,15 @@ def _descend(
     bias = np.zeros(len(classes), np.float32)
     # Seen as one item each, whole vectors are gathered and stored several times faster.
     rows = embeddings.view(f"V{4 * size}").ravel()
-    epochs = max(training.epochs, -(-training.min_updates // max(len(bags), 1))) if bags else 0
-    order = [example for _ in range(epochs) for example in random.permutation(len(bags))]
-    for done, example in enumerate(order):
-        buckets, shares = bags[example]
+    epochs = max(training.epochs, -(-training.min_updates // len(texts))) if len(texts) else 0
+    orders = (random.permutation(len(texts)) for _ in range(epochs))
+    passes = (zip(_bags(texts.take(order), training), targets[order]) for order in orders)
+    for done, ((buckets, shares), target) in enumerate(chain.from_iterable(passes)):
         vectors = rows.take(buckets).view(np.float32).reshape(-1, size)
         hidden = shares @ vectors
         error = _softmax(hidden @ output + bias)
-        error[targets[example]] -= 1
-        error *= training.learning_rate * (1 - done / len(order))
+        error[target] -= 1
+        error *= training.learning_rate * (1 - done / (epochs * len(texts)))
         # The mean of thousands of vectors hardly moves under a plain step. Dividing by the squared
         # norm of the shares moves it equally far for a text of any length.
         vectors -= np.dot(shares[:, None], (output @ error)[None] / max(shares @ shares, 1e-9))
