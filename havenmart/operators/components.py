@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from havenmart.runtime import materialize
 
 REMAINDER_EDGES = 200_000
+# The rows that name a hub are dealt over this many tasks.
+_SALTS = 256
 
 
 def label_components(
@@ -31,11 +33,11 @@ def label_components(
     merges: list[DataFrame] = []
     while edges.count() > remainder_edges:
         merges.append(_lowest_neighbours(edges, seed=len(merges)))
-        edges = _simplified(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1]))
+        edges = _simplified(_follow_hubs(edges, ["a", "b"], merges[-1]))
     kind = edges.schema["a"].dataType.simpleString()
     labels = edges.coalesce(1).mapInArrow(_label_remainder, f"node {kind}, leader {kind}")
     for merge in reversed(merges):
-        labels = _follow(merge, "leader", labels)
+        labels = _follow_hubs(merge, ["leader"], labels)
     return _follow(nodes.withColumn("component", F.col(node)), "component", labels)
 
 
@@ -55,12 +57,26 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(both_ways.groupBy("node").agg(leader))
 
 
-def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _follow(frame: DataFrame, column: str, leaders: DataFrame, *salt: str) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders; a node without one stays."""
-    followed = frame.join(leaders.toDF(column, "_leader"), column, "left")
+    renamed = leaders.select("node", "leader", *salt).toDF(column, "_leader", *salt)
+    followed = frame.join(renamed, [column, *salt], "left")
     return followed.withColumn(column, F.coalesce("_leader", column)).select(*frame.columns)
 
 
+def _follow_hubs(frame: DataFrame, columns: list[str], leaders: DataFrame) -> DataFrame:
+    """``_follow`` for columns in which one node may fill most rows. ``frame`` is read twice.
+
+    Rows are salted, and a node's leader is copied only to the salts that the node has.
+    """
+    salted = frame.withColumn("_salt", F.pmod(F.hash(*frame.columns), F.lit(_SALTS)))
+    wanted = salted.select(F.explode(F.array(*columns)).alias("node"), "_salt").distinct()
+    copies = wanted.join(leaders, "node")
+    for column in columns:
+        salted = _follow(salted, column, copies, "_salt")
+    return salted.drop("_salt")
+
+
 def _label_remainder(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hook each edge's higher root under its lower one until no edge joins two roots."""
     if not (batches := list(batches)):
