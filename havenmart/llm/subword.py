@@ -8,8 +8,10 @@ is fitted by stochastic gradient descent on a bounded sample and applied on the
 
 from __future__ import annotations
 
+import io
+import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import chain
 
@@ -26,6 +28,7 @@ from havenmart.runtime import small_frame
 _FIBONACCI = np.uint32(0x9E3779B1)
 # Features that do not exist, such as n-grams across a space, point at this all-zero row.
 _NOTHING = 0
+_MODEL_SCHEMA = "classes string, training string, arrays binary"
 
 
 @dataclass(frozen=True)
@@ -71,6 +74,21 @@ class SubwordModel:
 
         return classify(text)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, so that later deliveries are scored by the same one."""
+        arrays = io.BytesIO()
+        np.savez(arrays, embeddings=self.embeddings, output=self.output, bias=self.bias)
+        row = json.dumps(self.classes), json.dumps(asdict(self.training)), arrays.getvalue()
+        small_frame(spark, [row], _MODEL_SCHEMA).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SubwordModel:
+        """The model that ``save`` wrote. It is numbers and JSON, so loading it runs no code."""
+        classes, settings, arrays = spark.read.schema(_MODEL_SCHEMA).parquet(folder).first()
+        settings = json.loads(settings)
+        training = Training(**settings | {"char_grams": tuple(settings["char_grams"])})
+        return cls(tuple(json.loads(classes)), training, **np.load(io.BytesIO(arrays)))
+
 
 def fit_classifier(
     docs: DataFrame,

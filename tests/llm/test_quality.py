@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from havenmart.llm.quality import drop_low_quality, fit_quality, held_out, score_quality
-from havenmart.llm.subword import Training
+from havenmart.llm.subword import SubwordModel, Training
 from havenmart.runtime import small_frame
 from tests.llm.corpus import ODD_DOCUMENTS, counted, documents, prose, text_of
 
@@ -72,3 +72,10 @@ def test_without_examples_every_score_is_a_half(spark, docs):
     no_room = fit_quality(docs, labels(spark, LABELS), Training(max_bytes=10))
     for model in (untaught, no_room):
         assert set(counted(score_quality(docs, model), "score", "predicted")) == {(0.5, 1)}
+
+
+def test_a_saved_model_gives_the_same_scores(spark, docs, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded = SubwordModel.load(spark, str(tmp_path / "model"))
+    assert (loaded.classes, loaded.training) == (model.classes, model.training)
+    assert counted(score_quality(docs, loaded), "*") == counted(score_quality(docs, model), "*")
