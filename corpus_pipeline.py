@@ -7,6 +7,10 @@ repeated rows, extra columns and an empty table, with the results that its opera
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +20,9 @@ from havenmart.llm.mixing import mix_documents
 from havenmart.llm.near_duplicates import drop_near_duplicates
 from havenmart.llm.quality import drop_low_quality
 from havenmart.llm.queries import LANGUAGE_MIXTURE, language_model, quality_model
-from havenmart.runtime import scratch_folder
+from havenmart.runtime import SESSION_SETTINGS, scratch_folder
 from havenmart.sources.inputs import read_whole_input
+from havenmart.sources.store import TableStore
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +67,46 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def run_into(store: TableStore, sf_dir: str) -> DataFrame:
+    """Like ``run``, but each stage's result is a table of ``store``, which outlives the session.
+
+    A table appears whole or not at all, and a stage that has its table is not run again. So a
+    second call goes on where a failed one stopped, and another input needs another store.
+    """
+    docs = read_whole_input(store.spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if name not in store:
+            store.replace(name, stage(store.spark, docs, sf_dir))
+        docs = store.read(name)
+    return docs
+
+
+def stage_yields(store: TableStore, sf_dir: str) -> DataFrame:
+    """How many documents and bytes of text the input had, and each stage of ``run_into`` left."""
+    tables = {"input": read_whole_input(store.spark, sf_dir, "documents")}
+    tables |= {name: store.read(name) for name, _ in STAGES}
+    n_bytes = F.zeroifnull(F.sum(F.octet_length("text"))).alias("n_bytes")
+    n_documents = F.count("*").alias("n_documents")
+    totals = (
+        docs.agg(F.lit(step).alias("step"), F.lit(name).alias("stage"), n_documents, n_bytes)
+        for step, (name, docs) in enumerate(tables.items())
+    )
+    return reduce(DataFrame.union, totals).orderBy("step")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Prepare a training mix, or go on with an unfinished one, and show what each stage left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--store", required=True, help="folder for the tables of this corpus")
+    given = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus").config(map=SESSION_SETTINGS).getOrCreate()
+    store = TableStore(spark, given.store)
+    run_into(store, given.data)
+    stage_yields(store, given.data).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -51,3 +52,24 @@ def test_empty_tables_give_an_empty_mix(spark, small_data, tmp_path):
         schema = pq.read_schema(Path(small_data) / f"{name}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_failed_run_goes_on_with_the_stage_that_failed(store, small_data, monkeypatch):
+    calls = []
+
+    def shorten(spark, docs, sf_dir):
+        calls.append("shorten")
+        return docs.withColumn("text", F.lit("né"))
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("fail_once")
+        mended = F.lit(calls.count("fail_once") > 1) | F.isnull("doc_id")
+        return docs.where(F.assert_true(mended, "made-up failure").isNull()).limit(7)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("short", shorten), ("few", fail_once)])
+    with pytest.raises(Exception, match="made-up failure"):
+        corpus_pipeline.run_into(store, small_data)
+    assert corpus_pipeline.run_into(store, small_data).count() == 7
+    assert calls == ["shorten", "fail_once", "fail_once"]
+    given, short, few = map(tuple, corpus_pipeline.stage_yields(store, small_data).collect())
+    assert (short, few) == ((1, "short", given[2], 3 * given[2]), (2, "few", 7, 21))
