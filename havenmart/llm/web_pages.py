@@ -26,6 +26,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _REFERENCE = re.compile(r"&#?\w++;")
+# Eight digits already lie beyond Unicode, and Python refuses to read a number of thousands.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 _CHARSET = re.compile(rb"""charset\s*+=\s*+["']?([\w-]++)""", re.IGNORECASE)
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 _CHUNK = re.compile(rb"\s*+([0-9a-fA-F]++)[^\n]*+\n")
@@ -93,15 +95,19 @@ def read_html(page: str) -> tuple[str, str | None, list[tuple], list[tuple]]:
 
 
 def _plain(pieces: list[str]) -> str:
-    text = html.unescape("".join(pieces)).strip()
+    text = _unescape("".join(pieces)).strip()
     # Of all white space only the space is printable, and most text needs no splitting.
     return text if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
+def _unescape(text: str) -> str:
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
+
+
 def _attributes(source: str) -> dict[str, str]:
     # Only closed references count here: "?a=1&copy=2" is a query, not a copyright sign.
     return {
-        name.lower(): _REFERENCE.sub(lambda found: html.unescape(found[0]), "".join(values))
+        name.lower(): _REFERENCE.sub(lambda found: _unescape(found[0]), "".join(values))
         for name, *values in reversed(_ATTRIBUTE.findall(source))
     }
 

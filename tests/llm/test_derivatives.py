@@ -60,6 +60,12 @@ def test_markup_that_never_closes_takes_linear_time(opening):
     assert read_html("before" + opening * 100_000)[0] == "before"
 
 
+def test_a_reference_of_thousands_of_digits_is_read():
+    huge, padded = f"&#{'9' * 5_000};", f"&#{'0' * 5_000}65;"
+    text, _, _, links = read_html(f'<a href="/{padded}">{huge}{padded}</a>')
+    assert text == "\N{REPLACEMENT CHARACTER}A" and links == [("a", "/A", text)]
+
+
 def test_transfer_and_content_encodings_and_charsets_are_undone():
     packed = gzip.compress("<p>señor".encode("iso-8859-1"))
     parts = packed[:9], packed[9:], b""
