@@ -28,6 +28,7 @@ FILE_BYTES = 128 << 20
 _READ_SCHEMA = "object_key string, head string, block binary, problem string"
 _READ_TYPES = (pa.string(), pa.string(), pa.binary(), pa.string())
 _BATCH_BYTES = 4 << 20
+_BUFFER_BYTES = 1 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The input that is left at the end of a gzip member gets copied, so it is fed in small pieces.
 _PIECE_BYTES = 16 << 10
@@ -135,11 +136,11 @@ def _write_drafts(
     sizes, current = {}, {}
     with ExitStack() as files:
         for batch in batches:
-            for row in zip(*batch.columns):
-                suffix, head, block = (value.as_py() for value in row)
+            for suffix, head, block in zip(*(c.to_numpy(False) for c in batch.columns)):
                 if suffix not in current:
                     key = f"{unique_stamp()}.{suffix}"
-                    current[suffix] = key, files.enter_context((drafts / key).create())
+                    sink = pa.BufferedOutputStream((drafts / key).create(), _BUFFER_BYTES)
+                    current[suffix] = key, files.enter_context(sink)
                 key, sink = current[suffix]
                 member = gzip.compress(head + _BLANK_LINE + block + _BLANK_LINE, level, mtime=0)
                 sizes[key] = sizes.get(key, 0) + sink.write(member)
@@ -157,7 +158,7 @@ def _read_files(folder: Location, batches: Iterable[pa.RecordBatch]) -> Iterator
     rows, size = [], 0
     for key in (key for batch in batches for key in batch["object_key"].to_pylist()):
         with (folder / key).open() as source:
-            pieces = iter(partial(source.read, 1 << 20), b"")
+            pieces = iter(partial(source.read, _BUFFER_BYTES), b"")
             compressed = source.read(2) == b"\x1f\x8b"
             source.seek(0)
             try:

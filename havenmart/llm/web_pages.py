@@ -26,6 +26,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _REFERENCE = re.compile(r"&#?\w++;")
+# The references that escaping functions write. The ampersand's comes last, so that it starts none.
+_ESCAPES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&#x27;": "'", "&amp;": "&"}
 # Eight digits already lie beyond Unicode, and Python refuses to read a number of thousands.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 _CHARSET = re.compile(rb"""charset\s*+=\s*+["']?([\w-]++)""", re.IGNORECASE)
@@ -75,8 +77,10 @@ def read_html(page: str) -> tuple[str, str | None, list[tuple], list[tuple]]:
         element = element and element.lower()
         if element in _BLOCK_ELEMENTS:
             lines.append([])
+        elif closing:
+            anchor = [] if element == "a" else anchor
         elif element in _LINK_ATTRIBUTES:
-            values = {} if closing else _attributes(attributes)
+            values = _attributes(attributes)
             label = [values.get("alt", "")]
             anchor = label if element == "a" else anchor
             if url := values.get(_LINK_ATTRIBUTES[element]):
@@ -95,21 +99,29 @@ def read_html(page: str) -> tuple[str, str | None, list[tuple], list[tuple]]:
 
 
 def _plain(pieces: list[str]) -> str:
-    text = _unescape("".join(pieces)).strip()
+    text = "".join(pieces)
+    text = (_unescape(text) if "&" in text else text).strip()
     # Of all white space only the space is printable, and most text needs no splitting.
     return text if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
 def _unescape(text: str) -> str:
-    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
+    """Resolve character references; if all are common ones, without a call for each."""
+    left, resolved = text.count("&"), text
+    for reference, character in _ESCAPES.items():
+        shorter = resolved.replace(reference, character)
+        left -= (len(resolved) - len(shorter)) // (len(reference) - 1)
+        resolved = shorter
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if left else resolved
 
 
 def _attributes(source: str) -> dict[str, str]:
+    found = reversed(_ATTRIBUTE.findall(source))
+    values = {name.lower(): double or single or bare for name, double, single, bare in found}
+    if "&" not in source:
+        return values
     # Only closed references count here: "?a=1&copy=2" is a query, not a copyright sign.
-    return {
-        name.lower(): _REFERENCE.sub(lambda found: _unescape(found[0]), "".join(values))
-        for name, *values in reversed(_ATTRIBUTE.findall(source))
-    }
+    return {n: _REFERENCE.sub(lambda closed: _unescape(closed[0]), v) for n, v in values.items()}
 
 
 def _unpack(body: bytes, headers: dict[str, str]) -> bytes:

@@ -3,10 +3,13 @@
 import base64
 import gzip
 import hashlib
+import html
 import json
 import random
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from havenmart.llm.derivatives import derive_records, describe_derivatives, write_derivatives
 from havenmart.llm.warc import read_archives, write_archives
@@ -60,6 +63,12 @@ def test_markup_that_never_closes_takes_linear_time(opening):
     assert read_html("before" + opening * 100_000)[0] == "before"
 
 
+@given(st.lists(st.sampled_from("& &amp; &lt; &quot; &#39; &# amp; lt; copy ; x 0000 65".split())))
+def test_references_are_resolved_as_the_standard_library_does(pieces):
+    text = "".join(pieces)
+    assert read_html(text)[0] == " ".join(html.unescape(text).split())
+
+
 def test_a_reference_of_thousands_of_digits_is_read():
     huge, padded = f"&#{'9' * 5_000};", f"&#{'0' * 5_000}65;"
     text, _, _, links = read_html(f'<a href="/{padded}">{huge}{padded}</a>')
