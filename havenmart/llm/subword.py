@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 import json
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -17,17 +18,19 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from havenmart.llm.frames import whole_text
-from havenmart.llm.words import VERBATIM, Words, by_slices, mix, slices
+from havenmart.llm.words import SLICE_BYTES, VERBATIM, Words, by_slices, mix, slices
 from havenmart.runtime import small_frame
 
 # The 32-bit multiplier of Fibonacci hashing.
 _FIBONACCI = np.uint32(0x9E3779B1)
 # Features that do not exist, such as n-grams across a space, point at this all-zero row.
 _NOTHING = 0
+_NEXT_WORD = re.compile(rb"\s(\S+)")
 _MODEL_SCHEMA = "classes string, training string, arrays binary"
 
 
@@ -200,15 +203,39 @@ def _descend(
 
 
 def _predict(training: Training, bias: np.ndarray, logits: np.ndarray, texts: pa.Array) -> pa.Array:
-    sums, counts = np.zeros((len(texts), len(bias))), np.zeros(len(texts))
+    """Features take many times the memory of their text, so a long one is summed piece by piece."""
+    long = pc.greater(pc.binary_length(texts), SLICE_BYTES).fill_null(False)
+    sums = _summed_logits(training, logits, pc.if_else(long, pa.scalar("", texts.type), texts))
+    for row in np.flatnonzero(long):
+        for sign, piece in _pieces(texts[row].as_buffer().to_pybytes()):
+            sums[row] += sign * _summed_logits(training, logits, pa.array([piece]).view("utf8"))[0]
+    probabilities = _softmax(sums[:, :-1] / np.maximum(sums[:, -1:], 1) + bias)
+    return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(bias), probabilities.ravel())
+
+
+def _pieces(text: bytes) -> Iterator[tuple[int, bytes]]:
+    """Signed pieces whose features add up to the text's.
+
+    Pieces overlap by a word, so that no word pair is lost, and that word is taken off again.
+    """
+    start = 0
+    while joint := _NEXT_WORD.search(text, start + SLICE_BYTES):
+        yield 1, text[start : joint.end()]
+        yield -1, joint[1]
+        start = joint.start(1)
+    yield 1, text[start:]
+
+
+def _summed_logits(training: Training, logits: np.ndarray, texts: pa.Array) -> np.ndarray:
+    """For each text, the sum of its features' logits for each class, and then their number."""
+    sums = np.zeros((len(texts), len(logits) + 1))
     for weight, buckets, bounds in _features(texts, training):
         filled = np.flatnonzero(np.diff(bounds))
         firsts, buckets = bounds[filled], buckets.astype(np.intp)
-        counts[filled] += weight * np.add.reduceat(buckets != _NOTHING, firsts, dtype=np.int64)
+        sums[filled, -1] += weight * np.add.reduceat(buckets != _NOTHING, firsts, dtype=np.int64)
         for label, table in enumerate(logits):
             sums[filled, label] += weight * np.add.reduceat(table.take(buckets), firsts)
-    probabilities = _softmax(sums / np.maximum(counts, 1)[:, None] + bias)
-    return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(bias), probabilities.ravel())
+    return sums
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
