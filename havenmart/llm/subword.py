@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from havenmart.llm.frames import whole_text
 from havenmart.llm.words import SLICE_BYTES, VERBATIM, Words, by_slices, mix, slices
-from havenmart.runtime import small_frame
+from havenmart.runtime import materialize, small_frame
 
 # The 32-bit multiplier of Fibonacci hashing.
 _FIBONACCI = np.uint32(0x9E3779B1)
@@ -114,20 +114,28 @@ def fit_classifier(
 
 
 def _sample(docs: DataFrame, labelled: DataFrame, training: Training) -> pa.Table:
-    """Draw examples by their sizes first, so that only the chosen texts leave their tasks."""
+    """The texts of the drawn ids that fit the bounds, from one scan that shuffles no others."""
     texts = docs.select("doc_id", whole_text().alias("text"))
-    texts = texts.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id", "text"))
-    sizes = texts.select("doc_id", "draw", F.octet_length("text").alias("size")).distinct()
-    drawn = sizes.join(labelled.distinct(), "doc_id").select("draw", "label", "size")
+    drawn = texts.join(F.broadcast(_draw(docs, labelled, training)), "doc_id")
+    drawn = drawn.select("place", F.xxhash64("text").alias("hash"), "label", "text")
+    examples, order = materialize(drawn.distinct()), ["place", "hash"]
+    sizes = examples.select(*order, F.octet_length("text")).orderBy(order)
     chosen, room = [], training.max_bytes
-    for draw, label, size in drawn.orderBy("draw", "label").take(training.max_examples):
+    for *key, size in sizes.take(training.max_examples):
         if size <= room:
-            chosen.append((draw, label))
+            chosen.append(key)
             room -= size
-    kind = labelled.schema["label"].dataType.simpleString()
-    wanted = F.broadcast(small_frame(docs.sparkSession, chosen, f"draw bigint, label {kind}"))
-    examples = texts.join(wanted, "draw").select("draw", "label", "text").distinct()
-    return examples.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
+    fitting = F.broadcast(small_frame(docs.sparkSession, chosen, "place int, hash bigint"))
+    return examples.join(fitting, order).toArrow().sort_by([(name, "ascending") for name in order])
+
+
+def _draw(docs: DataFrame, labelled: DataFrame, training: Training) -> DataFrame:
+    """At most ``max_examples`` labels that have a document, each with its ``place`` in the draw."""
+    present = labelled.distinct().join(docs.select("doc_id").distinct(), "doc_id", "semi")
+    order = [F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id", "label"]
+    drawn = present.orderBy(order).take(training.max_examples)
+    placed = [(*row, place) for place, row in enumerate(drawn)]
+    return small_frame(docs.sparkSession, placed, f"{present.schema.toDDL()}, place int")
 
 
 def _features(texts: pa.Array, training: Training) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
