@@ -5,8 +5,8 @@ import pyarrow as pa
 import pytest
 
 from havenmart.llm import subword
-from havenmart.llm.subword import Training
-from tests.llm.corpus import prose, text_of
+from havenmart.llm.subword import Training, fit_classifier
+from tests.llm.corpus import documents, prose, text_of
 
 
 @pytest.mark.parametrize("piece_bytes", [1, 7, 100])
@@ -21,3 +21,14 @@ def test_a_text_scores_the_same_in_pieces_as_whole(monkeypatch, piece_bytes):
     whole = predicted()
     monkeypatch.setattr(subword, "SLICE_BYTES", piece_bytes)
     assert np.allclose(predicted(), whole, rtol=0, atol=1e-12)
+
+
+def test_a_rare_class_is_learned_from_a_small_sample(spark):
+    rare = [(n, text_of(prose(n, 40, "wxyz")), "rare") for n in range(5)]
+    common = [(n, text_of(prose(n, 40)), "common") for n in range(5, 3_000)]
+    docs = documents(spark, rare + common, ", label string")
+    model = fit_classifier(docs, docs, training=Training(max_examples=20, min_updates=500))
+    assert model.classes == ("common", "rare")
+    unseen = documents(spark, enumerate(map(text_of, [prose(9_998, 40), prose(9_999, 40, "wxyz")])))
+    for label, posteriors in unseen.select("doc_id", model.posteriors(spark, unseen.text)).take(2):
+        assert posteriors[label] > 0.9
