@@ -99,7 +99,8 @@ def write_archives(
 
     Each record is a gzip member of its own, and records of different ``suffix`` (``warc.gz`` by
     default) go to different files. Tasks write drafts, and only those of tasks that succeeded are
-    moved into the folder, so a lost executor leaves no partial or repeated record there.
+    moved into the folder, so a lost executor leaves no partial or repeated record there. A row
+    without a head, as a damaged file gives, is no record, and a null block is empty.
     """
     folder = locate(records.sparkSession, folder)
     folder.make_folder()
@@ -137,12 +138,14 @@ def _write_drafts(
     with ExitStack() as files:
         for batch in batches:
             for suffix, head, block in zip(*(c.to_numpy(False) for c in batch.columns)):
+                if head is None:
+                    continue
                 if suffix not in current:
                     key = f"{unique_stamp()}.{suffix}"
                     sink = pa.BufferedOutputStream((drafts / key).create(), _BUFFER_BYTES)
                     current[suffix] = key, files.enter_context(sink)
                 key, sink = current[suffix]
-                member = gzip.compress(head + _BLANK_LINE + block + _BLANK_LINE, level, mtime=0)
+                member = gzip.compress(_BLANK_LINE.join([head, block or b"", b""]), level, mtime=0)
                 sizes[key] = sizes.get(key, 0) + sink.write(member)
                 if sizes[key] >= file_bytes:
                     current.pop(suffix)[1].close()

@@ -156,3 +156,10 @@ def test_no_records_give_no_files(spark, tmp_path):
     assert derive_records(records(spark, [])).collect() == []
     listing = write_derivatives(records(spark, []), tmp_path / "out")
     assert read_archives(listing, tmp_path / "out").collect() == []
+
+
+def test_rows_without_a_head_are_not_written_and_null_blocks_are_empty(spark, tmp_path):
+    rows = [record("null", None), (None, b"no head"), (None, None)]
+    listing = write_archives(records(spark, rows), tmp_path / "out")
+    read = read_archives(listing, tmp_path / "out").select("head", "block", "problem").collect()
+    assert read == [(rows[0][0], b"", None)]
