@@ -78,6 +78,22 @@ def mix_documents(docs: DataFrame, model: SubwordModel, mixture: Mixture) -> Dat
     return copies.select(*kept, F.col("col").alias("rate"), (F.col("pos") + 1).alias("copy"))
 
 
+def domain_shares(rates: DataFrame) -> DataFrame:
+    """From ``document_rates``, each ``domain``'s tokens and share, to hold against its target.
+
+    ``tokens`` are the corpus's, ``fitted_tokens`` those at the rates and ``mixed_tokens`` those of
+    the whole copies. ``share`` is of the mixed tokens, and null if there are none.
+    """
+    parts = rates.select("n_tokens", "rate", "copies", F.explode("posteriors"))
+    tokens = F.col("n_tokens") * F.col("value")
+    totals = parts.groupBy(F.col("key").alias("domain")).agg(
+        F.sum(tokens).alias("tokens"),
+        F.sum(tokens * F.col("rate")).alias("fitted_tokens"),
+        F.sum(tokens * F.col("copies")).alias("mixed_tokens"),
+    )
+    return totals.withColumn("share", F.expr("try_divide(mixed_tokens, sum(mixed_tokens) OVER ())"))
+
+
 def _membership(docs: DataFrame, text: Column, model: SubwordModel) -> list[Column]:
     @F.arrow_udf("bigint")
     def count_words(texts: pa.Array) -> pa.Array:

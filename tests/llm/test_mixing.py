@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from havenmart.llm.mixing import Mixture, document_rates, mix_documents
+from havenmart.llm.mixing import Mixture, document_rates, domain_shares, mix_documents
 from havenmart.llm.subword import Training, fit_classifier
 from havenmart.runtime import small_frame
 from tests.llm.corpus import ODD_DOCUMENTS, counted, documents, prose, text_of
@@ -88,3 +88,12 @@ def test_without_documents_or_domains_nothing_is_reweighted(spark, model):
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError):
         Mixture({"a": -1})
+
+
+def test_domain_shares_show_what_the_rates_achieve(docs, model):
+    rates = document_rates(docs, model, Mixture(WEIGHTS))
+    shares = domain_shares(rates).collect()
+    total = sum(row.tokens for row in shares)
+    assert {r.domain: r.fitted_tokens / total for r in shares} == pytest.approx(WEIGHTS, abs=1e-3)
+    assert {r.domain: r.share for r in shares} == pytest.approx(WEIGHTS, abs=0.05)
+    assert domain_shares(rates.limit(0)).collect() == []
