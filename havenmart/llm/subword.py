@@ -19,7 +19,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from havenmart.llm.frames import whole_text
@@ -39,7 +39,7 @@ class Training:
     """The shape of a model and how it is fitted.
 
     The sample has at most ``max_examples`` whole texts and ``max_bytes`` in all. It begins with
-    ``min_per_class`` of each class, so that a rare one is learned too. The model has
+    about ``min_per_class`` of each class, so that a rare one is learned too. The model has
     ``2 ** bucket_bits`` vectors of ``dimensions`` numbers. A word pair counts ``pair_weight`` times
     in the mean, or the many n-grams of its words would drown it.
     """
@@ -134,13 +134,13 @@ def _sample(docs: DataFrame, labelled: DataFrame, training: Training) -> pa.Tabl
 def _draw(docs: DataFrame, labelled: DataFrame, training: Training) -> DataFrame:
     """At most ``max_examples`` labels that have a document, each with its ``place`` in the draw."""
     present = labelled.distinct().join(docs.select("doc_id").distinct(), "doc_id", "semi")
-    order = [F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id", "label"]
-    # Spark applies this limit before the shuffle too, so no task gets all of a common class.
-    ranked = present.withColumn("n", F.rank().over(Window.partitionBy("label").orderBy(order)))
-    reserved = ranked.where(F.col("n") <= training.min_per_class).orderBy("n", *order).drop("n")
-    queues = (rows.take(training.max_examples) for rows in (reserved, present.orderBy(order)))
-    drawn = list(dict.fromkeys(chain.from_iterable(queues)))[: training.max_examples]
-    placed = [(*row, place) for place, row in enumerate(drawn)]
+    sizes = present.groupBy("label").count().orderBy(F.desc("count"), "label")
+    sized = present.join(F.broadcast(sizes.limit(training.max_examples)), "label")
+    draw = F.xxhash64(F.lit(training.seed), "doc_id") / 2.0**64 + 0.5
+    # A draw times its class's size is about its rank there, and needs no window over the class.
+    rank = F.least(draw * F.col("count"), F.lit(training.min_per_class))
+    drawn = sized.orderBy(rank, draw, "doc_id", "label").take(training.max_examples)
+    placed = [(row.doc_id, row.label, place) for place, row in enumerate(drawn)]
     return small_frame(docs.sparkSession, placed, f"{present.schema.toDDL()}, place int")
 
 
