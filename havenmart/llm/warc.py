@@ -24,6 +24,7 @@ from havenmart.sources.locations import Location, PathLike, locate
 
 VERSION = "WARC/1.1"
 FILE_BYTES = 128 << 20
+MAX_BLOCK_BYTES = 512 << 20
 
 _READ_SCHEMA = "object_key string, head string, block binary, problem string"
 _READ_TYPES = (pa.string(), pa.string(), pa.binary(), pa.string())
@@ -36,6 +37,7 @@ _MAX_HEAD_BYTES = 4 << 20
 _HEAD = re.compile(rb"[\r\n]*+((?:(?!\r\n)[^\n]++\n)*+)(\r?\n)?")
 _LENGTH = re.compile(rb"\n(?i:content-length):[ \t]*(\d+)")
 _BLANK_LINE = b"\r\n\r\n"
+_TOO_LARGE = "the block is too large for a row"
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
 _SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -122,13 +124,17 @@ def write_archives(
     return materialize(written.mapInArrow(publish, LISTING_SCHEMA))
 
 
-def read_archives(listing: DataFrame, folder: PathLike) -> DataFrame:
+def read_archives(
+    listing: DataFrame, folder: PathLike, max_block_bytes: int = MAX_BLOCK_BYTES
+) -> DataFrame:
     """The records of the listed files, plain or compressed, streamed one file at a time.
 
-    A damaged file gives its records up to the damage, and then one row with a ``problem``.
+    A damaged file gives its records up to the damage, and then one row with a ``problem``. A block
+    of over ``max_block_bytes``, such as a film or what a damaged length claims, is never held in
+    memory: its row has the head and a ``problem``, and reading goes on after it.
     """
-    folder = locate(listing.sparkSession, folder)
-    return spread_by_size(listing).mapInArrow(partial(_read_files, folder), _READ_SCHEMA)
+    read = partial(_read_files, locate(listing.sparkSession, folder), max_block_bytes)
+    return spread_by_size(listing).mapInArrow(read, _READ_SCHEMA)
 
 
 def _write_drafts(
@@ -153,7 +159,9 @@ def _write_drafts(
         yield pa.record_batch({"object_key": list(sizes), "size_bytes": list(sizes.values())})
 
 
-def _read_files(folder: Location, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(
+    folder: Location, max_block_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
         columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), _READ_TYPES)]
         return pa.record_batch(columns, ["object_key", "head", "block", "problem"])
@@ -164,10 +172,11 @@ def _read_files(folder: Location, batches: Iterable[pa.RecordBatch]) -> Iterator
             pieces = iter(partial(source.read, _BUFFER_BYTES), b"")
             compressed = source.read(2) == b"\x1f\x8b"
             source.seek(0)
+            content = _inflate(pieces) if compressed else pieces
             try:
-                for head, block in _records(_inflate(pieces) if compressed else pieces):
-                    rows.append((key, head, block, None))
-                    size += len(head) + len(block)
+                for head, block in _records(content, max_block_bytes):
+                    rows.append((key, head, block, _TOO_LARGE if block is None else None))
+                    size += len(head) + len(block or b"")
                     if size >= _BATCH_BYTES:
                         yield as_batch(rows)
                         rows, size = [], 0
@@ -191,20 +200,23 @@ def _inflate(blocks: Iterable[bytes]) -> Iterator[bytes]:
         raise EOFError("the file ends inside a gzip member")
 
 
-def _records(pieces: Iterable[bytes]) -> Iterator[tuple[str, bytes]]:
-    pending = bytearray()
+def _records(pieces: Iterable[bytes], max_block_bytes: int) -> Iterator[tuple[str, bytes | None]]:
+    pending, to_pass = bytearray(), 0
     for piece in pieces:
-        pending += piece
+        pending += piece[to_pass:]
+        to_pass = max(to_pass - len(piece), 0)
         while (found := _HEAD.match(pending))[2]:
             head, length = found[1].rstrip(b"\r\n"), _LENGTH.search(found[1])
             if not (head.startswith(b"WARC/") and length):
                 raise ValueError("a record lacks its version or its length")
             end = found.end() + int(length[1])
-            if end > len(pending):
+            fits = end - found.end() <= max_block_bytes
+            if fits and end > len(pending):
                 break
-            yield head.decode(errors="replace"), bytes(pending[found.end() : end])
+            yield head.decode(errors="replace"), bytes(pending[found.end() : end]) if fits else None
+            to_pass = max(end - len(pending), 0)
             del pending[:end]
         if not found[2] and len(pending) > _MAX_HEAD_BYTES:
             raise ValueError("a head does not end")
-    if pending.strip(b"\r\n"):
+    if to_pass or pending.strip(b"\r\n"):
         raise EOFError("the file ends inside a record")
