@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from havenmart.functions.dates import is_impossible_date
-from havenmart.functions.keys import all_present
 from havenmart.operators.dimensions import (
     COUNTRY,
     DATE,
@@ -23,7 +22,9 @@ from havenmart.operators.dimensions import (
     members,
     narrative_dimension,
 )
+from havenmart.operators.groups import lacking_keys
 from havenmart.operators.staging import DATE_COLUMNS
+from havenmart.runtime import materialize
 
 FACT = "fact_attacks"
 
@@ -138,17 +139,14 @@ def screen_delivery(attacks: DataFrame) -> DataFrame:
 def unknown_references(attacks: DataFrame, tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     """For incoming incidents, each ``dimension`` in ``tables`` that lacks the member they need.
 
-    ``key`` identifies an incoming row; its copies are reported once. Each dimension has a join of
-    its own, so that the small ones, whose members are the busiest, can be broadcast.
+    ``key`` identifies an incoming row; its copies are reported once. A reference with a null part
+    needs no member. The joins are salted by ``key``, so a busy place is no single task's.
     """
+    referring = dict.fromkeys([key, *(name for each in DIMENSIONS for name in each.attributes)])
+    incoming = materialize(attacks.select(*referring).distinct())
 
     def orphans(dimension: Dimension) -> DataFrame:
-        # With the hash as a further key both sides get a shuffle of their own, which is what
-        # adaptive execution needs to split a busy member of a large dimension.
-        digest = {"digest": F.xxhash64(*dimension.attributes)}
-        referring = attacks.where(all_present(*dimension.attributes)).withColumns(digest)
-        known = members(tables, dimension).withColumns(digest)
-        unknown = referring.join(known, [*digest, *dimension.attributes], "left_anti")
+        unknown = lacking_keys(incoming, members(tables, dimension), dimension.attributes, key)
         return unknown.selectExpr(key, f"'{dimension.name}' AS dimension", "event_id")
 
     return reduce(DataFrame.union, map(orphans, DIMENSIONS)).distinct()

@@ -88,5 +88,18 @@ def having_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(sieve), passes, "left_semi").join(wanted, key, "left_semi")
 
 
+def lacking_keys(
+    rows: DataFrame, known: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
+    """The rows whose ``keys`` are not in ``known``; a row with a null key is never among them.
+
+    Rows are salted by the column ``spread_by``, and a key is looked for once for each salt that it
+    has, however many rows hold it. ``rows`` is read twice, and ``known`` is not copied.
+    """
+    salted = _salted(rows, spread_by)
+    missing = salted.select(*keys, "_salt").distinct().join(known, list(keys), "left_anti")
+    return salted.join(missing, [*keys, "_salt"], "left_semi").drop("_salt")
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64(`{spread_by}`), {_SALTS}))"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from havenmart.operators.changes import diff_releases, fingerprint
 from havenmart.operators.components import label_components
 from havenmart.operators.geography import hotspots
-from havenmart.operators.groups import attach_group_totals, look_up
+from havenmart.operators.groups import attach_group_totals, lacking_keys, look_up
 from havenmart.operators.numbering import number_rows
 from havenmart.operators.staging import stage_attacks
 from havenmart.runtime import small_frame
@@ -57,6 +57,16 @@ def test_a_hot_key_is_looked_up_by_many_tasks(spark, uncoalesced, broadcast_rows
     assert max(rows_per_task(joined)) < 2000
 
 
+def test_the_rows_of_a_hot_missing_key_are_found_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(6000).selectExpr("id", "if(id < 4000, 0, nullif(id, 4001)) AS key")
+    lacking = lacking_keys(rows, session.range(4002, 6000).toDF("key"), ["key"], "id")
+    assert sorted(row.id for row in lacking.collect()) == list(range(4001))
+    assert max(rows_per_task(lacking)) < 1500
+
+
 @pytest.mark.parametrize("remainder_edges", [0, 40, 10_000])
 def test_components_match_a_plain_search(spark, remainder_edges):
     chance = random.Random(5)
