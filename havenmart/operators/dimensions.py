@@ -77,16 +77,22 @@ def distinct_attributes(attacks: DataFrame, dimensions: Sequence[Dimension]) ->
 
 def lookup_dimension(attacks: DataFrame, dimension: Dimension) -> DataFrame:
     """A one-attribute dimension. Null is a member, except that it is no perpetrator."""
-    members = attacks.select(*dimension.attributes)
-    if dimension == PERPETRATOR:
-        members = members.where(all_present(*dimension.attributes))
-    return members.distinct().select(dimension.key(), "*")
+    return keyed_members(attacks.select(*dimension.attributes).distinct(), dimension)
 
 
 def date_dimension(attacks: DataFrame) -> DataFrame:
     """The dates that occur, partial ones included. An impossible date fails the job."""
-    full_date = partial_date(*map(F.col, DATE_COLUMNS)).alias("full_date")
-    return attacks.select(*DATE_COLUMNS).distinct().select(DATE.key(), "*", full_date)
+    return keyed_members(attacks.select(*DATE_COLUMNS).distinct(), DATE)
+
+
+def keyed_members(distinct: DataFrame, dimension: Dimension) -> DataFrame:
+    """The table of a lookup or of the dates, without a shuffle, from one row per member."""
+    table = distinct.select(dimension.key(), *dimension.attributes)
+    if dimension == PERPETRATOR:
+        return table.where(all_present(*dimension.attributes))
+    if dimension == DATE:
+        return table.withColumn("full_date", partial_date(*map(F.col, DATE_COLUMNS)))
+    return table
 
 
 def location_dimension(attacks: DataFrame) -> DataFrame:

@@ -69,18 +69,15 @@ def warehouse_models(
     scan = cache(lambda: materialize(dimensions.distinct_attributes(attacks, small)))
     scanning = threading.Lock()
 
-    def members(dimension: dimensions.Dimension) -> DataFrame:
+    def scanned(dimension: dimensions.Dimension) -> DataFrame:
         with scanning:
-            return scan().where(f"dimension = '{dimension.name}'")
+            members = scan().where(f"dimension = '{dimension.name}'")
+        return dimensions.keyed_members(members, dimension)
 
-    def lookup(dimension: dimensions.Dimension) -> DataFrame:
-        return dimensions.lookup_dimension(members(dimension), dimension)
-
-    models = {each.table: partial(lookup, each) for each in LOOKUPS} | {
-        DATE.table: lambda: dimensions.date_dimension(members(DATE)),
+    models = {each.table: partial(scanned, each) for each in small} | {
         LOCATION.table: partial(dimensions.location_dimension, attacks),
         NARRATIVE.table: partial(dimensions.narrative_dimension, attacks),
-        ECONOMY.table: lambda: dimensions.economy_dimension(prices, lookup(COUNTRY)),
+        ECONOMY.table: lambda: dimensions.economy_dimension(prices, scanned(COUNTRY)),
         FACT: partial(dimensions.attack_facts, attacks, prices),
         MART: lambda: mart.risk_mart(mart.security_metrics(located(attacks)), prices),
     }

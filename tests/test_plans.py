@@ -47,6 +47,8 @@ def test_the_small_dimensions_share_a_scan_and_the_key_check_reads_each_table_on
     tables = {name: model() for name, model in models.items()}
     scanning = [name for name, table in tables.items() if "iyear" in plan_of(table)]
     assert scanning == ["dim_location", "dim_narrative", "fact_attacks", "mart_risk_analysis"]
+    for small in (*dimensions.LOOKUPS, dimensions.DATE):
+        assert "Exchange" not in plan_of(tables[small.table])
     store.publish(store.write_all(tables))
     check = plan_of(key_violations(store.read_all(STAR_TABLES), PRIMARY_KEYS, FOREIGN_KEYS))
     assert (check.count("FileScan"), check.count("Exchange")) == (10, 1)
