@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from havenmart.sources.files import list_files
 from havenmart.sources.locations import PathLike, locate
 from havenmart.sources.store import Schema
 
@@ -29,7 +30,7 @@ def replay(table: DataFrame, folder: PathLike, batches: int = 3) -> DataFrame:
     feed = locate(spark, folder)
     parts = table.withColumn("part", F.monotonically_increasing_id() % batches)
     parts.write.partitionBy("part").parquet(feed.uri)
-    files = sum(entry.extension == "parquet" for entry in feed.entries(recursive=True))
+    files = list_files(spark, feed).where(F.col("object_key").endswith(".parquet")).count()
     return read_feed(spark, feed, table.schema, max(1, math.ceil(files / batches)))
 
 
