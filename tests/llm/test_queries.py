@@ -1,9 +1,12 @@
 """The corpus entry points on the sample tables, against SQL and held-out labels."""
 
+from hashlib import sha256
+
 import pytest
 
 from havenmart.llm import queries, queries_sql
 from havenmart.sources.inputs import read_whole_input
+from tests.llm.corpus import documents
 from tests.support import assert_matches_sql
 
 
@@ -38,3 +41,20 @@ def test_languages_get_their_shares(spark, sample_data):
 def test_secrets_are_counted_as_the_patterns_say(spark, sample_data):
     counts = queries.secret_scan(spark, sample_data).drop("base_sha256", "spans", "n_literal")
     assert_matches_sql(counts, sample_data, queries_sql.SECRET_COUNTS)
+
+
+def test_the_digest_of_secrets_lists_whole_matches(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        (f'😀 token = "{"0a" * 12}"', (1, 0, 1), "assign:2:35,hex:11:35"),
+        (f"API_KEY:AKIA{'MADEUP00' * 2}", (1, 1, 0), "assign:0:28,access:8:28"),
+        ("password=12345 db_passwd=123456", (1, 0, 0), "assign:18:31"),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(spark, enumerate(text for text, _, _ in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.secret_scan(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, (_, counts, spans) in zip(rows, cases, strict=True):
+        assert (row.n_assign, row.n_access, row.n_hex) == counts
+        assert row.base_sha256 == sha256(spans.encode()).hexdigest()
+        assert [s for s in row.spans.split(",") if not s.startswith("literal")] == spans.split(",")
