@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from havenmart.operators.groups import latest_per_key
+from havenmart.operators.groups import latest_per_key, without_keys
 from havenmart.sources.inputs import INCIDENT_COLUMNS
 
 # Of two updates to one incident the later edit wins, and then the later id.
@@ -29,7 +29,7 @@ def as_unversioned(incidents: DataFrame) -> DataFrame:
 
 def overlay_updates(rows: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per incident: its winning update, even a withdrawal, or else its row in ``rows``."""
-    untouched = rows.join(updates.select("eventid").distinct(), "eventid", "left_anti")
+    untouched = without_keys(rows, updates, "eventid")
     return winning_updates(updates).unionByName(untouched)
 
 

@@ -176,8 +176,13 @@ class IncidentRegister:
 
 
 def build_corrected(store: TableStore) -> Screening:
-    """Rebuild the warehouse from the newest raw tables, with all merged corrections applied."""
-    return rebuild_if_clean(store, IncidentRegister(store).read(), store.read(RAW_PRICES))
+    """Rebuild the warehouse from the newest raw tables, with all merged corrections applied.
+
+    A build scans its incidents several times, so the corrected ones are written first, unpublished.
+    """
+    incidents, raw_prices = IncidentRegister(store).read(), store.read(RAW_PRICES)
+    corrected = store.write("corrected_incidents", incidents.select(*INCIDENT_COLUMNS))
+    return rebuild_if_clean(store, store.open(corrected), raw_prices)
 
 
 def superseded_rows(rows: DataFrame, news: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from havenmart.operators.changes import diff_releases, fingerprint
 from havenmart.operators.components import label_components
 from havenmart.operators.geography import hotspots
-from havenmart.operators.groups import attach_group_totals, lacking_keys, look_up
+from havenmart.operators.groups import attach_group_totals, lacking_keys, look_up, without_keys
 from havenmart.operators.numbering import number_rows
 from havenmart.operators.staging import stage_attacks
 from havenmart.runtime import small_frame
@@ -113,3 +113,16 @@ def test_fingerprints_ignore_order_but_not_the_place_of_a_null(spark):
         return fingerprint(small_frame(spark, rows, "a string, b string"))
 
     assert of(("x", None), ("y", "z")) == of(("y", "z"), ("x", None)) != of((None, "x"), ("y", "z"))
+
+
+@pytest.mark.parametrize("words", [1, 16, 500_000], ids=["full", "crowded", "sparse"])
+def test_keys_are_left_out_exactly_however_full_the_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr("havenmart.operators.groups.BROADCAST_ROWS", words)
+    rows = list(enumerate([None, None, 3, 4, *range(-500, 500)]))
+    unwanted = [None, 3, 2**40 + 1, *range(0, 900, 3)]
+    kept = without_keys(
+        small_frame(spark, rows, "n int, key int"),
+        small_frame(spark, zip(unwanted), "key bigint"),
+        "key",
+    )
+    assert sorted(kept.collect()) == [(n, k) for n, k in rows if k is None or k not in unwanted]

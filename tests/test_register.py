@@ -112,3 +112,40 @@ def test_corrections_outlive_a_reload_and_the_live_mart_follows_prices(spark, st
     load("raw_property_index", price("Arden", "2001-Q1", 90.0))
     incidents.catch_up()
     assert live_mart() == [(3, 90.0)]
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Broadcast nothing unasked and keep all shuffle partitions, as large tables would."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    for setting, value in settings.items():
+        spark.conf.set(setting, value)
+    yield
+    for setting in settings:
+        spark.conf.unset(setting)
+
+
+def test_incidents_without_a_correction_are_not_shuffled(spark, as_if_large):
+    fields = {name: F.lit(value) for name, value in incident(0).items()} | {"eventid": F.col("id")}
+    in_two_tasks = spark.range(200, numPartitions=2).withColumns(fields)
+    updates = table(spark, "incident_updates", [update(1, 1), withdrawal(2, 2)])
+    per_task = apply_updates(in_two_tasks, updates).groupBy(F.spark_partition_id()).count()
+    assert sorted(rows for _, rows in per_task.collect()) == [1, 98, 100]
+
+
+def test_a_corrected_build_lays_the_corrections_over_the_load_once(spark, store, monkeypatch):
+    incidents = table(spark, "raw_incidents", [incident(n) for n in (1, 2, 3)])
+    prices = table(spark, "raw_property_index", [price("Arden", "2001-Q1", 120.0)])
+    store.publish(store.write_all({"raw_incidents": incidents, "raw_property_index": prices}))
+    updates = [update(1, 1, nkill=9.0), withdrawal(2, 2)]
+    IncidentRegister(store).merge(table(spark, "incident_updates", updates))
+
+    overlay, overlaid = register.overlay_updates, spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: overlaid.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(register, "overlay_updates", lambda *both: overlay(*both).where(counted()))
+    assert register.build_corrected(store).published
+    assert overlaid.value == 3
+    assert rows_of(store.read("fact_attacks"), "event_id", "killed") == [(1, 9.0), (3, 1.0)]
